@@ -1,0 +1,53 @@
+"""Running sums along an ordered key that stay parallel when one group is huge.
+
+A plain ``sum().over(Window.partitionBy(g).orderBy(k))`` sends each group to
+one task.  One file of an export may hold a third of all lines, so running
+sums here are computed in two levels:
+
+1. rows are cut into blocks of ``block_size`` consecutive keys; each block's
+   total is a partial aggregate (one row per block);
+2. a window over the block totals (``rows / block_size`` rows per group)
+   gives each block's offset;
+3. the offset is joined back and a window partitioned by (group, block) adds
+   the running sum inside the block.
+
+Every window partition then holds at most ``block_size`` input rows, or
+``rows / block_size`` block totals, and the block totals are small enough
+that Spark broadcasts them when adaptive execution sees their size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BLOCK_SIZE = 1 << 16
+
+
+def running_sum(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    value: Column,
+    out_col: str,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """Add ``out_col``: the inclusive running sum of ``value`` per group in ``order_col`` order.
+
+    ``order_col`` must be a non-negative integer key, unique within a group.
+    """
+    block = "_block"
+    with_block = df.withColumn(block, F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint")).withColumn(
+        "_val", value.cast("bigint")
+    )
+    totals = with_block.groupBy(*group_cols, block).agg(F.sum("_val").alias("_block_total"))
+    before = Window.partitionBy(*group_cols).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group_cols, block, F.coalesce(F.sum("_block_total").over(before), F.lit(0)).alias("_offset")
+    )
+    inside = Window.partitionBy(*group_cols, block).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        with_block.join(offsets, [*group_cols, block], "inner")
+        .withColumn(out_col, F.col("_offset") + F.sum("_val").over(inside))
+        .drop(block, "_val", "_offset")
+    )
