@@ -54,7 +54,7 @@ def filter_field_count(split: DataFrame) -> DataFrame:
 
 def filter_integer_field(seven: DataFrame) -> DataFrame:
     """Lines whose favorite field (fifth from the right) is an integer literal, with its value."""
-    value = T.integer_literal(F.element_at("fields", -5))
+    value = T.integer_literal(F.try_element_at(F.col("fields"), F.lit(-5)))
     return seven.select("line_id", "file", "line_no", value.alias("favorite_count")).where(
         F.col("favorite_count").isNotNull()
     )
@@ -78,7 +78,7 @@ def csv_line_audit(lines: DataFrame) -> DataFrame:
     """
     split = split_from_right(filter_nonblank(scan_part_lines(lines)))
     seven = F.size("fields") == T.FEATURE_FIELDS
-    parsed = T.integer_literal(F.element_at("fields", -5)).isNotNull()
+    parsed = T.integer_literal(F.try_element_at(F.col("fields"), F.lit(-5))).isNotNull()
     return split.agg(
         F.count_if(seven & parsed).cast("bigint").alias("total_lines"),
         F.count_if(~seven).cast("bigint").alias("skipped_lines"),
@@ -157,3 +157,25 @@ def equal_width_histogram(
 def favorite_histogram(spark: SparkSession, lines: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Thirty equal-width bins over the positive favorite counts of the export's part files."""
     return equal_width_histogram(spark, favorite_values(lines), "favorite_count", bins)
+
+
+class AuditResult:
+    """The three outputs of the export audit."""
+
+    def __init__(self, histogram: DataFrame, counters: DataFrame, sample: DataFrame):
+        self.histogram = histogram
+        self.counters = counters
+        self.sample = sample
+
+
+def feature_csv_audit(spark: SparkSession, lines: DataFrame, bins: int = HISTOGRAM_BINS, show: bool = True) -> AuditResult:
+    """Audit the features export line by line: counters, a sample of broken lines and the histogram.
+
+    With ``show`` the counters and the sample are printed, as a person
+    auditing an export would read them.
+    """
+    result = AuditResult(favorite_histogram(spark, lines, bins), csv_line_audit(lines), malformed_sample(lines))
+    if show:
+        result.counters.show()
+        result.sample.show(SAMPLE_SIZE, truncate=False)
+    return result

@@ -77,7 +77,7 @@ def export_records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
 
 def split_record(record: Column) -> Column:
     """The record's fields, unquoted; NULL when the record is not well-formed RFC 4180."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), f",({_FIELD})", 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), F.lit(1))
     unquoted = F.transform(
         raw,
         lambda f: F.when(
