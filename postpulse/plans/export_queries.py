@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import text_lines as TL
 from postpulse.operators import audit, regression, stats
 from postpulse.sources import export_records as R
+from postpulse.session import shared_dir
 from postpulse.sources.tables import read_table
 
 
@@ -139,6 +140,7 @@ def regression_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, base_dir: str):
+    shared_dir(spark)
     features = regression_features(spark, base_dir).checkpoint()
     split = regression.train_test_split(features).checkpoint()
     return features, split
@@ -197,3 +199,109 @@ def split_lines_for_debug(lines: DataFrame) -> DataFrame:
     """Each part-file line with its stripped text and right split, for inspection."""
     stripped = TL.strip_white_space(F.col("line"))
     return lines.select("file", "line_no", stripped.alias("stripped"), TL.split_from_right(stripped).alias("fields"))
+
+
+# --- reference SQL of the line audit ----------------------------------------------------------
+#
+# The audit chain restated in SQL (DuckDB dialect, RE2 regular expressions) over the line
+# table ``feature_csv_lines``.  Tests run each statement and compare it with the Spark query
+# of the same name.  The white-space class is the one of ``functions.text_lines``.
+
+_WS = (
+    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+_STRIPPED_PART_LINES_SQL = f"""
+WITH part_lines AS (
+    SELECT line_id, file, line_no, line
+    FROM feature_csv_lines
+    WHERE regexp_matches(file, '(^|/)part-[^/]*\\.csv$')
+), stripped AS (
+    SELECT line_id, file, line_no, regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS line
+    FROM part_lines
+), nonblank AS (
+    SELECT *, length(line) - length(replace(line, ',', '')) AS n_commas
+    FROM stripped
+    WHERE length(line) > 0
+), split AS (
+    SELECT line_id, file, line_no, line, n_commas,
+        CASE WHEN n_commas >= 6 THEN list_value(
+            regexp_extract(line, '(?s)^(.*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*)$', 1),
+            regexp_extract(line, '(?s)^(.*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*)$', 2),
+            regexp_extract(line, '(?s)^(.*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*)$', 3),
+            regexp_extract(line, '(?s)^(.*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*)$', 4),
+            regexp_extract(line, '(?s)^(.*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*)$', 5),
+            regexp_extract(line, '(?s)^(.*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*)$', 6),
+            regexp_extract(line, '(?s)^(.*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*)$', 7))
+        ELSE string_split(line, ',') END AS fields
+    FROM nonblank
+), parsed AS (
+    SELECT line_id, file, line_no,
+        CASE WHEN regexp_matches(fields[3], '(?s)^{_WS}*[+-]?[0-9]+(_[0-9]+)*{_WS}*$')
+            THEN TRY_CAST(regexp_replace(fields[3], '_|{_WS}', '', 'g') AS BIGINT) END AS favorite_count
+    FROM split
+    WHERE n_commas >= 6
+)
+"""
+
+SCAN_PART_LINES_SQL = """
+SELECT file, line_no, line FROM feature_csv_lines WHERE regexp_matches(file, '(^|/)part-[^/]*\\.csv$')
+"""
+
+FILTER_NONBLANK_SQL = _STRIPPED_PART_LINES_SQL + "SELECT line_id, line FROM nonblank"
+
+SPLIT_FROM_RIGHT_SQL = _STRIPPED_PART_LINES_SQL + "SELECT line_id, fields FROM split"
+
+FILTER_FIELD_COUNT_SQL = _STRIPPED_PART_LINES_SQL + "SELECT line_id, fields FROM split WHERE n_commas >= 6"
+
+FILTER_INTEGER_FIELD_SQL = (
+    _STRIPPED_PART_LINES_SQL + "SELECT line_id, favorite_count FROM parsed WHERE favorite_count IS NOT NULL"
+)
+
+FILTER_POSITIVE_FAVORITES_SQL = (
+    _STRIPPED_PART_LINES_SQL + "SELECT line_id, favorite_count FROM parsed WHERE favorite_count > 0"
+)
+
+CSV_LINE_AUDIT_SQL = (
+    _STRIPPED_PART_LINES_SQL
+    + """
+SELECT
+    (SELECT count(*) FROM parsed WHERE favorite_count IS NOT NULL)::BIGINT AS total_lines,
+    (SELECT count(*) FROM split WHERE n_commas < 6)::BIGINT AS skipped_lines
+"""
+)
+
+MALFORMED_SAMPLE_SQL = (
+    _STRIPPED_PART_LINES_SQL
+    + """
+SELECT (row_number() OVER (ORDER BY file COLLATE "binary", line_no))::INT AS rank, file, line_no, line
+FROM split
+WHERE n_commas < 6
+ORDER BY file COLLATE "binary", line_no
+LIMIT 25
+"""
+)
+
+FAVORITE_HISTOGRAM_SQL = (
+    _STRIPPED_PART_LINES_SQL
+    + """
+, v AS (
+    SELECT favorite_count::DOUBLE AS v FROM parsed WHERE favorite_count > 0
+), r AS (
+    SELECT
+        CASE WHEN count(*) = 0 THEN 0.0 WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+        CASE WHEN count(*) = 0 THEN 1.0 WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+    FROM v
+), edges AS (
+    SELECT b.i AS bin,
+        r.lo + b.i * ((r.hi - r.lo) / 30) AS lo,
+        CASE WHEN b.i = 29 THEN r.hi ELSE r.lo + (b.i + 1) * ((r.hi - r.lo) / 30) END AS hi
+    FROM range(30) AS b(i), r
+)
+SELECT e.bin::INT AS bin, e.lo, e.hi, count(v.v)::BIGINT AS n
+FROM edges AS e
+LEFT JOIN v ON v.v >= e.lo AND (v.v < e.hi OR (e.bin = 29 AND v.v <= e.hi))
+GROUP BY e.bin, e.lo, e.hi
+"""
+)

@@ -18,7 +18,7 @@ from postpulse.operators import extract as X
 from postpulse.operators import inference as I
 from postpulse.operators import regression as M
 from postpulse.operators import stats
-from postpulse.session import new_output_dir
+from postpulse.session import new_output_dir, shared_dir
 from postpulse.sources import csv_export as C
 from postpulse.sources import export_records as R
 from postpulse.sources import feed
@@ -101,6 +101,7 @@ def chart_regression(spark: SparkSession, augmented: DataFrame) -> ChartRegressi
     table, the split search and the fit read the same materialised rows.  A
     NULL among the model inputs or the target fails the fit.
     """
+    shared_dir(spark)
     rows = M.rescaled(augmented).checkpoint()
     features = M.regression_features(rows, rescale=False).checkpoint()
     split = M.train_test_split(features).checkpoint()

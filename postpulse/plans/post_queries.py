@@ -28,3 +28,24 @@ def model_scores_attach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def engagement_report_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.engagement_report_model_scores(model_scores_attach(spark, base_dir))
+
+
+# Reference SQL of ``top_class`` (DuckDB dialect) over ``model_scores``: the first element
+# holding the array's highest score wins; a NULL or empty array gives NULL.
+TOP_CLASS_SQL = """
+WITH s AS (
+    SELECT score_id, sentiment, emotion,
+        list_max(list_transform(sentiment, lambda x: x.score)) AS s_max,
+        list_max(list_transform(emotion, lambda x: x.score)) AS e_max
+    FROM model_scores
+), p AS (
+    SELECT score_id, sentiment, emotion,
+        CASE WHEN s_max IS NOT NULL THEN list_position(list_transform(sentiment, lambda x: x.score), s_max) END AS s_pos,
+        CASE WHEN e_max IS NOT NULL THEN list_position(list_transform(emotion, lambda x: x.score), e_max) END AS e_pos
+    FROM s
+)
+SELECT score_id,
+    sentiment[s_pos].label AS sentiment_label, sentiment[s_pos].score AS sentiment_score,
+    emotion[e_pos].label AS emotion_label, emotion[e_pos].score AS emotion_score
+FROM p
+"""
