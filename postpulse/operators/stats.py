@@ -54,8 +54,12 @@ def pearson(x: Column, y: Column) -> Column:
     """
     x = x.cast("double")
     y = y.cast("double")
+    both = x.isNotNull() & y.isNotNull()
+    xs, ys = F.when(both, x), F.when(both, y)
+    # rounding can leave a tiny non-zero variance for a constant column, so test it exactly
+    defined = (F.count_if(both) >= 2) & (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    return F.when(defined, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def corr_length_popularity(augmented: DataFrame) -> DataFrame:
