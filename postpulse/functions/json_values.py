@@ -49,8 +49,19 @@ def starts_as_object(line: Column) -> Column:
 
 
 def json_type(parsed: Column, path: str) -> Column:
-    """Spark's type name of the JSON value at ``path``; NULL when absent."""
-    return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    """Spark's type name of the JSON value at ``path``; NULL when absent.
+
+    Objects and arrays are recognised by a cast to an empty struct or to an
+    array of VARIANT and reported as ``OBJECT`` and ``ARRAY``, without walking
+    their contents; scalars take the name ``schema_of_variant`` gives.
+    """
+    value = F.try_variant_get(parsed, path, "variant")
+    return (
+        F.when(value.isNull(), F.lit(None).cast("string"))
+        .when(F.try_variant_get(parsed, path, "struct<>").isNotNull(), F.lit("OBJECT"))
+        .when(F.try_variant_get(parsed, path, "array<variant>").isNotNull(), F.lit("ARRAY"))
+        .otherwise(F.schema_of_variant(value))
+    )
 
 
 def is_string(t: Column) -> Column:

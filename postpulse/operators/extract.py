@@ -28,7 +28,7 @@ FEATURES = (
 
 
 def _t(path: str) -> Column:
-    return J.json_type(F.col("_v"), path)
+    return F.col(feed.type_column(path))
 
 
 def _strict_count(path: str) -> Column:
@@ -212,8 +212,8 @@ def latest_post_lines(lines: DataFrame) -> DataFrame:
     fetched_at, line_id.
     """
     parsed = feed.parse_feed(lines.select("line_id", "fetched_at", "line"))
-    id_type = _t(feed.POST_ID)
-    user_id_type = _t(feed.USER_ID)
+    id_type = J.json_type(F.col("_v"), feed.POST_ID)
+    user_id_type = J.json_type(F.col("_v"), feed.USER_ID)
     return parsed.where(F.col("_obj") & J.is_integer(id_type)).select(
         J.get_long(F.col("_v"), feed.POST_ID).alias("tweet_id"),
         F.when(J.is_integer(user_id_type), J.get_long(F.col("_v"), feed.USER_ID)).alias("user_id"),

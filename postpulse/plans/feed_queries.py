@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import extract as X
 from postpulse.sources import feed
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "tweet_lines")
+    return spread(read_table(spark, base_dir, "tweet_lines"))
 
 
 def scan_json_strict(spark: SparkSession, base_dir: str) -> DataFrame:

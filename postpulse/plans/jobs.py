@@ -22,7 +22,7 @@ from postpulse.session import new_output_dir, shared_dir
 from postpulse.sources import csv_export as C
 from postpulse.sources import export_records as R
 from postpulse.sources import feed
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_table, spread
 
 
 class StrictReadError(ValueError):
@@ -134,19 +134,19 @@ def _one_row(spark: SparkSession, shape: DataFrame, metrics: DataFrame) -> DataF
 
 
 def strict_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = read_table(spark, base_dir, "tweet_lines")
+    lines = spread(read_table(spark, base_dir, "tweet_lines"))
     return strict_extract(spark, lines, new_output_dir(spark, "features-strict"))
 
 
 def lenient_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = read_table(spark, base_dir, "tweet_lines")
+    lines = spread(read_table(spark, base_dir, "tweet_lines"))
     return lenient_extract(spark, lines, new_output_dir(spark, "features-lenient"))
 
 
 def sink_features_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """The strict features of the accepted lines, written and read back."""
     out = new_output_dir(spark, "features-sink")
-    C.sink_features_csv(X.extract_features_strict(read_table(spark, base_dir, "tweet_lines")), out)
+    C.sink_features_csv(X.extract_features_strict(spread(read_table(spark, base_dir, "tweet_lines"))), out)
     return C.read_features_csv(spark, out)
 
 
@@ -164,7 +164,7 @@ def augment_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def end_to_end_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return end_to_end(spark, read_table(spark, base_dir, "tweet_lines"))
+    return end_to_end(spark, spread(read_table(spark, base_dir, "tweet_lines")))
 
 
 def chart_regression_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import extract as X
 from postpulse.operators import posts
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_table, spread
 
 
 def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def model_scores_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_scores_attach(spark: SparkSession, base_dir: str) -> DataFrame:
-    current = X.latest_posts(read_table(spark, base_dir, "tweet_lines"))
+    current = X.latest_posts(spread(read_table(spark, base_dir, "tweet_lines")))
     return posts.model_scores_attach(current, _scores(spark, base_dir))
 
 

@@ -38,19 +38,42 @@ USER_ID = "$.user.id"
 COUNT_PATHS = (RETWEETS, FAVORITES, FOLLOWERS, FRIENDS)
 
 
+# Paths whose JSON type the readers test; each type is computed once per line.
+TYPED_PATHS = (TEXT, RETWEETS, FAVORITES, ENTITIES, HASHTAGS, USER, FOLLOWERS, FRIENDS)
+
+
+def type_column(path: str) -> str:
+    """Name of the column holding the JSON type of ``path`` (see :func:`parse_feed`)."""
+    return "_t_" + path.removeprefix("$.").replace(".", "_")
+
+
 def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_v`` (VARIANT), ``_one`` (one JSON value) and ``_obj`` (one JSON object).
+    """Add ``_v`` (VARIANT), ``_one`` (one JSON value), ``_obj`` (one JSON object) and type columns.
 
-    Every other column of ``lines`` is kept.
+    Every other column of ``lines`` is kept.  The JSON type of each path in
+    :data:`TYPED_PATHS` is its own column, projected once, so the several
+    tests that read a type (inside conditional expressions, which Spark's
+    common-subexpression elimination does not share) read the column instead
+    of walking the VARIANT again.
     """
     line = F.col(line_col)
     with_variant = lines.withColumn("_v", J.variant_of(line))
     one = J.is_one_json_value(line, F.col("_v"))
-    return with_variant.withColumn("_one", one).withColumn("_obj", F.col("_one") & J.starts_as_object(line))
+    types = [J.json_type(F.col("_v"), p).alias(type_column(p)) for p in TYPED_PATHS]
+    parsed = with_variant.select("*", one.alias("_one"), *types)
+    parsed = parsed.withColumn("_obj", F.col("_one") & J.starts_as_object(line))
+    # Catalyst pushes a filter below projections by inlining their expressions,
+    # which would parse each line again for every reference in the filter.  A
+    # filter cannot pass a generator whose output it reads, so the parsed
+    # columns are re-emitted through a one-row generator: each line is parsed
+    # once, and later filters on its columns run above that point.
+    derived = ["_v", "_one", *[type_column(p) for p in TYPED_PATHS], "_obj"]
+    kept = [c for c in lines.columns if c not in derived]
+    return parsed.select(*kept, F.inline(F.array(F.struct(*derived))))
 
 
 def _t(path: str) -> Column:
-    return J.json_type(F.col("_v"), path)
+    return F.col(type_column(path))
 
 
 def strict_reason() -> Column:
