@@ -66,7 +66,7 @@ def corr_length_popularity(augmented: DataFrame) -> DataFrame:
     return augmented.agg(pearson(F.col("text_length"), F.col(POPULARITY)).alias("corr"))
 
 
-def _report_groups(augmented: DataFrame, with_corr: bool) -> DataFrame:
+def report_groups(augmented: DataFrame, with_corr: bool) -> DataFrame:
     """One aggregate over one scan: the three groupings, plus the grand total when ``with_corr``.
 
     ``groupingSets`` expands each row once per grouping before the partial
@@ -111,7 +111,7 @@ def _numbered(groups: DataFrame) -> DataFrame:
 
 def engagement_report(augmented: DataFrame) -> DataFrame:
     """Mean popularity by sentiment, by emotion and by hashtag presence, numbered in a fixed order."""
-    return _numbered(_report_groups(augmented, with_corr=False))
+    return _numbered(report_groups(augmented, with_corr=False))
 
 
 def report_with_correlation(augmented: DataFrame) -> DataFrame:
@@ -120,7 +120,11 @@ def report_with_correlation(augmented: DataFrame) -> DataFrame:
     Both come from one aggregate; the grouped result is cached (it is a
     handful of rows) so the report and the correlation row do not re-run it.
     """
-    groups = _report_groups(augmented, with_corr=True).cache()
+    return report_from_groups(report_groups(augmented, with_corr=True).cache())
+
+
+def report_from_groups(groups: DataFrame) -> DataFrame:
+    """The (dimension, key, position, value) rows from :func:`report_groups` output with the correlation."""
     report = _numbered(groups.where(F.col("dimension") != "corr_text_length")).select(
         "dimension", "key", "position", F.col("avg_popularity").alias("value")
     )
