@@ -14,6 +14,10 @@ Two kinds are provided:
 * :class:`OnnxTextClassifier`, an adapter for an exported transformer
   classifier (``model.onnx`` plus a ``tokenizer.json``), loaded once per
   Python worker.
+
+A fitted Spark ML pipeline (:class:`PipelineTextClassifier`) is a third kind:
+it is not called from Python but applied with ``transform``, so its
+tokenising, truncation and scoring run in the JVM.
 """
 
 from __future__ import annotations
@@ -116,3 +120,34 @@ class OnnxTextClassifier:
         logits -= logits.max(axis=1, keepdims=True)
         e = np.exp(logits)
         return e / e.sum(axis=1, keepdims=True)
+
+
+# Column names a Spark ML text pipeline reads and writes.
+PIPELINE_TEXT = "full_text"
+PIPELINE_PROBABILITY = "probability"
+
+
+@dataclass(frozen=True)
+class PipelineTextClassifier:
+    """A fitted Spark ML ``PipelineModel`` over ``full_text`` with a ``probability`` vector output.
+
+    Class ``i`` of the probability vector is ``labels[i]``.  The pipeline owns
+    its tokenising and any cut to a token limit.
+    """
+
+    pipeline: object
+    labels: tuple[str, ...]
+
+
+def _is_local_dir(path: str) -> bool:
+    return "://" not in path or path.startswith("file:")
+
+
+def load_text_model(model_dir: str, labels: tuple[str, ...], max_tokens: int = 512) -> object:
+    """The scorer stored in ``model_dir``: an ONNX export when it holds ``model.onnx``, else a Spark ML pipeline."""
+    local = model_dir.removeprefix("file:")
+    if _is_local_dir(model_dir) and os.path.exists(os.path.join(local, "model.onnx")):
+        return OnnxTextClassifier(local, labels, max_tokens)
+    from pyspark.ml import PipelineModel
+
+    return PipelineTextClassifier(PipelineModel.load(model_dir), labels)

@@ -8,16 +8,16 @@ where no model files are available; :func:`augment_with_model` and the
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.functions import scorers as S
 from postpulse.operators import inference as I
 from postpulse.operators import stats
 from postpulse.sources import export_records as R
 from postpulse.sources.tables import read_table
 
-# Folders of exported sentiment and emotion models (model.onnx + tokenizer.json), read from the session.
+# Folders of the sentiment and emotion models (ONNX exports or Spark ML pipelines), read from the session.
 SENTIMENT_MODEL_CONF = "postpulse.sentimentModelDir"
 EMOTION_MODEL_CONF = "postpulse.emotionModelDir"
 
@@ -79,23 +79,39 @@ def _model_dirs(spark: SparkSession) -> tuple[str, str]:
     emotion = spark.conf.get(EMOTION_MODEL_CONF, None)
     if not sentiment or not emotion:
         raise RuntimeError(f"set {SENTIMENT_MODEL_CONF} and {EMOTION_MODEL_CONF} to exported model folders")
-    for d in (sentiment, emotion):
-        if d.startswith("/") and not os.path.exists(os.path.join(d, "model.onnx")):
-            raise FileNotFoundError(f"no model.onnx in {d}")
     return sentiment, emotion
 
 
-def augment_with_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Label every features row with the supplied models, 256 texts per call, texts cut to 512 tokens."""
-    sentiment, emotion = I.model_scorers(*_model_dirs(spark))
+def augment_with_models(spark: SparkSession, base_dir: str, sentiment_dir: str, emotion_dir: str) -> DataFrame:
+    """Label every features row with the models stored in the two folders.
+
+    Python models score 256 texts per call, cut to 512 tokens; Spark ML
+    pipelines score inside the JVM and own their truncation.
+    """
+    sentiment, emotion = I.model_scorers(sentiment_dir, emotion_dir)
     return I.augment(features_records(spark, base_dir), sentiment, emotion)
 
 
+def classify_sentiment_with(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
+    """Winning sentiment class and probability of each features row under the model in ``model_dir``."""
+    model = S.load_text_model(model_dir, S.SENTIMENT_LABELS)
+    return I.classify_sentiment(features_records(spark, base_dir), model)
+
+
+def classify_emotion_with(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
+    """Top emotion and probability of each features row under the model in ``model_dir``."""
+    model = S.load_text_model(model_dir, S.EMOTION_LABELS)
+    return I.classify_emotion(features_records(spark, base_dir), model)
+
+
+def augment_with_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """:func:`augment_with_models` with the folders named by the session settings."""
+    return augment_with_models(spark, base_dir, *_model_dirs(spark))
+
+
 def classify_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    sentiment, _ = I.model_scorers(*_model_dirs(spark))
-    return I.classify_sentiment(features_records(spark, base_dir), sentiment)
+    return classify_sentiment_with(spark, base_dir, _model_dirs(spark)[0])
 
 
 def classify_emotion_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, emotion = I.model_scorers(*_model_dirs(spark))
-    return I.classify_emotion(features_records(spark, base_dir), emotion)
+    return classify_emotion_with(spark, base_dir, _model_dirs(spark)[1])
