@@ -131,7 +131,8 @@ def model_scores_check(scores: DataFrame, class_order: DataFrame, tolerance: flo
             )
         ),
     )
-    joined = checks.join(expected, "model", "left")
+    # one row per model (two): broadcast instead of shuffling every scoring onto two keys
+    joined = checks.join(F.broadcast(expected), "model", "left")
     labels = F.transform("scores", lambda x: x["label"])
     values = F.transform("scores", lambda x: x["score"])
     out_of_range = F.exists(values, lambda v: v.isNull() | (v < 0) | (v > 1))

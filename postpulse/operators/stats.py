@@ -182,7 +182,8 @@ def emotion_quartiles_approx(augmented: DataFrame, key: str = "emotion_label", a
 
 def _box(counts: DataFrame, quartiles: DataFrame, key: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
-    return counts.join(quartiles.select(key, "q1", "median", "q3"), key).select(
+    # one row per class label: broadcast, so no label's rows meet in one shuffle partition
+    return counts.join(F.broadcast(quartiles.select(key, "q1", "median", "q3")), key).select(
         key,
         POPULARITY,
         "cnt",
@@ -222,7 +223,7 @@ def emotion_box_outliers(augmented: DataFrame, key: str = "emotion_label") -> Da
     whiskers = emotion_box_whiskers(augmented, key)
     v = F.col(POPULARITY).cast("double")
     return (
-        counts.join(whiskers.select(key, "whisker_lo", "whisker_hi"), key)
+        counts.join(F.broadcast(whiskers.select(key, "whisker_lo", "whisker_hi")), key)
         .where((v < F.col("whisker_lo")) | (v > F.col("whisker_hi")))
         .select(key, F.col(POPULARITY).cast("bigint").alias(POPULARITY), F.col("cnt").cast("bigint").alias("n"))
     )

@@ -10,9 +10,9 @@ the line before it exactly when an odd number of quote characters precede it
 in the file.  That parity is a running sum, computed with
 :func:`postpulse.operators.prefix.running_sum` so one huge file still spreads
 over many tasks.  A second running sum numbers the records; lines are then
-grouped per record (one group holds one record's lines only, since a record
-still open at the end of its file is dropped before grouping) and the fields
-are cut out with one regular expression inside the JVM.
+grouped per record (one group holds one record's lines only), a record still
+open at the end of its file is dropped, and the fields are cut out with one
+regular expression inside the JVM.
 """
 
 from __future__ import annotations
@@ -60,19 +60,16 @@ def export_records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     starts = with_parity.withColumn("_start", (((F.col("_q_incl") - F.col("_q")) % 2) == 0).cast("int"))
     numbered = running_sum(starts, ["file"], "line_no", F.col("_start"), "record_no", block_size)
 
-    # the last record of a file with odd total parity is still open: drop it
-    per_file = numbered.groupBy("file").agg(
-        F.max("record_no").alias("_last_record"), (F.sum("_q") % 2).alias("_open")
-    )
-    closed = numbered.join(per_file, "file").where(
-        ~((F.col("record_no") == F.col("_last_record")) & (F.col("_open") == 1))
-    )
-    grouped = closed.groupBy("file", "record_no").agg(
+    grouped = numbered.groupBy("file", "record_no").agg(
         F.min("line_no").alias("line_no"),
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
+        F.max_by("_q_incl", "line_no").alias("_end_parity"),
     )
+    # a record whose quotes are still unbalanced after its last line runs to the
+    # end of its file without closing: it is the file's cut-off last record
+    closed = grouped.where(F.col("_end_parity") % 2 == 0)
     text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
-    return grouped.select("file", "record_no", "line_no", F.regexp_replace(text, "\r$", "").alias("record"))
+    return closed.select("file", "record_no", "line_no", F.regexp_replace(text, "\r$", "").alias("record"))
 
 
 def split_record(record: Column) -> Column:
@@ -87,16 +84,22 @@ def split_record(record: Column) -> Column:
     return F.when(record.rlike(_RECORD), unquoted)
 
 
-def _data_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(header per file, data records with fields) of the files ending in .csv."""
+def _data_records(lines: DataFrame) -> DataFrame:
+    """Data records of the files ending in .csv, with ``fields`` and their file's ``header``.
+
+    The header is a file's first non-empty record.  One aggregate gives one
+    row per file (its header's number and fields), joined back on the file
+    name; adaptive execution broadcasts it when it is small and splits a
+    file holding many records across tasks when it is not.
+    """
     csv_lines = lines.where(F.col("file").endswith(".csv"))
     records = export_records(csv_lines).where(F.length("record") > 0)
     records = records.withColumn("fields", split_record(F.col("record")))
-    first = records.groupBy("file").agg(F.min("record_no").alias("_header_no"))
-    tagged = records.join(first, "file")
-    headers = tagged.where(F.col("record_no") == F.col("_header_no")).select("file", F.col("fields").alias("header"))
-    data = tagged.where(F.col("record_no") != F.col("_header_no")).drop("_header_no")
-    return headers, data
+    headers = records.groupBy("file").agg(
+        F.min("record_no").alias("_header_no"), F.min_by("fields", "record_no").alias("header")
+    )
+    tagged = records.join(headers, "file")
+    return tagged.where(F.col("record_no") != F.col("_header_no")).drop("_header_no")
 
 
 def _count_value(field: Column) -> Column:
@@ -110,8 +113,7 @@ def scan_features_csv(lines: DataFrame) -> DataFrame:
     first field ('' when empty); each count is BIGINT when the field is an
     optional '-' and ASCII digits fitting 64 bits, else NULL.
     """
-    _, data = _data_records(lines)
-    data = data.where(F.size("fields") == len(FEATURES))
+    data = _data_records(lines).where(F.size("fields") == len(FEATURES))
     cols = [F.coalesce(F.col("fields")[0], F.lit("")).alias("full_text")]
     cols += [_count_value(F.col("fields")[i]).alias(name) for i, name in enumerate(FEATURES) if i > 0]
     return data.select("file", "line_no", *cols)
@@ -128,11 +130,9 @@ def union_by_name(lines: DataFrame, extra: tuple[str, ...] = ("num_media",)) ->
 
     Files may order their columns differently or add ``num_media``; a column
     a file lacks is NULL.  Records whose field count differs from their
-    header's are dropped.  The per-file headers are one row per file and are
-    joined to the records on the file name.
+    header's are dropped.
     """
-    headers, data = _data_records(lines)
-    matched = data.join(headers, "file").where(F.size("fields") == F.size("header"))
+    matched = _data_records(lines).where(F.size("fields") == F.size("header"))
     cols = []
     for name in (*AUGMENTED, *extra):
         v = _by_header(name)
