@@ -7,20 +7,18 @@ one quote, and commas, CR and LF inside quotes belong to the field.
 
 Record boundaries depend only on quote parity: a line continues the record of
 the line before it exactly when an odd number of quote characters precede it
-in the file.  That parity is a running sum, computed with
-:func:`postpulse.operators.prefix.running_sum` so one huge file still spreads
-over many tasks.  A second running sum numbers the records; lines are then
-grouped per record (one group holds one record's lines only), a record still
-open at the end of its file is dropped, and the fields are cut out with one
-regular expression inside the JVM.
+in the file.  That parity and the record numbers are running counts along
+each file, computed block by block (see :func:`export_records`) so one huge
+file still spreads over many tasks.  Lines are then grouped per record, a
+record still open at the end of its file is dropped, and the fields are cut
+out with one regular expression inside the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.prefix import running_sum
 
 FEATURES = (
     "full_text",
@@ -48,26 +46,54 @@ def _quote_count(line: Column) -> Column:
 
 
 def export_records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
-    """One row per CSV record: ``file``, ``line_no`` (where it starts), ``record``, ``header_rank``.
+    """One row per CSV record: ``file``, ``record_no``, ``line_no`` (where it starts) and ``record``.
 
     ``record`` is the record's text with its lines joined by LF and one CR
     before the record's final line end removed.  Records still open at the
     end of their file are dropped.  ``record_no`` numbers a file's records
-    from 1; the header is the file's first non-empty record.
+    from 1.
+
+    Lines are cut into blocks of ``block_size`` consecutive line numbers and
+    shuffled once by (file, block); no task ever holds more than one block's
+    lines, however large a file is.  Inside a block, windows give each line
+    the parity of the quotes before it in the block and two running counts
+    of record starts, one for each parity the block may begin with.  A small
+    table of one row per block then carries the parity and the record count
+    from block to block, and is joined back above the same shuffle, so the
+    lines are read once.
     """
-    base = lines.select("file", "line_no", "line").withColumn("_q", _quote_count(F.col("line")))
-    with_parity = running_sum(base, ["file"], "line_no", F.col("_q"), "_q_incl", block_size)
-    starts = with_parity.withColumn("_start", (((F.col("_q_incl") - F.col("_q")) % 2) == 0).cast("int"))
-    numbered = running_sum(starts, ["file"], "line_no", F.col("_start"), "record_no", block_size)
+    block = F.floor(F.col("line_no") / F.lit(block_size)).cast("bigint").alias("_block")
+    base = lines.select("file", "line_no", "line", _quote_count(F.col("line")).alias("_q"), block)
+    in_block = Window.partitionBy("file", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    with_quotes = base.withColumn("_qi", F.sum("_q").over(in_block))
+    # parity of the block's quotes before this line
+    with_quotes = with_quotes.withColumn("_pe", ((F.col("_qi") - F.col("_q")) % 2).cast("int"))
+    counted = with_quotes.withColumn("_c0", F.count(F.when(F.col("_pe") == 0, 1)).over(in_block)).withColumn(
+        "_c1", F.count(F.when(F.col("_pe") == 1, 1)).over(in_block)
+    )
 
-    grouped = numbered.groupBy("file", "record_no").agg(
+    blocks = counted.groupBy("file", "_block").agg(
+        F.sum("_q").alias("_block_q"), F.max("_c0").alias("_starts0"), F.max("_c1").alias("_starts1")
+    )
+    before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_par_in", (F.coalesce(F.sum("_block_q").over(before), F.lit(0)) % 2).cast("int"))
+    offsets = offsets.withColumn(
+        "_starts", F.when(F.col("_par_in") == 0, F.col("_starts0")).otherwise(F.col("_starts1"))
+    ).withColumn("_rec_off", F.coalesce(F.sum("_starts").over(before), F.lit(0)))
+
+    placed = counted.join(offsets.select("file", "_block", "_par_in", "_rec_off"), ["file", "_block"])
+    even_in = F.col("_par_in") == 0
+    record_no = F.col("_rec_off") + F.when(even_in, F.col("_c0")).otherwise(F.col("_c1"))
+    # parity of all the file's quotes up to and including this line
+    parity_after = (F.col("_par_in") + F.col("_qi")) % 2
+    grouped = placed.groupBy("file", record_no.cast("bigint").alias("record_no")).agg(
         F.min("line_no").alias("line_no"),
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
-        F.max_by("_q_incl", "line_no").alias("_end_parity"),
+        F.max_by(parity_after, F.col("line_no")).alias("_end_parity"),
     )
     # a record whose quotes are still unbalanced after its last line runs to the
     # end of its file without closing: it is the file's cut-off last record
-    closed = grouped.where(F.col("_end_parity") % 2 == 0)
+    closed = grouped.where(F.col("_end_parity") == 0)
     text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
     return closed.select("file", "record_no", "line_no", F.regexp_replace(text, "\r$", "").alias("record"))
 
