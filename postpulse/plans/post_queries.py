@@ -49,3 +49,29 @@ SELECT score_id,
     emotion[e_pos].label AS emotion_label, emotion[e_pos].score AS emotion_score
 FROM p
 """
+
+
+# Reference SQL of ``model_scores_check`` (DuckDB dialect): each scoring is checked once per
+# model against that model's class labels in position order; the first failing reason wins.
+MODEL_SCORES_CHECK_SQL = """
+WITH expected AS (
+    SELECT model, list(label ORDER BY position) AS labels
+    FROM (SELECT DISTINCT model, position, label FROM score_labels)
+    GROUP BY model
+), checks AS (
+    SELECT score_id, 'sentiment' AS model, sentiment AS scores FROM model_scores
+    UNION ALL
+    SELECT score_id, 'emotion' AS model, emotion AS scores FROM model_scores
+), judged AS (
+    SELECT c.score_id, c.model,
+        CASE
+            WHEN c.scores IS NULL THEN 'missing'
+            WHEN e.labels IS NULL OR list_transform(c.scores, lambda x: x.label) IS DISTINCT FROM e.labels THEN 'labels'
+            WHEN list_bool_or(list_transform(c.scores, lambda x: x.score IS NULL OR x.score < 0 OR x.score > 1))
+                OR abs(list_sum(list_transform(c.scores, lambda x: coalesce(x.score, 0.0))) - 1.0) > 1e-5 THEN 'sum'
+        END AS reason
+    FROM checks AS c
+    LEFT JOIN expected AS e ON c.model = e.model
+)
+SELECT score_id, model, reason FROM judged WHERE reason IS NOT NULL
+"""

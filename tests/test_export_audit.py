@@ -128,3 +128,13 @@ def test_histogram_single_value_and_empty(spark):
     assert one[15].n == 2
     none = _histogram(spark, [])
     assert none[0].lo == 0.0 and none[-1].hi == 1.0 and sum(r.n for r in none) == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["top_class", "model_scores_check"])
+def test_score_queries_match_sql(spark, scale, name):
+    from postpulse.plans import post_queries as P
+
+    query, sql = {"top_class": (P.top_class, P.TOP_CLASS_SQL), "model_scores_check": (P.model_scores_check, P.MODEL_SCORES_CHECK_SQL)}[name]
+    base = data_dir(scale)
+    assert assert_same_rows(query(spark, base), sql, base) > 0
