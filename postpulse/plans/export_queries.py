@@ -201,7 +201,7 @@ def split_lines_for_debug(lines: DataFrame) -> DataFrame:
     return lines.select("file", "line_no", stripped.alias("stripped"), TL.split_from_right(stripped).alias("fields"))
 
 
-# --- reference SQL of the line audit ----------------------------------------------------------
+# --- equivalent SQL of the line audit ----------------------------------------------------------
 #
 # The audit chain restated in SQL (DuckDB dialect, RE2 regular expressions) over the line
 # table ``feature_csv_lines``.  Tests run each statement and compare it with the Spark query

@@ -30,7 +30,7 @@ def engagement_report_model_scores(spark: SparkSession, base_dir: str) -> DataFr
     return posts.engagement_report_model_scores(model_scores_attach(spark, base_dir))
 
 
-# Reference SQL of ``top_class`` (DuckDB dialect) over ``model_scores``: the first element
+# Equivalent SQL of ``top_class`` (DuckDB dialect) over ``model_scores``: the first element
 # holding the array's highest score wins; a NULL or empty array gives NULL.
 TOP_CLASS_SQL = """
 WITH s AS (
@@ -51,7 +51,7 @@ FROM p
 """
 
 
-# Reference SQL of ``model_scores_check`` (DuckDB dialect): each scoring is checked once per
+# Equivalent SQL of ``model_scores_check`` (DuckDB dialect): each scoring is checked once per
 # model against that model's class labels in position order; the first failing reason wins.
 MODEL_SCORES_CHECK_SQL = """
 WITH expected AS (

@@ -6,7 +6,7 @@ over that table: no shuffle, no Python worker.  Column pruning keeps the scan
 to the columns a reader needs.
 
 Two readings exist because the post-engagement jobs were built around two
-extractors with different contracts:
+extractors with different rules:
 
 * the *strict* reader accepts only well-typed JSON objects and fails the whole
   read on any other line (:func:`scan_json_strict`); the rejected lines and
