@@ -95,7 +95,8 @@ def hashtag_count(lines: DataFrame) -> DataFrame:
     return parsed.select("line_id", _strict_hashtags().alias("num_hashtags"))
 
 
-def _lenient_count(path: str) -> Column:
+def lenient_count(path: str) -> Column:
+    """The JSON number at ``path`` of a parsed line, truncated and saturated to 32 bits; 0 when not a number."""
     t = _t(path)
     value = F.when(J.is_number(t), J.get_double(F.col("_v"), path))
     return F.coalesce(J.narrow_count(value), F.lit(0).cast("bigint"))
@@ -114,12 +115,12 @@ def lenient_feature_columns() -> list[Column]:
     hashtags = F.coalesce(J.array_size_at(F.col("_v"), feed.HASHTAGS), zero)
     return [
         F.when(obj, text).otherwise(F.lit("")).alias("full_text"),
-        F.when(obj, _lenient_count(feed.RETWEETS)).otherwise(zero).alias("retweet_count"),
-        F.when(obj, _lenient_count(feed.FAVORITES)).otherwise(zero).alias("favorite_count"),
+        F.when(obj, lenient_count(feed.RETWEETS)).otherwise(zero).alias("retweet_count"),
+        F.when(obj, lenient_count(feed.FAVORITES)).otherwise(zero).alias("favorite_count"),
         F.when(obj, hashtags).otherwise(zero).alias("num_hashtags"),
         F.when(obj, J.length_utf16(text)).otherwise(zero).alias("text_length"),
-        F.when(obj, _lenient_count(feed.FOLLOWERS)).otherwise(zero).alias("user_followers"),
-        F.when(obj, _lenient_count(feed.FRIENDS)).otherwise(zero).alias("user_friends"),
+        F.when(obj, lenient_count(feed.FOLLOWERS)).otherwise(zero).alias("user_followers"),
+        F.when(obj, lenient_count(feed.FRIENDS)).otherwise(zero).alias("user_friends"),
     ]
 
 
@@ -169,10 +170,10 @@ def narrow_counts(lines: DataFrame) -> DataFrame:
     parsed = feed.parse_feed(lines.select("line_id", "line")).where(F.col("_obj"))
     return parsed.select(
         "line_id",
-        _lenient_count(feed.RETWEETS).alias("retweet_count"),
-        _lenient_count(feed.FAVORITES).alias("favorite_count"),
-        _lenient_count(feed.FOLLOWERS).alias("user_followers"),
-        _lenient_count(feed.FRIENDS).alias("user_friends"),
+        lenient_count(feed.RETWEETS).alias("retweet_count"),
+        lenient_count(feed.FAVORITES).alias("favorite_count"),
+        lenient_count(feed.FOLLOWERS).alias("user_followers"),
+        lenient_count(feed.FRIENDS).alias("user_friends"),
     )
 
 
@@ -217,8 +218,8 @@ def latest_post_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("_obj") & J.is_integer(id_type)).select(
         J.get_long(F.col("_v"), feed.POST_ID).alias("tweet_id"),
         F.when(J.is_integer(user_id_type), J.get_long(F.col("_v"), feed.USER_ID)).alias("user_id"),
-        _lenient_count(feed.RETWEETS).alias("retweet_count"),
-        _lenient_count(feed.FAVORITES).alias("favorite_count"),
+        lenient_count(feed.RETWEETS).alias("retweet_count"),
+        lenient_count(feed.FAVORITES).alias("favorite_count"),
         "fetched_at",
         "line_id",
     )

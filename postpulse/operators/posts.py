@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions import json_values as J
 from postpulse.operators import extract as X
 from postpulse.operators.inference import top_class
 from postpulse.session import new_output_dir
+from postpulse.sources import feed
 
 POST_LINE_COLUMNS = ("tweet_id", "user_id", "retweet_count", "favorite_count", "fetched_at", "line_id")
 
@@ -143,3 +145,34 @@ def model_scores_check(scores: DataFrame, class_order: DataFrame, tolerance: flo
         .when(out_of_range | (F.abs(total - 1.0) > tolerance), "sum")
     )
     return joined.select("score_id", "model", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def hashtag_popularity(lines: DataFrame) -> DataFrame:
+    """Posts and mean popularity per hashtag over the current posts (latest fetch per post).
+
+    A tag is its ``text`` lower-cased, so case variants meet; a post listing a
+    tag twice counts once for it.  The latest fetch of each post carries its
+    tags through a map-side combined ``max_by``; the per-tag aggregate is
+    combined map-side too, so a tag on a large share of all posts sends one
+    partial row per partition to the shuffle.
+    """
+    parsed = feed.parse_feed(lines.select("line_id", "fetched_at", "line"))
+    v = F.col("_v")
+    tags = F.transform(
+        F.try_variant_get(v, feed.HASHTAGS, "array<variant>"),
+        lambda t: F.lower(F.try_variant_get(t, "$.text", "string")),
+    )
+    post_lines = parsed.where(F.col("_obj") & J.is_integer(J.json_type(v, feed.POST_ID))).select(
+        J.get_long(v, feed.POST_ID).alias("tweet_id"),
+        F.struct("fetched_at", "line_id").alias("_order"),
+        F.struct(
+            F.array_distinct(F.filter(F.coalesce(tags, F.array()), lambda t: t.isNotNull())).alias("tags"),
+            (X.lenient_count(feed.RETWEETS) + X.lenient_count(feed.FAVORITES)).alias("popularity_score"),
+        ).alias("_post"),
+    )
+    current = post_lines.groupBy("tweet_id").agg(F.max_by("_post", "_order").alias("p"))
+    per_tag = current.select(F.explode("p.tags").alias("tag"), F.col("p.popularity_score").alias("popularity_score"))
+    return per_tag.groupBy("tag").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_posts"),
+        F.avg(F.col("popularity_score").cast("double")).alias("avg_popularity"),
+    )

@@ -30,6 +30,11 @@ def engagement_report_model_scores(spark: SparkSession, base_dir: str) -> DataFr
     return posts.engagement_report_model_scores(model_scores_attach(spark, base_dir))
 
 
+def hashtag_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts and mean popularity per lower-cased hashtag over the current posts of the feed."""
+    return posts.hashtag_popularity(spread(read_table(spark, base_dir, "tweet_lines")))
+
+
 # Equivalent SQL of ``top_class`` (DuckDB dialect) over ``model_scores``: the first element
 # holding the array's highest score wins; a NULL or empty array gives NULL.
 TOP_CLASS_SQL = """

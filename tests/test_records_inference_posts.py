@@ -175,3 +175,17 @@ def test_model_scores_check_reasons(spark):
     )
     got = {(r.score_id, r.model): r.reason for r in posts.model_scores_check(scores, labels).collect()}
     assert got == {(2, "sentiment"): "missing", (3, "sentiment"): "labels", (4, "sentiment"): "sum"}
+
+
+def test_hashtag_popularity_brute_force(spark):
+    # made-up feed lines: case variants, a repeated tag, a re-fetch and a broken line
+    lines = [
+        (1, 1, '{"id": 1, "retweet_count": 1, "favorite_count": 1, "entities": {"hashtags": [{"text": "Spark"}, {"text": "spark"}]}}'),
+        (2, 2, '{"id": 1, "retweet_count": 5, "favorite_count": 5, "entities": {"hashtags": [{"text": "Spark"}, {"text": "data"}]}}'),
+        (3, 1, '{"id": 2, "retweet_count": 0, "favorite_count": 4, "entities": {"hashtags": [{"text": "DATA"}]}}'),
+        (4, 1, '{"id": 3, "retweet_count": 2, "favorite_count": 0, "entities": {"hashtags": []}}'),
+        (5, 1, '{"id": 4, "entities": {"hashtags": [{"text": "spark"}'),
+        (6, 1, '{"id": 5, "retweet_count": 3, "favorite_count": 3, "entities": {"hashtags": [{"indices": [0, 1]}]}}'),
+    ]
+    got = {r.tag: (r.n_posts, r.avg_popularity) for r in posts.hashtag_popularity(_feed(spark, lines)).collect()}
+    assert got == {"spark": (1, 10.0), "data": (2, 7.0)}
