@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.llm.bpe import encode_texts
+from postpulse.llm.packing import pack_documents
 from postpulse.llm.substring_dedup import remove_repeated_passages
 from postpulse.sources.tables import read_table
 
@@ -13,3 +15,20 @@ def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the 35-word passages that occur elsewhere: word counts and a digest of the rest."""
     found = remove_repeated_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the text decoded from these ids."""
+    coded = encode_texts(read_table(spark, base_dir, "documents").select("doc_id", "text"), decode=True)
+    return coded.select(
+        "row.doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    pieces = pack_documents(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return pieces.select("row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

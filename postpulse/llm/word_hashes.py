@@ -44,7 +44,7 @@ def _power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return forward[:n], back[:n]
 
 
-def _range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def _hash_codes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Position-independent hashes of codes[start:end]."""
     forward, back = _power_tables(base, len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
@@ -52,6 +52,11 @@ def _range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     return mix((sums[ends] - sums[starts]) * back[starts])
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte ranges data[start:end]; equal ranges have equal hashes wherever they stand."""
+    return _hash_codes(_BYTE_CODES[data], starts, ends, _BASES[0])
+
+
 @dataclass
 class Words:
     """Hashes of the words of several texts; text i owns words first[i] to first[i + 1]."""
@@ -66,7 +71,7 @@ class Words:
         """First words and hashes of all runs of ``width`` words that lie within one text."""
         lasts = np.repeat(self.first[1:], self.counts())
         starts = np.flatnonzero(np.arange(len(self.hashes)) + width <= lasts)
-        return starts, _range_hashes(self.hashes, starts, starts + width, _BASES[1])
+        return starts, _hash_codes(self.hashes, starts, starts + width, _BASES[1])
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +97,7 @@ def hash_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
     codes = (_LOWER_CODES if lower else _BYTE_CODES)[data]
-    return Words(_range_hashes(codes, starts, ends, _BASES[0]), np.searchsorted(starts, offsets))
+    return Words(_hash_codes(codes, starts, ends, _BASES[0]), np.searchsorted(starts, offsets))
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
