@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.bpe import encode_texts
+from postpulse.llm.near_dedup import near_duplicates
 from postpulse.llm.packing import pack_documents
 from postpulse.llm.substring_dedup import remove_repeated_passages
 from postpulse.sources.tables import read_table
@@ -32,3 +33,9 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     pieces = pack_documents(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return pieces.select("row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by 4-word shingles and a similarity of 0.8."""
+    groups = near_duplicates(read_table(spark, base_dir, "documents"), width=4, percent=80)
+    return groups.withColumnRenamed("id", "doc_id")
