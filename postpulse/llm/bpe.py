@@ -21,9 +21,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postpulse.llm.frames import text_rows
 from postpulse.llm.word_hashes import hash_ranges, slices, text_bytes
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -268,7 +268,7 @@ def codec(vocabulary: str) -> ByteBpe:
 def encode_texts(docs: DataFrame, text: str = "text", vocabulary: str | None = None, decode: bool = False) -> DataFrame:
     """Token ids of every text.
 
-    Returns ``row`` (a struct of the input columns), ``ids`` (little-endian unsigned 32-bit integers)
+    Returns ``row`` (a struct of the other columns), ``ids`` (little-endian unsigned 32-bit integers)
     and, with ``decode``, ``decoded``, the text read back from these ids.  Special tokens written out
     in a text become their own ids, and none are added.  A null text counts as empty and gives no
     ids.  Texts are encoded whole, whatever their length; repeated rows give equal results.
@@ -283,7 +283,7 @@ def encode_texts(docs: DataFrame, text: str = "text", vocabulary: str | None = N
                 columns = [part["row"], binary_array(ids.astype("<u4"), offsets * 4)]
                 yield pa.RecordBatch.from_arrays(columns + [bpe.decode(ids, offsets)] * decode, names=names)
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"))
+    rows = text_rows(docs, text)
     fields = [rows.schema["row"], T.StructField("ids", T.BinaryType())] + [T.StructField("decoded", T.StringType())] * decode
     names = [f.name for f in fields]
     return rows.mapInArrow(encode, T.StructType(fields))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.frames import saved
+
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -23,7 +25,7 @@ def components(links: DataFrame) -> DataFrame:
     rounds grows with the logarithm of the longest path.  Nothing but a count and a checksum comes to
     the driver, and every round is checkpointed.
     """
-    edges = links.where("a <> b").select("a", "b").distinct().checkpoint()
+    edges = saved(links.where("a <> b").select("a", "b").distinct())
     before = None
     while (state := _state(edges)) != before:
         before = state
@@ -34,5 +36,5 @@ def components(links: DataFrame) -> DataFrame:
         least = down.groupBy("a").agg(F.min("b").alias("least"))
         hooked = down.join(least, "a")
         edges = hooked.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e")).select("e.*")
-        edges = edges.where("a <> b").distinct().checkpoint()
+        edges = saved(edges.where("a <> b").distinct())
     return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))

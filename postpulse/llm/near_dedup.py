@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.blocks import block_pairs
 from postpulse.llm.bpe import binary_array
 from postpulse.llm.components import components
+from postpulse.llm.frames import saved
 from postpulse.llm.minhash import shingle_sets, signatures
 from postpulse.llm.word_hashes import slices
 
@@ -51,15 +53,6 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return members.join(chosen.select("key", "n"), "key")
 
 
-def _block_pairs(buckets: DataFrame, block: int) -> DataFrame:
-    """Deal each bucket's members into blocks and name every pair of blocks in which a member stands."""
-    blocks = F.ceil(F.col("n") / block)
-    own = F.pmod(F.xxhash64("id", "key"), F.col("blocks"))
-    pair = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
-    dealt = buckets.withColumn("blocks", blocks).withColumn("own", own)
-    return dealt.select("id", "key", F.explode(pair).alias("pair")).select("id", F.xxhash64("key", "pair.i", "pair.j").alias("task"))
-
-
 def linking_forest(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets whose Jaccard similarity reaches ``percent``, one less than each group has.
 
@@ -112,9 +105,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     integer column without nulls.
     """
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    signed = _signed(texts, width).checkpoint()
-    classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("keys").alias("keys")).checkpoint()
-    tasks = _block_pairs(_buckets(classes), BLOCK)
+    signed = saved(_signed(texts, width))
+    classes = saved(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("keys").alias("keys")))
+    tasks = block_pairs(_buckets(classes), BLOCK).select("id", F.xxhash64("key", "i", "j").alias("task"))
     links = tasks.join(texts, "id").groupBy("task").applyInArrow(_compare(width, percent), "a long, b long")
     same_id = signed.where("n_shingles > 0").join(classes.select("digest", F.col("id").alias("class")), "digest")
     grouped = components(links.union(same_id.where("id <> class").select("id", "class")))

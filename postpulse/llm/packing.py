@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.llm.bpe import binary_array, codec, read_vocabulary
+from postpulse.llm.frames import text_rows
 from postpulse.llm.word_hashes import slices
 
 
@@ -115,8 +115,7 @@ def pack_documents(
                     names=names,
                 )
 
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    rows = docs.select(F.struct(*others).alias("row"), F.col(text).cast("string").alias("text"))
+    rows = text_rows(docs, text)
     fields = [rows.schema["row"], T.StructField("piece", T.IntegerType())]
     fields += [T.StructField(c, T.LongType()) for c in ("start", "length")]
     fields += [T.StructField("ids", T.BinaryType())]

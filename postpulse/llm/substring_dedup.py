@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.frames import text_rows
 from postpulse.llm.word_hashes import Words, hash_words
 
 _RANGE_SCHEMA = "part int, chunk int, packed binary"
@@ -141,14 +142,13 @@ def _remove(width: int):
         removed = np.diff(np.r_[0, np.cumsum(~keep)][words.first])
         kept = []
         for text, a, b, n in zip(table["text"].to_pylist(), words.first, words.first[1:], removed):
-            own = (text or "").encode().split()
-            kept.append(b" ".join(compress(own, keep[a:b].tolist()) if n else own))
+            kept.append(b" ".join(compress(text.encode().split(), keep[a:b].tolist())).decode() if n else text or "")
         return pa.table(
             {
                 "row": table["row"],
                 "n_words": pa.array(words.counts(), pa.int64()),
                 "n_removed": pa.array(removed, pa.int64()),
-                "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
+                "kept_text": pa.array(kept, pa.string()),
             }
         )
 
@@ -160,8 +160,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", width: int = 3
 
     "Elsewhere" is any other position of the corpus, the same text included, and all copies go.
     Repeats are judged on the input, not on what is left.  Returns one row per input row: ``row``
-    (a struct of the input columns), ``n_words``, ``n_removed`` and ``kept_text``, the kept words
-    joined by one space.  A null or empty text has no words and an empty ``kept_text``; repeated
+    (a struct of the other columns), ``n_words``, ``n_removed`` and ``kept_text``: the text as it was if
+    nothing was removed, else the kept words joined by one space.  A null or empty text has no words and an empty ``kept_text``; repeated
     rows are copies of each other; an empty table gives an empty result.  Equal windows are told by
     63-bit content hashes.
 
@@ -170,11 +170,9 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", width: int = 3
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
     n = math.ceil(chars / chunk_chars) + 1
     block = (width + 1) // 2
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col(text).cast("string").alias("text"),
-        F.pmod(F.xxhash64(*[F.col(c) for c, kind in docs.dtypes if not kind.startswith("map")]), F.lit(n)).cast("int").alias("chunk"),
-    )
+    # the text's own hash would gather its copies in one chunk
+    other = [F.col(f"row.`{c}`") for c, kind in docs.dtypes if c != text and "map<" not in kind]
+    rows = text_rows(docs, text).withColumn("chunk", F.pmod(F.xxhash64(*other), F.lit(n)).cast("int"))
     texts = rows.groupBy("chunk")
     probes = texts.applyInArrow(_probe(block, n), _RANGE_SCHEMA)
     anchors = probes.groupBy("part").applyInArrow(_answer_blocks, _RANGE_SCHEMA)
