@@ -11,21 +11,17 @@ Two kinds are provided:
 * keyword stand-ins (:class:`KeywordScorer`), which need no model files and
   are used where no model is available.  They count whole-word cues and say
   nothing about real sentiment or emotion.
-* :class:`OnnxTextClassifier`, an adapter for an exported transformer
-  classifier (``model.onnx`` plus a ``tokenizer.json``), loaded once per
-  Python worker.
-
-A fitted Spark ML pipeline (:class:`PipelineTextClassifier`) is a third kind:
-it is not called from Python but applied with ``transform``, so its
-tokenising, truncation and scoring run in the JVM.
+* fitted Spark ML pipelines (:class:`PipelineTextClassifier`), which aren't
+  called from Python but applied with ``transform``, so that tokenising,
+  truncation and scoring run in the JVM.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import PipelineModel
 
 # Class order of the binary sentiment classifier.
 SENTIMENT_LABELS = ("NEGATIVE", "POSITIVE")
@@ -77,51 +73,6 @@ def stand_in_emotion() -> KeywordScorer:
     return KeywordScorer(EMOTION_LABELS, cues)
 
 
-_SESSIONS: dict[str, object] = {}
-
-
-@dataclass(frozen=True)
-class OnnxTextClassifier:
-    """A sequence classifier exported to ONNX, with its ``tokenizers`` tokenizer.
-
-    ``model_dir`` holds ``model.onnx`` and ``tokenizer.json``; it must be
-    readable from every executor.  Texts are cut to ``max_tokens`` tokens
-    before scoring; softmax turns the logits into probabilities.  The session
-    is created once per Python worker and reused for every batch.
-    """
-
-    model_dir: str
-    labels: tuple[str, ...]
-    max_tokens: int = 512
-
-    def _load(self):
-        if self.model_dir not in _SESSIONS:
-            import onnxruntime
-            from tokenizers import Tokenizer
-
-            tok = Tokenizer.from_file(os.path.join(self.model_dir, "tokenizer.json"))
-            tok.enable_truncation(self.max_tokens)
-            tok.enable_padding()
-            session = onnxruntime.InferenceSession(
-                os.path.join(self.model_dir, "model.onnx"), providers=["CPUExecutionProvider"]
-            )
-            _SESSIONS[self.model_dir] = (tok, session)
-        return _SESSIONS[self.model_dir]
-
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        tok, session = self._load()
-        enc = tok.encode_batch([t or "" for t in texts])
-        feeds = {
-            "input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-            "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64),
-        }
-        wanted = {i.name for i in session.get_inputs()}
-        logits = session.run(None, {k: v for k, v in feeds.items() if k in wanted})[0].astype(np.float64)
-        logits -= logits.max(axis=1, keepdims=True)
-        e = np.exp(logits)
-        return e / e.sum(axis=1, keepdims=True)
-
-
 # Column names a Spark ML text pipeline reads and writes.
 PIPELINE_TEXT = "full_text"
 PIPELINE_PROBABILITY = "probability"
@@ -139,15 +90,6 @@ class PipelineTextClassifier:
     labels: tuple[str, ...]
 
 
-def _is_local_dir(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def load_text_model(model_dir: str, labels: tuple[str, ...], max_tokens: int = 512) -> object:
-    """The scorer stored in ``model_dir``: an ONNX export when it holds ``model.onnx``, else a Spark ML pipeline."""
-    local = model_dir.removeprefix("file:")
-    if _is_local_dir(model_dir) and os.path.exists(os.path.join(local, "model.onnx")):
-        return OnnxTextClassifier(local, labels, max_tokens)
-    from pyspark.ml import PipelineModel
-
+def load_text_model(model_dir: str, labels: tuple[str, ...]) -> PipelineTextClassifier:
+    """The fitted Spark ML pipeline stored in ``model_dir``."""
     return PipelineTextClassifier(PipelineModel.load(model_dir), labels)

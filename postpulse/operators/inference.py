@@ -177,9 +177,9 @@ def augment(
     )
 
 
-def model_scorers(sentiment_model_dir: str, emotion_model_dir: str, max_tokens: int = 512) -> tuple[object, object]:
-    """Scorers for a sentiment and an emotion model folder (ONNX export or Spark ML pipeline)."""
+def model_scorers(sentiment_model_dir: str, emotion_model_dir: str) -> tuple[object, object]:
+    """Scorers for a sentiment and an emotion model folder (Spark ML pipelines)."""
     return (
-        S.load_text_model(sentiment_model_dir, S.SENTIMENT_LABELS, max_tokens),
-        S.load_text_model(emotion_model_dir, S.EMOTION_LABELS, max_tokens),
+        S.load_text_model(sentiment_model_dir, S.SENTIMENT_LABELS),
+        S.load_text_model(emotion_model_dir, S.EMOTION_LABELS),
     )

@@ -2,14 +2,14 @@
 
 The fit is one distributed aggregate: means and the population covariances
 of the six inputs and the target (28 sums, combined map-side), after which
-the 6 x 6 normal equations are solved on the driver with a pseudo-inverse,
-giving the least-norm coefficients when inputs are collinear.  Prediction
-and the error metrics are narrow projections and one aggregate.
+the 6 x 6 normal equations are solved on the driver.  When inputs are
+collinear, the solution of least norm is taken.  Prediction and the error
+metrics are narrow projections and one aggregate.
 
 The split hashes each record's key, so it does not depend on partitioning.
-Choosing exactly ceil(0.2 n) test rows needs the digest threshold; it is
-found by counting digests per hexadecimal prefix (at most 65,536 groups per
-round) and refining only the boundary prefix, so no step sorts all rows.
+The last test row is found by counting digests per hexadecimal prefix (at
+most 65,536 groups a round) and narrowing the prefix to one digest.  Test
+and train rows are then plain filters, with no sort and no join.
 """
 
 from __future__ import annotations
@@ -72,71 +72,43 @@ def split_digest(seed: int = SEED) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("file"), F.col("line_no").cast("string")))
 
 
-def _boundary(rows: DataFrame, k: int, prefix_len: int, known: str) -> tuple[str, int, int]:
-    """(boundary prefix, rows below it, rows inside it) for the k-th smallest digest.
+def last_test_row(features: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> tuple | None:
+    """(digest, file, line_no) of the last of the ceil(test_fraction n) test rows; None without rows.
 
-    Digests here all start with ``known``; they are grouped by the next
-    ``prefix_len`` hex digits.  The group table has at most 16^prefix_len rows.
+    Rows are ordered by key digest, then by key.
     """
-    width = len(known) + prefix_len
-    counts = (
-        rows.groupBy(F.substring("_digest", 1, width).alias("p"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .orderBy("p")
-        .collect()
-    )
-    below = 0
-    for r in counts:
-        if below + r["c"] >= k:
-            return r["p"], below, r["c"]
-        below += r["c"]
-    raise ValueError("fewer rows than requested")
-
-
-def train_test_split(
-    features: DataFrame,
-    test_fraction: float = TEST_FRACTION,
-    seed: int = SEED,
-    exact_limit: int = 1 << 20,
-) -> DataFrame:
-    """``split`` 'test' for the ceil(test_fraction n) rows with the smallest key digest, else 'train'.
-
-    Ties between equal digests are broken by (file, line_no).  The threshold
-    search narrows a hexadecimal prefix until the boundary group holds at
-    most ``exact_limit`` rows; only that group is ranked exactly.
-    """
-    digested = features.select(*KEYS, split_digest(seed).alias("_digest"))
-    n = digested.count()
-    k = math.ceil(test_fraction * n)
-    if k == 0:
-        return digested.select(*KEYS, F.lit("train").alias("split"))
-    known, below, inside = "", 0, n
-    candidates = digested
-    while True:
-        prefix, under, size = _boundary(candidates, k - below, 4, known)
-        below += under
-        known = prefix
-        candidates = candidates.where(F.col("_digest").startswith(known))
-        if size <= exact_limit or len(known) >= 32:
-            inside = size
-            break
-    need = k - below
-    # rank only the boundary group; its size is bounded by exact_limit
-    ranked = (
-        candidates.orderBy("_digest", *KEYS)
-        .limit(need)
-        .select(*KEYS, F.lit(True).alias("_in_boundary"))
-    )
-    del inside
-    width = len(known)
-    head = F.substring("_digest", 1, width)
-    joined = digested.join(ranked, list(KEYS), "left")
-    is_test = (head < F.lit(known)) | F.coalesce(F.col("_in_boundary"), F.lit(False))
-    return joined.select(*KEYS, F.when(is_test, "test").otherwise("train").alias("split"))
-
-
-def split_rows(features: DataFrame, split: DataFrame, which: str) -> DataFrame:
-    return features.join(split.where(F.col("split") == which).select(*KEYS), list(KEYS), "left_semi")
+    digested = features.select(split_digest(seed).alias("digest"), *KEYS)
+    known, place, inside = "", None, None
+    while inside != 1 and len(known) < 32:
+        rows = digested.where(F.col("digest").startswith(known)) if known else digested
+        groups = rows.groupBy(F.substring("digest", 1, len(known) + 4).alias("p")).count().orderBy("p").collect()
+        if place is None:
+            place = math.ceil(test_fraction * sum(g["count"] for g in groups))
+            if not place:
+                return None
+        for g in groups:
+            known, inside = g["p"], g["count"]
+            if place <= inside:
+                break
+            place -= inside
+    # what is left is one row, or rows of different keys with the same digest
+    return tuple(digested.where(F.col("digest").startswith(known)).orderBy("digest", *KEYS).take(place)[-1])
+
+
+def is_test(last: tuple | None, seed: int = SEED) -> Column:
+    """Whether a row belongs to the test set that ends with row ``last``."""
+    if last is None:
+        return F.lit(False)
+    digest, file, line_no = last
+    own = split_digest(seed)
+    same_digest = (F.col("file") < file) | ((F.col("file") == file) & (F.col("line_no") <= line_no))
+    return (own < digest) | ((own == digest) & same_digest)
+
+
+def train_test_split(features: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
+    """``split`` 'test' for the ceil(test_fraction n) rows with the smallest key digest, else 'train'."""
+    last = last_test_row(features, test_fraction, seed)
+    return features.select(*KEYS, F.when(is_test(last, seed), "test").otherwise("train").alias("split"))
 
 
 def train_shape(train: DataFrame) -> DataFrame:
@@ -145,29 +117,52 @@ def train_shape(train: DataFrame) -> DataFrame:
     )
 
 
-def _fail_on_null(rows: DataFrame) -> DataFrame:
+def first_incomplete_row() -> Column:
+    """Aggregate: the key of the first row with a NULL input or target, if any."""
     any_null = F.lit(False)
     for c in (*INPUTS, TARGET):
         any_null = any_null | F.col(c).isNull()
-    message = F.concat(F.lit("NULL model input in record "), F.col("file"), F.lit(":"), F.col("line_no").cast("string"))
-    return rows.where(F.when(any_null, F.raise_error(message)).otherwise(F.lit(True)))
+    return F.min(F.when(any_null, F.struct(*KEYS)))
+
+
+def fail_if_incomplete(row) -> None:
+    if row is not None:
+        raise ValueError(f"NULL model input in record {row['file']}:{row['line_no']}")
+
+
+def least_norm_coefficients(sxx: np.ndarray, sxy: np.ndarray) -> np.ndarray:
+    """The shortest b with ``sxx @ b = sxy``.
+
+    Directions in which b is free are found on inputs scaled to unit
+    variance, so that the cut-off is relative to each input.  The part of b
+    along them is then removed in the inputs' own units.
+    """
+    scale = np.sqrt(np.diag(sxx))
+    scale[scale == 0] = 1.0
+    values, vectors = np.linalg.eigh(sxx / np.outer(scale, scale))
+    fixed = values > 1e-12 * max(values.max(), 1e-300)
+    used = vectors[:, fixed]
+    b = used @ ((used.T @ (sxy / scale)) / values[fixed]) / scale
+    free = vectors[:, ~fixed] / scale[:, None]
+    free, _ = np.linalg.qr(free / np.maximum(np.linalg.norm(free, axis=0), 1e-300))
+    return b - free @ (free.T @ b)
 
 
 def ols_fit(train: DataFrame) -> dict:
     """Least-squares intercept and coefficients (least-norm when not unique).
 
-    One aggregate over the training rows returns the means and the
-    population covariance matrix; rows with a NULL input fail the job.
+    One aggregate over the training rows returns the means, the population
+    covariance matrix and the first row with a NULL, which fails the fit.
     """
-    rows = _fail_on_null(train)
     names = (*INPUTS, TARGET)
     d = [F.col(c).cast("double") for c in names]
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.count(F.lit(1)).alias("n"), first_incomplete_row().alias("incomplete")]
     aggs += [F.avg(d[i]).alias(f"m{i}") for i in range(len(names))]
     aggs += [
         F.covar_pop(d[i], d[j]).alias(f"c{i}_{j}") for i in range(len(names)) for j in range(i, len(names))
     ]
-    stats = rows.agg(*aggs).first()
+    stats = train.agg(*aggs).first()
+    fail_if_incomplete(stats["incomplete"])
     if not stats["n"]:
         raise ValueError("no training rows")
     p = len(INPUTS)
@@ -176,11 +171,7 @@ def ols_fit(train: DataFrame) -> dict:
         for j in range(i, p + 1):
             cov[i, j] = cov[j, i] = stats[f"c{i}_{j}"]
     means = np.array([stats[f"m{i}"] for i in range(p + 1)])
-    sxx, sxy = cov[:p, :p], cov[:p, p]
-    # scale columns to unit variance so pinv's cut-off is relative to each input
-    scale = np.sqrt(np.diag(sxx))
-    scale[scale == 0] = 1.0
-    coef = np.linalg.pinv(sxx / np.outer(scale, scale), rcond=1e-12) @ (sxy / scale) / scale
+    coef = least_norm_coefficients(cov[:p, :p], cov[:p, p])
     intercept = means[p] - coef @ means[:p]
     return {"intercept": float(intercept), "coefficients": [float(c) for c in coef], "n_train": int(stats["n"])}
 

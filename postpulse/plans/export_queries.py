@@ -139,40 +139,34 @@ def regression_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return regression.regression_features(scan_augmented_csv(spark, base_dir))
 
 
-def _split(spark: SparkSession, base_dir: str):
+def _split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training and the test rows."""
     shared_dir(spark)
     features = regression_features(spark, base_dir).checkpoint()
-    split = regression.train_test_split(features).checkpoint()
-    return features, split
+    test = regression.is_test(regression.last_test_row(features))
+    return features.where(~test), features.where(test)
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _split(spark, base_dir)[1]
+    shared_dir(spark)
+    return regression.train_test_split(regression_features(spark, base_dir).checkpoint())
 
 
 def train_shape(spark: SparkSession, base_dir: str) -> DataFrame:
-    features, split = _split(spark, base_dir)
-    return regression.train_shape(regression.split_rows(features, split, "train"))
+    return regression.train_shape(_split(spark, base_dir)[0])
 
 
 def train_preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    features, split = _split(spark, base_dir)
-    return regression.train_preview_rows(regression.split_rows(features, split, "train"))
-
-
-def _fit(spark: SparkSession, base_dir: str):
-    features, split = _split(spark, base_dir)
-    model = regression.ols_fit(regression.split_rows(features, split, "train"))
-    return features, split, model
+    return regression.train_preview_rows(_split(spark, base_dir)[0])
 
 
 def ols_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return regression.model_row(spark, _fit(spark, base_dir)[2])
+    return regression.model_row(spark, regression.ols_fit(_split(spark, base_dir)[0]))
 
 
 def ols_predict(spark: SparkSession, base_dir: str) -> DataFrame:
-    features, split, model = _fit(spark, base_dir)
-    return regression.ols_predict(regression.split_rows(features, split, "test"), model)
+    train, test = _split(spark, base_dir)
+    return regression.ols_predict(test, regression.ols_fit(train))
 
 
 def _metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,13 +186,7 @@ def regression_mae(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regression_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
-    return regression.regression_coefficients(spark, _fit(spark, base_dir)[2])
-
-
-def split_lines_for_debug(lines: DataFrame) -> DataFrame:
-    """Each part-file line with its stripped text and right split, for inspection."""
-    stripped = TL.strip_white_space(F.col("line"))
-    return lines.select("file", "line_no", stripped.alias("stripped"), TL.split_from_right(stripped).alias("fields"))
+    return regression.regression_coefficients(spark, regression.ols_fit(_split(spark, base_dir)[0]))
 
 
 # --- equivalent SQL of the line audit ----------------------------------------------------------

@@ -22,7 +22,7 @@ from postpulse.session import new_output_dir, shared_dir
 from postpulse.sources import csv_export as C
 from postpulse.sources import export_records as R
 from postpulse.sources import feed
-from postpulse.sources.tables import read_table, spread
+from postpulse.sources.tables import read_table
 
 
 class StrictReadError(ValueError):
@@ -94,31 +94,33 @@ class ChartRegression:
     coefficients: DataFrame
 
 
-def chart_regression(spark: SparkSession, augmented: DataFrame) -> ChartRegression:
+def chart_regression(spark: SparkSession, augmented: DataFrame, out_dir: str) -> ChartRegression:
     """Chart tables, quartiles and box statistics, then the fit and its evaluation.
 
-    Sentiment is rescaled once; the rescaled rows are checkpointed so every
-    table, the split search and the fit read the same materialised rows.  A
-    NULL among the model inputs or the target fails the fit.
+    Sentiment is rescaled once; the rescaled rows are checkpointed, so every
+    table, the split search and the fit read the same stored rows.  A NULL
+    among the model inputs or the target of any row fails the job.  Each
+    table is written as Parquet to a folder of its name below ``out_dir``.
     """
     shared_dir(spark)
     rows = M.rescaled(augmented).checkpoint()
     features = M.regression_features(rows, rescale=False).checkpoint()
-    split = M.train_test_split(features).checkpoint()
-    train = M.split_rows(features, split, "train")
-    test = M.split_rows(features, split, "test")
+    M.fail_if_incomplete(features.agg(M.first_incomplete_row()).first()[0])
+    test = M.is_test(M.last_test_row(features))
+    train = features.where(~test)
     model = M.ols_fit(train)
-    metrics = M.regression_metrics(M.ols_predict(test, model))
-    shape = M.train_shape(train)
-    evaluation = _one_row(spark, shape, metrics)
-    return ChartRegression(
-        evaluation=evaluation,
-        scatter_points=stats.scatter_points(rows),
-        emotion_quartiles=stats.emotion_quartiles(rows),
-        emotion_box_whiskers=stats.emotion_box_whiskers(rows),
-        emotion_box_outliers=stats.emotion_box_outliers(rows),
-        coefficients=M.regression_coefficients(spark, model),
-    )
+    metrics = M.regression_metrics(M.ols_predict(features.where(test), model))
+    tables = {
+        "evaluation": _one_row(spark, M.train_shape(train), metrics),
+        "scatter_points": stats.scatter_points(rows),
+        "emotion_quartiles": stats.emotion_quartiles(rows),
+        "emotion_box_whiskers": stats.emotion_box_whiskers(rows),
+        "emotion_box_outliers": stats.emotion_box_outliers(rows),
+        "coefficients": M.regression_coefficients(spark, model),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{out_dir}/{name}")
+    return ChartRegression(**{name: spark.read.parquet(f"{out_dir}/{name}") for name in tables})
 
 
 def _one_row(spark: SparkSession, shape: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -134,19 +136,19 @@ def _one_row(spark: SparkSession, shape: DataFrame, metrics: DataFrame) -> DataF
 
 
 def strict_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = spread(read_table(spark, base_dir, "tweet_lines"))
+    lines = read_table(spark, base_dir, "tweet_lines")
     return strict_extract(spark, lines, new_output_dir(spark, "features-strict"))
 
 
 def lenient_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = spread(read_table(spark, base_dir, "tweet_lines"))
+    lines = read_table(spark, base_dir, "tweet_lines")
     return lenient_extract(spark, lines, new_output_dir(spark, "features-lenient"))
 
 
 def sink_features_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """The strict features of the accepted lines, written and read back."""
     out = new_output_dir(spark, "features-sink")
-    C.sink_features_csv(X.extract_features_strict(spread(read_table(spark, base_dir, "tweet_lines"))), out)
+    C.sink_features_csv(X.extract_features_strict(read_table(spark, base_dir, "tweet_lines")), out)
     return C.read_features_csv(spark, out)
 
 
@@ -164,9 +166,9 @@ def augment_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def end_to_end_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return end_to_end(spark, spread(read_table(spark, base_dir, "tweet_lines")))
+    return end_to_end(spark, read_table(spark, base_dir, "tweet_lines"))
 
 
 def chart_regression_job(spark: SparkSession, base_dir: str) -> DataFrame:
     augmented = R.scan_augmented_csv(read_table(spark, base_dir, "augmented_csv_lines"))
-    return chart_regression(spark, augmented).evaluation
+    return chart_regression(spark, augmented, new_output_dir(spark, "chart-regression")).evaluation

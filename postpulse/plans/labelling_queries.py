@@ -18,8 +18,6 @@ from postpulse.sources import export_records as R
 from postpulse.sources.tables import read_table
 
 # Folders of the sentiment and emotion models (ONNX exports or Spark ML pipelines), read from the session.
-SENTIMENT_MODEL_CONF = "postpulse.sentimentModelDir"
-EMOTION_MODEL_CONF = "postpulse.emotionModelDir"
 
 
 def features_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,19 +72,10 @@ def engagement_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.engagement_report(augment(spark, base_dir))
 
 
-def _model_dirs(spark: SparkSession) -> tuple[str, str]:
-    sentiment = spark.conf.get(SENTIMENT_MODEL_CONF, None)
-    emotion = spark.conf.get(EMOTION_MODEL_CONF, None)
-    if not sentiment or not emotion:
-        raise RuntimeError(f"set {SENTIMENT_MODEL_CONF} and {EMOTION_MODEL_CONF} to exported model folders")
-    return sentiment, emotion
-
-
 def augment_with_models(spark: SparkSession, base_dir: str, sentiment_dir: str, emotion_dir: str) -> DataFrame:
     """Label every features row with the models stored in the two folders.
 
-    Python models score 256 texts per call, cut to 512 tokens; Spark ML
-    pipelines score inside the JVM and own their truncation.
+    The models are fitted Spark ML pipelines, which own their truncation.
     """
     sentiment, emotion = I.model_scorers(sentiment_dir, emotion_dir)
     return I.augment(features_records(spark, base_dir), sentiment, emotion)
@@ -102,16 +91,3 @@ def classify_emotion_with(spark: SparkSession, base_dir: str, model_dir: str) ->
     """Top emotion and probability of each features row under the model in ``model_dir``."""
     model = S.load_text_model(model_dir, S.EMOTION_LABELS)
     return I.classify_emotion(features_records(spark, base_dir), model)
-
-
-def augment_with_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """:func:`augment_with_models` with the folders named by the session settings."""
-    return augment_with_models(spark, base_dir, *_model_dirs(spark))
-
-
-def classify_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return classify_sentiment_with(spark, base_dir, _model_dirs(spark)[0])
-
-
-def classify_emotion_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return classify_emotion_with(spark, base_dir, _model_dirs(spark)[1])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import extract as X
 from postpulse.operators import posts
-from postpulse.sources.tables import read_table, spread
+from postpulse.sources.tables import read_table
 
 
 def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def model_scores_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_scores_attach(spark: SparkSession, base_dir: str) -> DataFrame:
-    current = X.latest_posts(spread(read_table(spark, base_dir, "tweet_lines")))
+    current = X.latest_posts(read_table(spark, base_dir, "tweet_lines"))
     return posts.model_scores_attach(current, _scores(spark, base_dir))
 
 
@@ -32,7 +32,7 @@ def engagement_report_model_scores(spark: SparkSession, base_dir: str) -> DataFr
 
 def hashtag_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts and mean popularity per lower-cased hashtag over the current posts of the feed."""
-    return posts.hashtag_popularity(spread(read_table(spark, base_dir, "tweet_lines")))
+    return posts.hashtag_popularity(read_table(spark, base_dir, "tweet_lines"))
 
 
 # Equivalent SQL of ``top_class`` (DuckDB dialect) over ``model_scores``: the first element

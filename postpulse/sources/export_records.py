@@ -38,7 +38,7 @@ COUNT_COLUMNS = tuple(c for c in AUGMENTED if c not in ("full_text", *LABEL_COLU
 # without commas or quotes.  Possessive quantifiers keep the matcher from
 # backtracking (and from deep recursion on long quoted texts).
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_RECORD = f"^{_FIELD}(?:,{_FIELD})*+$"
+_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def _quote_count(line: Column) -> Column:
@@ -54,13 +54,11 @@ def export_records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     from 1.
 
     Lines are cut into blocks of ``block_size`` consecutive line numbers and
-    shuffled once by (file, block); no task ever holds more than one block's
-    lines, however large a file is.  Inside a block, windows give each line
+    shuffled by (file, block), so a large file spreads over many tasks.  Inside a block, windows give each line
     the parity of the quotes before it in the block and two running counts
     of record starts, one for each parity the block may begin with.  A small
     table of one row per block then carries the parity and the record count
-    from block to block, and is joined back above the same shuffle, so the
-    lines are read once.
+    from block to block, and is joined back above the same shuffle.
     """
     block = F.floor(F.col("line_no") / F.lit(block_size)).cast("bigint").alias("_block")
     base = lines.select("file", "line_no", "line", _quote_count(F.col("line")).alias("_q"), block)
@@ -80,22 +78,21 @@ def export_records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     offsets = offsets.withColumn(
         "_starts", F.when(F.col("_par_in") == 0, F.col("_starts0")).otherwise(F.col("_starts1"))
     ).withColumn("_rec_off", F.coalesce(F.sum("_starts").over(before), F.lit(0)))
+    # with an odd number of quotes in a file, its last record never closes
+    whole = Window.partitionBy("file")
+    offsets = offsets.withColumn("_open", F.when(F.sum("_block_q").over(whole) % 2 == 1, F.sum("_starts").over(whole)))
 
-    placed = counted.join(offsets.select("file", "_block", "_par_in", "_rec_off"), ["file", "_block"])
+    placed = counted.join(offsets.select("file", "_block", "_par_in", "_rec_off", "_open"), ["file", "_block"])
     even_in = F.col("_par_in") == 0
     record_no = F.col("_rec_off") + F.when(even_in, F.col("_c0")).otherwise(F.col("_c1"))
-    # parity of all the file's quotes up to and including this line
-    parity_after = (F.col("_par_in") + F.col("_qi")) % 2
-    grouped = placed.groupBy("file", record_no.cast("bigint").alias("record_no")).agg(
+    # an open record may run through most of a file, so its lines go before any are gathered
+    numbered = placed.withColumn("record_no", record_no.cast("bigint")).where("_open IS NULL OR record_no < _open")
+    closed = numbered.groupBy("file", "record_no").agg(
         F.min("line_no").alias("line_no"),
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
-        F.max_by(parity_after, F.col("line_no")).alias("_end_parity"),
     )
-    # a record whose quotes are still unbalanced after its last line runs to the
-    # end of its file without closing: it is the file's cut-off last record
-    closed = grouped.where(F.col("_end_parity") == 0)
     text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
-    return closed.select("file", "record_no", "line_no", F.regexp_replace(text, "\r$", "").alias("record"))
+    return closed.select("file", "record_no", "line_no", F.regexp_replace(text, r"\r\z", "").alias("record"))
 
 
 def split_record(record: Column) -> Column:
@@ -129,7 +126,7 @@ def _data_records(lines: DataFrame) -> DataFrame:
 
 
 def _count_value(field: Column) -> Column:
-    return F.when(field.rlike("^-?[0-9]+$"), field.try_cast("bigint"))
+    return F.when(field.rlike(r"^-?[0-9]+\z"), field.try_cast("bigint"))
 
 
 def scan_features_csv(lines: DataFrame) -> DataFrame:

@@ -8,17 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir/name.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the session's default parallelism.
-
-    Parsing a feed line is CPU work; a table stored as few large row groups
-    gives few scan tasks, so it is round-robin repartitioned to keep every
-    core busy.  A large table already has more scan tasks than cores and is
-    returned unchanged, with no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -189,3 +189,31 @@ def test_hashtag_popularity_brute_force(spark):
     ]
     got = {r.tag: (r.n_posts, r.avg_popularity) for r in posts.hashtag_popularity(_feed(spark, lines)).collect()}
     assert got == {"spark": (1, 10.0), "data": (2, 7.0)}
+
+
+def _records(spark, texts, block_size=4):
+    rows = [(f"part-{i}.csv", n, line) for i, text in enumerate(texts) for n, line in enumerate(text.split("\n"), 1)]
+    table = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    return table, R.export_records(table, block_size)
+
+
+def test_stray_quote_drops_only_the_open_record(spark):
+    # deliberately damaged: the quote in line 3 never closes
+    text = "a\nb\n\"c\n" + "\n".join(f"x{i}" for i in range(50))
+    _, records = _records(spark, [text, 'd\n"e\nf"\ng'])
+    found = {(r.file, r.record_no): (r.line_no, r.record) for r in records.collect()}
+    assert found == {
+        ("part-0.csv", 1): (1, "a"),
+        ("part-0.csv", 2): (2, "b"),
+        ("part-1.csv", 1): (1, "d"),
+        ("part-1.csv", 2): (2, '"e\nf"'),
+        ("part-1.csv", 3): (4, "g"),
+    }
+
+
+def test_line_ends_belong_to_counts_only_once(spark):
+    table, records = _records(spark, ["h\nt,1,2,3,4,5,6\r\r\nu,\"12\n\",2,3,4,5,6\r"])
+    assert [r.record[-2:] for r in records.orderBy("record_no").collect()] == ["h", "6\r", ",6"]
+    rows = R.scan_features_csv(table).orderBy("line_no").collect()
+    assert (rows[0].retweet_count, rows[0].user_friends) == (1, None)  # a CR is left in the last field
+    assert (rows[1].retweet_count, rows[1].user_friends) == (None, 6)  # a quoted line break is no digit

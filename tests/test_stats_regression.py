@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postpulse.operators import regression as M
 from postpulse.operators import stats
+from postpulse.plans import jobs
 
 EMOTIONS = ("anger", "joy", "neutral", "fear")
 
@@ -130,7 +133,7 @@ def _regression_rows(augmented):
 
 def test_split_is_disjoint_complete_and_a_fifth(augmented):
     features = _regression_rows(augmented)
-    split = M.train_test_split(features, exact_limit=4)
+    split = M.train_test_split(features)
     n = features.count()
     counts = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
     assert counts["test"] == math.ceil(0.2 * n) and counts["test"] + counts["train"] == n
@@ -139,6 +142,50 @@ def test_split_is_disjoint_complete_and_a_fifth(augmented):
     assert again == {(r.file, r.line_no, r.split) for r in split.collect()}
 
 
+def test_split_takes_the_smallest_digests(spark):
+    keys = [(f"f{i % 7}.csv", i) for i in range(101)]
+    digest = {k: hashlib.md5(f"42:{k[0]}:{k[1]}".encode()).hexdigest() for k in keys}
+    want = set(sorted(keys, key=digest.get)[:21])
+    split = M.train_test_split(spark.createDataFrame(keys, "file string, line_no bigint")).collect()
+    assert {(r.file, r.line_no) for r in split if r.split == "test"} == want and len(split) == 101
+    assert M.train_test_split(spark.createDataFrame([], "file string, line_no bigint")).count() == 0
+
+
+def _model_rows(spark, rows):
+    names = ", ".join(f"{c} double" for c in (*M.INPUTS, M.TARGET))
+    return spark.createDataFrame([("f", i, *r) for i, r in enumerate(rows)], f"file string, line_no bigint, {names}")
+
+
+def test_collinear_inputs_get_the_shortest_coefficients(spark):
+    # followers are ten times the friends; the other inputs never change
+    rows = [(0.5, 0.5, 9.0, 1.0, 10.0 * x, float(x), 3.0 * x + 2) for x in (1, 2, 5, 7)]
+    model = M.ols_fit(_model_rows(spark, rows))
+    want = np.linalg.lstsq(np.array([r[:6] for r in rows]) - np.mean([r[:6] for r in rows], axis=0), [r[6] - 13.25 for r in rows], rcond=None)[0]
+    assert model["coefficients"] == pytest.approx(list(want), abs=1e-9)
+    assert model["coefficients"][4:] == pytest.approx([30 / 101, 3 / 101])
+    assert model["intercept"] == pytest.approx(2.0)
+
+
+def test_only_training_rows_must_be_complete(spark):
+    rows = _model_rows(spark, [(0.1, 0.2, 3.0, 1.0, 4.0, 5.0, float(i)) for i in range(9)] + [(None, 0.2, 3.0, 1.0, 4.0, 5.0, 1.0)])
+    assert M.ols_fit(rows.where("line_no < 9"))["n_train"] == 9
+    with pytest.raises(ValueError, match="f:9"):
+        M.ols_fit(rows)
+
+
+def test_chart_tables_are_written(spark, augmented, scratch):
+    complete = augmented.dropna()
+    jobs.chart_regression(spark, complete, f"{scratch}/charts")
+    read = lambda name: spark.read.parquet(f"{scratch}/charts/{name}")
+    assert read("evaluation").first().n_train == complete.count() - math.ceil(0.2 * complete.count())
+    assert [r.feature for r in read("coefficients").orderBy("position").collect()] == list(M.INPUTS)
+    for name in ("scatter_points", "emotion_quartiles", "emotion_box_whiskers", "emotion_box_outliers"):
+        table = getattr(stats, name)(M.rescaled(complete))
+        assert read(name).exceptAll(table).count() == 0 and table.exceptAll(read(name)).count() == 0
+    with pytest.raises(ValueError, match="NULL model input"):
+        jobs.chart_regression(spark, complete.withColumn("user_friends", F.expr("nullif(user_friends, user_friends)")), f"{scratch}/none")
+
+
 def test_ols_matches_least_squares(augmented):
     features = _regression_rows(augmented)
     model = M.ols_fit(features)
