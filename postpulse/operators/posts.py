@@ -15,6 +15,7 @@ is a map-side combined ``max_by``, joined to the current rows on the post id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import json_values as J
@@ -80,6 +81,25 @@ def top_classes(scores: DataFrame) -> DataFrame:
     )
 
 
+def score_version_changes(scores: DataFrame) -> DataFrame:
+    """How often each winning class followed each other one when a post was scored again.
+
+    Every scoring is compared with the post's scoring just before it, once per
+    classifier.  Comparisons with a missing label on either side don't count.
+    """
+    labels = {m: F.lower(top_class(F.col(m)).getField("label")) for m in ("sentiment", "emotion")}
+    scored = scores.select("tweet_id", "scored_at", "score_id", "model_version", *[c.alias(m) for m, c in labels.items()])
+    before = F.lag(F.struct("model_version", *labels)).over(Window.partitionBy("tweet_id").orderBy("scored_at", "score_id"))
+    pairs = [
+        F.struct(F.lit(m).alias("model"), F.col(f"before.{m}").alias("from_label"), F.col(m).alias("to_label")) for m in labels
+    ]
+    compared = scored.withColumn("before", before).select(
+        F.col("before.model_version").alias("from_version"), F.col("model_version").alias("to_version"), F.explode(F.array(*pairs)).alias("p")
+    )
+    complete = compared.select("p.*", "from_version", "to_version").where("from_label IS NOT NULL AND to_label IS NOT NULL")
+    return complete.groupBy("model", "from_version", "to_version", "from_label", "to_label").agg(F.count("*").alias("n"))
+
+
 def model_scores_attach(current: DataFrame, scores: DataFrame) -> DataFrame:
     """Each current post with its latest scoring's winning classes and its popularity."""
     latest = latest_scoring(scores)

@@ -26,6 +26,11 @@ def model_scores_attach(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.model_scores_attach(current, _scores(spark, base_dir))
 
 
+def score_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes of posts' winning classes from one scoring to the next, to judge a model upgrade."""
+    return posts.score_version_changes(_scores(spark, base_dir))
+
+
 def engagement_report_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.engagement_report_model_scores(model_scores_attach(spark, base_dir))
 

@@ -217,3 +217,27 @@ def test_line_ends_belong_to_counts_only_once(spark):
     rows = R.scan_features_csv(table).orderBy("line_no").collect()
     assert (rows[0].retweet_count, rows[0].user_friends) == (1, None)  # a CR is left in the last field
     assert (rows[1].retweet_count, rows[1].user_friends) == (None, 6)  # a quoted line break is no digit
+
+
+def test_score_version_changes(spark):
+    def scoring(i, post, version, day, sentiment, emotion):
+        both = [None if label is None else [(label, 0.9), ("other", 0.1)] for label in (sentiment, emotion)]
+        return i, post, version, dt.datetime(2026, 3, day), *both
+
+    rows = [
+        scoring(3, 1, "v2", 9, "POSITIVE", "joy"),
+        scoring(1, 1, "v0", 1, "negative", "joy"),
+        scoring(2, 1, "v1", 5, "NEGATIVE", None),
+        scoring(5, 2, "v1", 2, "POSITIVE", "fear"),  # same time: the higher id is later
+        scoring(4, 2, "v0", 2, "NEGATIVE", "joy"),
+        scoring(6, 3, "v0", 1, "POSITIVE", "joy"),
+    ]
+    classes = "array<struct<label: string, score: double>>"
+    schema = f"score_id bigint, tweet_id bigint, model_version string, scored_at timestamp, sentiment {classes}, emotion {classes}"
+    found = {tuple(r) for r in posts.score_version_changes(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {
+        ("sentiment", "v0", "v1", "negative", "negative", 1),
+        ("sentiment", "v1", "v2", "negative", "positive", 1),
+        ("sentiment", "v0", "v1", "negative", "positive", 1),
+        ("emotion", "v0", "v1", "joy", "fear", 1),
+    }
