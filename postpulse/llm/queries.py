@@ -21,9 +21,8 @@ from postpulse.sources.tables import read_table
 
 def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the 35-word passages that occur elsewhere: word counts and a digest of the rest."""
-    found = remove_repeated_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"))
-    words = F.btrim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "), F.lit(" "))
-    return found.select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    found = remove_repeated_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"), one_space=True)
+    return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def _answer_windows(table: pa.Table) -> pa.Table:
     return pa.table({"part": table["part"], "chunk": pa.array(chunks, pa.int32()), "packed": pa.array(back, pa.binary())})
 
 
-def _remove(width: int):
+def _remove(width: int, one_space: bool):
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         words = hash_words(table["text"])
         starts, hashes = words.windows(width)
@@ -142,7 +142,9 @@ def _remove(width: int):
         removed = np.diff(np.r_[0, np.cumsum(~keep)][words.first])
         kept = []
         for text, a, b, n in zip(table["text"].to_pylist(), words.first, words.first[1:], removed):
-            kept.append(b" ".join(compress(text.encode().split(), keep[a:b].tolist())).decode() if n else text or "")
+            if n or one_space:
+                text = b" ".join(compress((text or "").encode().split(), keep[a:b].tolist())).decode()
+            kept.append(text or "")
         return pa.table(
             {
                 "row": table["row"],
@@ -155,13 +157,13 @@ def _remove(width: int):
     return cut
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", width: int = 35, chunk_chars: int = 2_000_000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, text: str = "text", width: int = 35, chunk_chars: int = 2_000_000, one_space: bool = False) -> DataFrame:
     """Remove every word that lies in a run of ``width`` words found elsewhere too.
 
     "Elsewhere" is any other position of the corpus, the same text included, and all copies go.
     Repeats are judged on the input, not on what is left.  Returns one row per input row: ``row``
     (a struct of the other columns), ``n_words``, ``n_removed`` and ``kept_text``: the text as it was if
-    nothing was removed, else the kept words joined by one space.  A null or empty text has no words and an empty ``kept_text``; repeated
+    nothing was removed, else the kept words joined by one space (with ``one_space`` always so).  A null or empty text has no words and an empty ``kept_text``; repeated
     rows are copies of each other; an empty table gives an empty result.  Equal windows are told by
     63-bit content hashes.
 
@@ -179,4 +181,4 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", width: int = 3
     windows = texts.cogroup(anchors.groupBy("chunk")).applyInArrow(_extend(block, width, n), _RANGE_SCHEMA)
     repeats = windows.groupBy("part").applyInArrow(_answer_windows, _RANGE_SCHEMA)
     schema = rows.select("row", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept_text")).schema
-    return texts.cogroup(repeats.groupBy("chunk")).applyInArrow(_remove(width), schema)
+    return texts.cogroup(repeats.groupBy("chunk")).applyInArrow(_remove(width, one_space), schema)
