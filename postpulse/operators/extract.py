@@ -10,7 +10,7 @@ Features, in order: ``full_text``, ``retweet_count``, ``favorite_count``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import json_values as J
@@ -206,11 +206,20 @@ def preview_rows(lines: DataFrame, n: int = 5) -> DataFrame:
     return parsed.select("line_id", *lenient_feature_columns())
 
 
+def creation_day(created_at: Column) -> Column:
+    """UTC date of a time such as 'Sun Mar 01 00:07:22 +0000 2026'; NULL for any other form."""
+    form = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}\z"
+    # Spark doesn't parse names of weekdays
+    time = F.try_to_timestamp(F.when(created_at.rlike(form), F.substring(created_at, 5, 26)), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def latest_post_lines(lines: DataFrame) -> DataFrame:
     """One row per feed line that is a JSON object with an integer ``id``.
 
-    Columns: tweet_id, user_id, retweet_count, favorite_count (lenient reading),
-    fetched_at, line_id.
+    Counts follow the lenient reading.  ``has_counts`` tells whether the line
+    really holds both engagement counts; ``followers`` is NULL where the line
+    has no number.
     """
     parsed = feed.parse_feed(lines.select("line_id", "fetched_at", "line"))
     id_type = J.json_type(F.col("_v"), feed.POST_ID)
@@ -222,39 +231,21 @@ def latest_post_lines(lines: DataFrame) -> DataFrame:
         lenient_count(feed.FAVORITES).alias("favorite_count"),
         "fetched_at",
         "line_id",
+        (J.is_number(_t(feed.RETWEETS)) & J.is_number(_t(feed.FAVORITES))).alias("has_counts"),
+        F.when(J.is_number(_t(feed.FOLLOWERS)), lenient_count(feed.FOLLOWERS)).alias("followers"),
+        F.coalesce(J.array_size_at(F.col("_v"), feed.HASHTAGS), F.lit(0)).cast("bigint").alias("num_hashtags"),
+        creation_day(J.get_string(F.col("_v"), "$.created_at")).alias("day"),
     )
 
 
-def reduce_latest(post_lines: DataFrame, n_col: str | None = None) -> DataFrame:
-    """Keep the winning line per tweet_id: greatest fetched_at, then greatest line_id.
+def latest_posts(lines: DataFrame) -> DataFrame:
+    """One current row per post id: greatest fetched_at, then greatest line_id; ``n_lines`` counts its lines.
 
     ``max_by`` over a struct is a declarative aggregate, so Spark combines it
     map-side before the shuffle and a re-fetched post never sends more than one
-    row per partition to the reducer.  ``n_col`` names an existing per-row line
-    count to sum; without it each row counts one.
+    row per partition to the reducer.
     """
-    order_key = F.struct("fetched_at", "line_id")
-    payload = F.struct("user_id", "retweet_count", "favorite_count", "fetched_at", "line_id")
-    n_lines = F.sum(n_col) if n_col else F.count(F.lit(1))
-    return (
-        post_lines.groupBy("tweet_id")
-        .agg(F.max_by(payload, order_key).alias("w"), n_lines.cast("bigint").alias("n_lines"))
-        .select(
-            "tweet_id",
-            "w.user_id",
-            "w.retweet_count",
-            "w.favorite_count",
-            "w.fetched_at",
-            "w.line_id",
-            "n_lines",
-        )
-    )
-
-
-def latest_posts(lines: DataFrame) -> DataFrame:
-    """One current row per post id; the latest fetch wins and ``n_lines`` counts its lines."""
-    return reduce_latest(latest_post_lines(lines))
-
-
-def first_rows_window(order_cols: list[str]) -> Window:
-    return Window.orderBy(*order_cols)
+    names = ("user_id", "retweet_count", "favorite_count", "fetched_at", "line_id")
+    winner = F.max_by(F.struct(*names), F.struct("fetched_at", "line_id")).alias("w")
+    posts = latest_post_lines(lines).groupBy("tweet_id").agg(winner, F.count(F.lit(1)).cast("bigint").alias("n_lines"))
+    return posts.select("tweet_id", *[f"w.{c}" for c in names], "n_lines")

@@ -1,12 +1,10 @@
 """Current post rows and the classifiers' stored scores.
 
 The feed repeats posts: exact copies of a line and later re-fetches with
-grown counts.  The current row of a post is its latest fetch.  Post lines are
-kept in an append-only table keyed by ``line_id``; an upsert appends only
-lines the table does not hold yet (an anti-join on ``line_id``), so merging
-the same lines again changes nothing, and batches may arrive in any order.
-The current table is a ``max_by`` aggregate over that table, which Spark
-combines map-side before the shuffle on ``tweet_id``.
+grown counts.  The current row of a post is its latest fetch.
+:func:`merge_posts` keeps these rows in a table divided by creation day.  Each
+row remembers the ids of its post's lines, so merging the same lines again
+changes nothing, and batches may arrive in any order.
 
 Stored scorings attach to posts the same way: the latest scoring per post
 is a map-side combined ``max_by``, joined to the current rows on the post id.
@@ -21,43 +19,105 @@ from pyspark.sql import functions as F
 from postpulse.functions import json_values as J
 from postpulse.operators import extract as X
 from postpulse.operators.inference import top_class
-from postpulse.session import new_output_dir
+from postpulse.session import shared_dir
 from postpulse.sources import feed
 
-POST_LINE_COLUMNS = ("tweet_id", "user_id", "retweet_count", "favorite_count", "fetched_at", "line_id")
+POST_SCHEMA = (
+    "tweet_id bigint, user_id bigint, retweet_count bigint, favorite_count bigint, num_hashtags bigint, "
+    "fetched_at timestamp, line_id bigint, line_ids array<bigint>, day date"
+)
 
 
-def upsert_post_lines(
-    spark: SparkSession, state_dir: str | None, batch_lines: DataFrame, target_dir: str | None = None
-) -> str:
-    """Append the batch's post lines not yet in the table at ``state_dir``; return the table's folder.
+def _post_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    # a day that lost all its posts holds one row without an id
+    return spark.read.schema(POST_SCHEMA).parquet(table_dir).where("tweet_id IS NOT NULL")
 
-    With ``state_dir`` None a new table is started under the session's shared
-    folder (or at ``target_dir``).
+
+def _one_per_post(rows: DataFrame) -> DataFrame:
+    names = [c for c in rows.columns if c not in ("tweet_id", "line_ids")]
+    latest = F.max_by(F.struct(*names), F.struct("fetched_at", "line_id")).alias("w")
+    line_ids = F.array_distinct(F.flatten(F.collect_list("line_ids"))).alias("line_ids")
+    return rows.groupBy("tweet_id").agg(latest, line_ids).select("tweet_id", "w.*", "line_ids")
+
+
+def merge_posts(spark: SparkSession, table_dir: str, lines: DataFrame) -> None:
+    """Merge feed lines into the table of current posts at ``table_dir``, which is created if missing.
+
+    The table has one row per post.  A later fetch replaces the row, also when
+    it moves the post to another day.  Only days that gain, lose or change
+    posts are rewritten.  A row holds its post's line ids, so its size grows
+    with how often the post was fetched.
+    """
+    shared_dir(spark)
+    spark.createDataFrame([], POST_SCHEMA).write.mode("ignore").parquet(table_dir)
+    table = _post_table(spark, table_dir)
+    new_lines = X.latest_post_lines(lines).withColumn("line_ids", F.array("line_id")).select(table.columns)
+    incoming = _one_per_post(new_lines).select(table.columns).checkpoint()
+    held = table.join(incoming.select("tweet_id"), "tweet_id", "left_semi")
+    days = incoming.select("day").union(held.select("day")).distinct().collect()
+    if not days:
+        return
+    touched = F.col("day").isin([d.day for d in days if d.day])
+    if any(d.day is None for d in days):
+        touched = F.coalesce(touched, F.lit(True))
+    merged = _one_per_post(table.where(touched).unionByName(incoming))
+    emptied = spark.createDataFrame(days, "day date")
+    rows = merged.unionByName(emptied, allowMissingColumns=True).hint("rebalance", "day")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_dir)
+
+
+def current_posts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The posts of the table at ``table_dir``; ``n_lines`` counts the lines merged into each."""
+    n_lines = F.size("line_ids").cast("bigint").alias("n_lines")
+    return _post_table(spark, table_dir).select("*", n_lines).drop("line_ids")
+
+
+def daily_engagement(posts: DataFrame) -> DataFrame:
+    """Posts, posts with hashtags and mean popularity per creation day."""
+    return posts.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("num_hashtags") > 0).alias("n_with_hashtag"),
+        F.avg((F.col("retweet_count") + F.col("favorite_count")).cast("double")).alias("avg_popularity"),
+    )
+
+
+def author_engagement(lines: DataFrame) -> DataFrame:
+    """Posts, mean popularity and popularity per follower of each author.
+
+    Each post counts once, for the author in its latest fetch.  The follower
+    count is the latest one known from any line of the author.
     """
-    incoming = X.latest_post_lines(batch_lines).select(*POST_LINE_COLUMNS)
-    if state_dir is None:
-        state_dir = target_dir or new_output_dir(spark, "post-lines")
-        incoming.write.mode("errorifexists").parquet(state_dir)
-        return state_dir
-    held = spark.read.parquet(state_dir).select("line_id")
-    fresh = incoming.join(held, "line_id", "left_anti").select(*POST_LINE_COLUMNS)
-    # the anti-join result is materialised before appending to the table it read
-    staged = new_output_dir(spark, "post-lines-staged")
-    fresh.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("append").parquet(state_dir)
-    return state_dir
-
-
-def current_posts(state_dir: str | DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """One row per post from the post-line table: the latest fetch wins, ``n_lines`` counts lines."""
-    table = state_dir if isinstance(state_dir, DataFrame) else spark_read(state_dir, spark)
-    return X.reduce_latest(table)
-
-
-def spark_read(path: str, spark: SparkSession | None) -> DataFrame:
-    session = spark or SparkSession.getActiveSession()
-    return session.read.parquet(path)
+    place = ("fetched_at", "line_id")
+    popularity = (F.col("retweet_count") + F.col("favorite_count")).alias("popularity")
+    known = F.when(F.col("followers").isNotNull(), F.struct(*place, "followers"))
+    per_post = X.latest_post_lines(lines).groupBy("tweet_id", "user_id").agg(
+        F.max(F.struct(*place, popularity)).alias("line"), F.max(known).alias("known")
+    )
+    is_current = F.col("line") == F.max("line").over(Window.partitionBy("tweet_id"))
+    authors = per_post.withColumn("is_current", is_current).where("user_id IS NOT NULL").groupBy("user_id").agg(
+        F.count_if("is_current").alias("n_posts"),
+        F.avg(F.when(F.col("is_current"), F.col("line.popularity").cast("double"))).alias("avg_popularity"),
+        F.max("known").getField("followers").alias("followers"),
+    )
+    per_follower = F.when(F.col("followers") > 0, F.col("avg_popularity") / F.col("followers"))
+    return authors.where("n_posts > 0").withColumn("popularity_per_follower", per_follower)
+
+
+def popularity_growth(lines: DataFrame) -> DataFrame:
+    """What each post gained between one fetch and the next; lines without both counts are skipped."""
+    popularity = F.col("retweet_count") + F.col("favorite_count")
+    fetches = X.latest_post_lines(lines).where("has_counts").groupBy("tweet_id", "fetched_at").agg(
+        F.max_by(popularity, "line_id").alias("popularity")
+    )
+    before = F.lag(F.struct("fetched_at", "popularity")).over(Window.partitionBy("tweet_id").orderBy("fetched_at"))
+    micros = F.unix_micros("fetched_at") - F.unix_micros("before.fetched_at")
+    return fetches.withColumn("before", before).where("before IS NOT NULL").select(
+        "tweet_id",
+        "fetched_at",
+        F.col("before.fetched_at").alias("previous_fetched_at"),
+        (micros / 3.6e9).alias("hours"),
+        (F.col("popularity") - F.col("before.popularity")).alias("gained"),
+    )
 
 
 def latest_scoring(scores: DataFrame) -> DataFrame:

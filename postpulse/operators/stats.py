@@ -3,9 +3,9 @@
 Every summary is a partial-then-final aggregate, so each task combines its
 own rows before the shuffle and a hot group (one label may hold a third of
 all rows) costs one pre-aggregated row per task, not a third of the data in
-one task.  Exact quartiles first count (label, value) pairs map-side and hand
-the counts to ``percentile`` as frequencies; box-plot statistics reuse those
-counts.
+one task.  Exact quartiles and rank correlations count equal values map-side
+and take ranks from running counts over narrow value ranges
+(:func:`running_counts`), so no task holds all values of a group.
 """
 
 from __future__ import annotations
@@ -146,20 +146,58 @@ def value_counts(augmented: DataFrame, key: str = "emotion_label", value: str =
     )
 
 
-def emotion_quartiles(augmented: DataFrame, key: str = "emotion_label") -> DataFrame:
-    """Exact interpolated quartiles, count and maximum of popularity per label.
+def value_range(value: Column) -> Column:
+    """A number that never falls as ``value`` grows, equal over ranges about 0.4% wide."""
+    v = value.cast("double")
+    exponent = F.floor(F.log2(F.abs(v)))
+    place = (exponent + 1100) * 1024 + F.floor(F.abs(v) / F.pow(F.lit(2.0), exponent) * 256)
+    return F.when(v == 0, F.lit(0)).otherwise(F.signum(v) * place).cast("bigint")
+
+
+def running_counts(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Add ``before``, how many rows of ``key`` have a smaller value, and ``n``, how many rows it has.
 
-    The percentile runs over distinct (label, value) pairs weighted by their
-    count, so its per-group state holds distinct values, not rows.
+    ``counts`` has one row per (key, value) and the number of its rows in
+    ``cnt``.  Windows count inside narrow value ranges.  A table of one row per
+    range, whose size doesn't grow with the rows, carries the counts across.
     """
-    counts = value_counts(augmented, key)
-    q = F.percentile(F.col(POPULARITY), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt"))
-    return counts.groupBy(key).agg(
-        q[0].alias("q1"),
-        q[1].alias("median"),
-        q[2].alias("q3"),
-        F.sum("cnt").cast("bigint").alias("n"),
-        F.max(POPULARITY).cast("bigint").alias("max_value"),
+    ranged = counts.withColumn("_range", value_range(F.col(value)))
+    ranges = ranged.groupBy(key, "_range").agg(F.sum("cnt").alias("_rows"))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select(
+        key,
+        "_range",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy(key)).alias("n"),
+    )
+    inside = Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.withColumn("_inside", F.coalesce(F.sum("cnt").over(inside), F.lit(0))).join(offsets, [key, "_range"])
+    return placed.withColumn("before", F.col("_offset") + F.col("_inside")).drop("_range", "_offset", "_inside")
+
+
+def emotion_quartiles(augmented: DataFrame, key: str = "emotion_label") -> DataFrame:
+    """Exact interpolated quartiles, count and maximum of popularity per label."""
+    ranked = running_counts(value_counts(augmented, key), key, POPULARITY)
+    found = []
+    for name, part in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        place = (F.col("n") - 1) * F.lit(part)
+        for side, rank in (("lo", F.floor(place)), ("hi", F.ceil(place))):
+            found.append(F.max(F.when(F.col("before") <= rank, F.col(POPULARITY))).alias(f"{name}_{side}"))
+    per_label = ranked.groupBy(key).agg(F.max("n").alias("n"), F.max(POPULARITY).alias("max_value"), *found)
+
+    def between(name: str, part: float) -> Column:
+        place = (F.col("n") - 1) * F.lit(part)
+        lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
+        weighted = (F.ceil(place) - place) * lo + (place - F.floor(place)) * hi
+        return F.when(lo == hi, lo.cast("double")).otherwise(weighted).alias(name)
+
+    return per_label.select(
+        key,
+        between("q1", 0.25),
+        between("median", 0.5),
+        between("q3", 0.75),
+        F.col("n").cast("bigint").alias("n"),
+        F.col("max_value").cast("bigint").alias("max_value"),
     )
 
 
@@ -182,8 +220,7 @@ def emotion_quartiles_approx(augmented: DataFrame, key: str = "emotion_label", a
 
 def _box(counts: DataFrame, quartiles: DataFrame, key: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
-    # one row per class label: broadcast, so no label's rows meet in one shuffle partition
-    return counts.join(F.broadcast(quartiles.select(key, "q1", "median", "q3")), key).select(
+    return counts.join(quartiles.select(key, "q1", "median", "q3"), key).select(
         key,
         POPULARITY,
         "cnt",
@@ -223,7 +260,7 @@ def emotion_box_outliers(augmented: DataFrame, key: str = "emotion_label") -> Da
     whiskers = emotion_box_whiskers(augmented, key)
     v = F.col(POPULARITY).cast("double")
     return (
-        counts.join(F.broadcast(whiskers.select(key, "whisker_lo", "whisker_hi")), key)
+        counts.join(whiskers.select(key, "whisker_lo", "whisker_hi"), key)
         .where((v < F.col("whisker_lo")) | (v > F.col("whisker_hi")))
         .select(key, F.col(POPULARITY).cast("bigint").alias(POPULARITY), F.col("cnt").cast("bigint").alias("n"))
     )
@@ -254,10 +291,10 @@ def scatter_points(df: DataFrame) -> DataFrame:
 def scatter_density_grid(df: DataFrame, cells: int = 100) -> DataFrame:
     """The twelve charts binned onto a ``cells`` x ``cells`` grid per pair.
 
-    Works from the distinct points of :func:`scatter_points`; the per-pair
-    ranges are a twelve-row table, broadcast to the binning stage.
+    The per-pair ranges are a twelve-row table, broadcast to the binning
+    stage, so each task reduces its records to cells before the shuffle.
     """
-    points = scatter_points(df)
+    points = scatter_pairs(df)
     ranges = points.groupBy("x_name", "y_name").agg(
         F.min("x").alias("xmin"), F.max("x").alias("xmax"), F.min("y").alias("ymin"), F.max("y").alias("ymax")
     )
@@ -276,10 +313,9 @@ def scatter_density_grid(df: DataFrame, cells: int = 100) -> DataFrame:
         "xmax",
         "ymin",
         "ymax",
-        "n",
     )
     cell = binned.groupBy("x_name", "y_name", "ix", "iy", "xmin", "xmax", "ymin", "ymax").agg(
-        F.sum("n").cast("bigint").alias("n")
+        F.count(F.lit(1)).cast("bigint").alias("n")
     )
     return cell.select(
         "x_name",
@@ -290,3 +326,37 @@ def scatter_density_grid(df: DataFrame, cells: int = 100) -> DataFrame:
         (F.col("ymin") + F.col("iy") * (F.col("ymax") - F.col("ymin")) / cells).alias("y_lo"),
         "n",
     )
+
+
+def rank_correlations(rows: DataFrame, inputs: tuple[str, ...], target: str = POPULARITY) -> DataFrame:
+    """Spearman's rank correlation of each input with ``target``: (feature, n, rho).
+
+    Only rows with both values count, and equal values share their mean rank.
+    ``rho`` is NULL for fewer than two rows or a constant column.  Every input
+    has a row.
+    """
+    pairs = [
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"), F.col(target).alias("y")) for c in inputs
+    ]
+    both = rows.select(F.inline(F.array(*pairs))).where("x IS NOT NULL AND y IS NOT NULL")
+    points = both.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("cnt"))
+    # a mean rank's distance from the middle rank (n + 1) / 2
+    centred = F.col("before") + (F.col("cnt") - F.col("n")) / 2
+    targets = running_counts(points.groupBy("feature", "y").agg(F.sum("cnt").alias("cnt")), "feature", "y")
+    by_input = points.join(targets.select("feature", "y", centred.alias("ry")), ["feature", "y"]).groupBy("feature", "x").agg(
+        F.sum("cnt").alias("cnt"),
+        F.sum(F.col("cnt") * F.col("ry")).alias("sum_ry"),
+        F.sum(F.col("cnt") * F.col("ry") * F.col("ry")).alias("sum_ry2"),
+    )
+    sums = running_counts(by_input, "feature", "x").withColumn("rx", centred).groupBy("feature").agg(
+        F.sum("cnt").alias("n"),
+        F.sum(F.col("rx") * F.col("sum_ry")).alias("sxy"),
+        F.sum(F.col("cnt") * F.col("rx") * F.col("rx")).alias("sxx"),
+        F.sum("sum_ry2").alias("syy"),
+    )
+    rho = F.col("sxy") / (F.sqrt("sxx") * F.sqrt("syy"))
+    rho = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), rho)))
+    features = rows.sparkSession.createDataFrame([(c,) for c in inputs], "feature string")
+    return features.join(sums, "feature", "left").select(
+        "feature", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), rho.alias("rho")
+    )

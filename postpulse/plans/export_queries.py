@@ -132,6 +132,11 @@ def scatter_density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.scatter_density_grid(regression.rescaled(scan_augmented_csv(spark, base_dir)))
 
 
+def popularity_rank_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank correlation of popularity with each regression input, which a few viral posts can't dominate."""
+    return stats.rank_correlations(regression_features(spark, base_dir), regression.INPUTS)
+
+
 # --- regression -----------------------------------------------------------------------------
 
 

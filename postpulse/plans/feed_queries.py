@@ -7,7 +7,6 @@ the columns they need, so the Parquet scan reads no other column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.operators import extract as X
 from postpulse.sources import feed
@@ -80,17 +79,3 @@ def lenient_malformed_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.preview_rows(_lines(spark, base_dir))
-
-
-def latest_tweet_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current row per post, built by upserting the feed in two fetch-time batches and re-merging the first."""
-    from postpulse.operators import posts
-
-    lines = _lines(spark, base_dir)
-    cut = lines.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
-    first = lines.where(F.col("fetched_at") <= F.lit(cut))
-    second = lines.where(F.col("fetched_at") > F.lit(cut))
-    state = posts.upsert_post_lines(spark, None, second)
-    posts.upsert_post_lines(spark, state, first)
-    posts.upsert_post_lines(spark, state, first)
-    return posts.current_posts(state, spark)

@@ -23,6 +23,7 @@ from postpulse.sources import csv_export as C
 from postpulse.sources import export_records as R
 from postpulse.sources import feed
 from postpulse.sources.tables import read_table
+from postpulse.sources.text_files import read_text_lines
 
 
 class StrictReadError(ValueError):
@@ -123,6 +124,29 @@ def chart_regression(spark: SparkSession, augmented: DataFrame, out_dir: str) ->
     return ChartRegression(**{name: spark.read.parquet(f"{out_dir}/{name}") for name in tables})
 
 
+def consolidate_exports(spark: SparkSession, export_dir: str, table_dir: str, rejected_dir: str) -> DataFrame:
+    """Load the CSV files under ``export_dir/tweets_augmented`` into one typed table and report on each file.
+
+    Columns are matched by each file's header.  The table and the rejected
+    records, each with its file and line, replace what the two folders held.
+    The report counts loaded and rejected records and sums the loaded counts.
+    """
+    shared_dir(spark)
+    lines = read_text_lines(spark, f"{export_dir}/{C.AUGMENTED_SUBDIR}/*.csv", line_sep="\n")
+    lines = lines.withColumn("file", F.concat(F.lit(f"{C.AUGMENTED_SUBDIR}/"), "file"))
+    records = R.typed_by_header(lines).checkpoint()
+    is_rejected = ~F.col("is_loaded") & ~F.col("is_header")
+    loaded = records.where("is_loaded").drop("record", "is_header", "is_loaded")
+    loaded.write.mode("overwrite").parquet(table_dir)
+    records.where(is_rejected).select("file", "line_no", "record").write.mode("overwrite").parquet(rejected_dir)
+    return records.groupBy("file").agg(
+        F.count_if("is_loaded").alias("n_loaded"),
+        F.count_if(is_rejected).alias("n_rejected"),
+        F.sum(F.when(F.col("is_loaded"), F.col("retweet_count"))).alias("retweets"),
+        F.sum(F.when(F.col("is_loaded"), F.col("favorite_count"))).alias("favorites"),
+    )
+
+
 def _one_row(spark: SparkSession, shape: DataFrame, metrics: DataFrame) -> DataFrame:
     s = shape.first()
     m = metrics.first()

@@ -1,4 +1,4 @@
-"""Queries joining current posts to the classifiers' stored scores, each taking (spark, base_dir)."""
+"""Queries over current posts, their authors and their stored scores, each taking (spark, base_dir)."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import extract as X
 from postpulse.operators import posts
+from postpulse.session import new_output_dir
 from postpulse.sources.tables import read_table
 
 
@@ -13,6 +14,33 @@ def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "model_scores")
 
 
+def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
+    table_dir = new_output_dir(spark, "posts")
+    posts.merge_posts(spark, table_dir, read_table(spark, base_dir, "tweet_lines"))
+    return posts.current_posts(spark, table_dir)
+
+
+def latest_tweet_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed merged into a table of current posts, the latest fetch winning."""
+    names = ("tweet_id", "user_id", "retweet_count", "favorite_count", "fetched_at", "line_id", "n_lines")
+    return _merged(spark, base_dir).select(*names)
+
+
+def daily_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed merged into a table of posts by creation day, and the engagement of each day."""
+    return posts.daily_engagement(_merged(spark, base_dir))
+
+
+def author_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engagement per author, so that large accounts can be told from popular posts."""
+    return posts.author_engagement(read_table(spark, base_dir, "tweet_lines"))
+
+
+def popularity_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Popularity that each post gained between one fetch and the next."""
+    return posts.popularity_growth(read_table(spark, base_dir, "tweet_lines"))
+
+
 def top_class(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.top_classes(_scores(spark, base_dir))
 

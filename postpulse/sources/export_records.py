@@ -9,9 +9,8 @@ Record boundaries depend only on quote parity: a line continues the record of
 the line before it exactly when an odd number of quote characters precede it
 in the file.  That parity and the record numbers are running counts along
 each file, computed block by block (see :func:`export_records`) so one huge
-file still spreads over many tasks.  Lines are then grouped per record, a
-record still open at the end of its file is dropped, and the fields are cut
-out with one regular expression inside the JVM.
+file still spreads over many tasks.  Lines are then grouped per record, and the
+fields are cut out with one regular expression inside the JVM.
 """
 
 from __future__ import annotations
@@ -46,12 +45,13 @@ def _quote_count(line: Column) -> Column:
 
 
 def export_records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
-    """One row per CSV record: ``file``, ``record_no``, ``line_no`` (where it starts) and ``record``.
+    """One row per CSV record: ``file``, ``record_no``, ``line_no`` (where it starts), ``record`` and two flags.
 
     ``record`` is the record's text with its lines joined by LF and one CR
-    before the record's final line end removed.  Records still open at the
-    end of their file are dropped.  ``record_no`` numbers a file's records
-    from 1.
+    before the record's final line end removed.  ``record_no`` numbers a
+    file's records from 1.  ``is_header`` marks a file's first non-empty
+    record.  A record still open at the end of its file has ``is_closed``
+    false and holds only the text of its first line.
 
     Lines are cut into blocks of ``block_size`` consecutive line numbers and
     shuffled by (file, block), so a large file spreads over many tasks.  Inside a block, windows give each line
@@ -70,8 +70,13 @@ def export_records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
         "_c1", F.count(F.when(F.col("_pe") == 1, 1)).over(in_block)
     )
 
+    filled_line = F.when(~F.col("line").isin("", "\r"), F.col("line_no"))
     blocks = counted.groupBy("file", "_block").agg(
-        F.sum("_q").alias("_block_q"), F.max("_c0").alias("_starts0"), F.max("_c1").alias("_starts1")
+        F.sum("_q").alias("_block_q"),
+        F.max("_c0").alias("_starts0"),
+        F.max("_c1").alias("_starts1"),
+        F.min(F.when(F.col("_pe") == 0, filled_line)).alias("_filled0"),
+        F.min(F.when(F.col("_pe") == 1, filled_line)).alias("_filled1"),
     )
     before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_par_in", (F.coalesce(F.sum("_block_q").over(before), F.lit(0)) % 2).cast("int"))
@@ -81,18 +86,31 @@ def export_records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     # with an odd number of quotes in a file, its last record never closes
     whole = Window.partitionBy("file")
     offsets = offsets.withColumn("_open", F.when(F.sum("_block_q").over(whole) % 2 == 1, F.sum("_starts").over(whole)))
+    filled = F.when(F.col("_par_in") == 0, F.col("_filled0")).otherwise(F.col("_filled1"))
+    offsets = offsets.withColumn("_header", F.min(filled).over(whole))
 
-    placed = counted.join(offsets.select("file", "_block", "_par_in", "_rec_off", "_open"), ["file", "_block"])
+    per_block = offsets.select("file", "_block", "_par_in", "_rec_off", "_open", "_header")
+    placed = counted.join(per_block, ["file", "_block"])
     even_in = F.col("_par_in") == 0
     record_no = F.col("_rec_off") + F.when(even_in, F.col("_c0")).otherwise(F.col("_c1"))
-    # an open record may run through most of a file, so its lines go before any are gathered
-    numbered = placed.withColumn("record_no", record_no.cast("bigint")).where("_open IS NULL OR record_no < _open")
-    closed = numbered.groupBy("file", "record_no").agg(
+    numbered = placed.withColumn("record_no", record_no.cast("bigint"))
+    # an open record may run through most of a file, so only its first line is gathered
+    is_closed = F.col("_open").isNull() | (F.col("record_no") < F.col("_open"))
+    gathered = numbered.where(is_closed | (F.col("_pe") == F.col("_par_in"))).groupBy("file", "record_no").agg(
         F.min("line_no").alias("line_no"),
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
+        F.first("_header").alias("_header"),
+        F.first(is_closed).alias("is_closed"),
     )
     text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
-    return closed.select("file", "record_no", "line_no", F.regexp_replace(text, r"\r\z", "").alias("record"))
+    return gathered.select(
+        "file",
+        "record_no",
+        "line_no",
+        F.regexp_replace(text, r"\r\z", "").alias("record"),
+        F.coalesce(F.col("line_no") == F.col("_header"), F.lit(False)).alias("is_header"),
+        "is_closed",
+    )
 
 
 def split_record(record: Column) -> Column:
@@ -107,22 +125,10 @@ def split_record(record: Column) -> Column:
     return F.when(record.rlike(_RECORD), unquoted)
 
 
-def _data_records(lines: DataFrame) -> DataFrame:
-    """Data records of the files ending in .csv, with ``fields`` and their file's ``header``.
-
-    The header is a file's first non-empty record.  One aggregate gives one
-    row per file (its header's number and fields), joined back on the file
-    name; adaptive execution broadcasts it when it is small and splits a
-    file holding many records across tasks when it is not.
-    """
-    csv_lines = lines.where(F.col("file").endswith(".csv"))
-    records = export_records(csv_lines).where(F.length("record") > 0)
-    records = records.withColumn("fields", split_record(F.col("record")))
-    headers = records.groupBy("file").agg(
-        F.min("record_no").alias("_header_no"), F.min_by("fields", "record_no").alias("header")
-    )
-    tagged = records.join(headers, "file")
-    return tagged.where(F.col("record_no") != F.col("_header_no")).drop("_header_no")
+def split_records(lines: DataFrame) -> DataFrame:
+    """The non-empty records of the files ending in .csv, with ``fields``; NULL for a damaged or open record."""
+    records = export_records(lines.where(F.col("file").endswith(".csv"))).where(F.length("record") > 0)
+    return records.withColumn("fields", F.when(F.col("is_closed"), split_record(F.col("record"))))
 
 
 def _count_value(field: Column) -> Column:
@@ -136,7 +142,7 @@ def scan_features_csv(lines: DataFrame) -> DataFrame:
     first field ('' when empty); each count is BIGINT when the field is an
     optional '-' and ASCII digits fitting 64 bits, else NULL.
     """
-    data = _data_records(lines).where(F.size("fields") == len(FEATURES))
+    data = split_records(lines).where(~F.col("is_header") & (F.size("fields") == len(FEATURES)))
     cols = [F.coalesce(F.col("fields")[0], F.lit("")).alias("full_text")]
     cols += [_count_value(F.col("fields")[i]).alias(name) for i, name in enumerate(FEATURES) if i > 0]
     return data.select("file", "line_no", *cols)
@@ -145,17 +151,21 @@ def scan_features_csv(lines: DataFrame) -> DataFrame:
 def _by_header(name: str) -> Column:
     """The field under header ``name`` (NULL when the header lacks it)."""
     pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.get("fields", pos.cast("int") - 1))
 
 
-def union_by_name(lines: DataFrame, extra: tuple[str, ...] = ("num_media",)) -> DataFrame:
-    """Records of every ``.csv`` file with columns matched by each file's header name.
+def typed_by_header(lines: DataFrame, extra: tuple[str, ...] = ("num_media",)) -> DataFrame:
+    """Every non-empty record with typed columns matched by its file's header, and ``is_loaded``.
 
-    Files may order their columns differently or add ``num_media``; a column
-    a file lacks is NULL.  Records whose field count differs from their
-    header's are dropped.
+    ``is_loaded`` is false for headers and for records that are damaged, open
+    or of another field count than their header.  The headers, one row per
+    file, are joined on the file name: adaptive execution broadcasts them when
+    they are small and splits a file of many records over tasks when not.
     """
-    matched = _data_records(lines).where(F.size("fields") == F.size("header"))
+    records = split_records(lines)
+    headers = records.where("is_header").select("file", F.col("fields").alias("header"))
+    matched = records.join(headers, "file")
+    fits = F.col("fields").isNotNull() & F.col("header").isNotNull() & (F.size("fields") == F.size("header"))
     cols = []
     for name in (*AUGMENTED, *extra):
         v = _by_header(name)
@@ -167,7 +177,18 @@ def union_by_name(lines: DataFrame, extra: tuple[str, ...] = ("num_media",)) ->
             cols.append(F.when(v != "", v.try_cast("double")).alias(name))
         else:
             cols.append(_count_value(v).alias(name))
-    return matched.select("file", "line_no", *cols)
+    rest = ("record", "is_header", (~F.col("is_header") & fits).alias("is_loaded"))
+    return matched.select("file", "line_no", *cols, *rest)
+
+
+def union_by_name(lines: DataFrame, extra: tuple[str, ...] = ("num_media",)) -> DataFrame:
+    """Records of every ``.csv`` file with columns matched by each file's header name.
+
+    Files may order their columns differently or add ``num_media``; a column
+    a file lacks is NULL.  Records whose field count differs from their
+    header's are dropped.
+    """
+    return typed_by_header(lines, extra).where("is_loaded").drop("record", "is_header", "is_loaded")
 
 
 def scan_augmented_csv(lines: DataFrame) -> DataFrame:

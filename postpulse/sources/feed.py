@@ -18,10 +18,11 @@ extractors with different rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import json_values as J
+from postpulse.sources.text_files import read_text_lines
 
 # JSON paths read from a post object.
 TEXT = "$.full_text"
@@ -42,6 +43,11 @@ COUNT_PATHS = (RETWEETS, FAVORITES, FOLLOWERS, FRIENDS)
 TYPED_PATHS = (TEXT, RETWEETS, FAVORITES, ENTITIES, HASHTAGS, USER, FOLLOWERS, FRIENDS)
 
 
+def scan_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The feed's lines from a text file, a folder or a glob: ``src_file``, ``line_no``, ``line``."""
+    return read_text_lines(spark, path).withColumnRenamed("file", "src_file")
+
+
 def type_column(path: str) -> str:
     """Name of the column holding the JSON type of ``path`` (see :func:`parse_feed`)."""
     return "_t_" + path.removeprefix("$.").replace(".", "_")

@@ -99,7 +99,9 @@ def start_report_stream(
     groups = stats.report_groups(augmented, with_corr=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the report reads it twice
         stats.report_from_groups(batch).write.mode("overwrite").parquet(report_dir)
+        batch.unpersist()
 
     writer = groups.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     return _trigger(writer, available_now, processing_time).start()

@@ -89,8 +89,10 @@ def test_records_span_blocks(spark):
     df = spark.createDataFrame(rows, "line_id bigint, file string, line_no bigint, line string")
     for block in (3, 5, 1 << 16):
         records = R.export_records(df, block_size=block).orderBy("record_no").collect()
-        assert [r.record_no for r in records] == list(range(1, 14))
-        assert [r.record for r in records][1:] == [
+        assert [r.record_no for r in records] == list(range(1, 15))
+        assert [r.record_no for r in records if r.is_header] == [1]
+        assert [r.record_no for r in records if not r.is_closed] == [14]
+        assert [r.record for r in records][1:-1] == [
             (f'"{t}",{i}' if "\n" in t else f"{t},{i}") for i, t in enumerate(expected)
         ]
 
@@ -149,13 +151,62 @@ def test_latest_post_wins(spark):
     assert (rows[11].retweet_count, rows[11].favorite_count, rows[11].user_id) == (2147483647, 1, None)
 
 
-def test_upsert_is_idempotent_and_order_free(spark, scratch):
-    whole = sorted(map(tuple, X.latest_posts(_feed(spark, FEED)).collect()))
-    late, early = _feed(spark, FEED[3:]), _feed(spark, FEED[:3])
-    state = posts.upsert_post_lines(spark, None, late, target_dir=os.path.join(scratch, "posts"))
-    posts.upsert_post_lines(spark, state, early)
-    posts.upsert_post_lines(spark, state, early)
-    assert sorted(map(tuple, posts.current_posts(state, spark).collect())) == whole
+def test_post_merges_are_idempotent_and_order_free(spark, scratch):
+    # made-up lines: post 10's latest fetch moves it from March 1 to March 2, which leaves March 1 empty
+    created = '"created_at": "Sun Mar 0%d 23:59:59 +0000 2026", '
+    rows = [(i, h, line.replace("{", "{" + created % (1 if i == 1 else 2), 1)) for i, h, line in FEED[:3]] + FEED[3:]
+    whole = {r.tweet_id: r for r in X.latest_posts(_feed(spark, rows)).collect()}
+    for name, batches in (("a", [rows[3:], rows[:1], rows[1:], rows[:2]]), ("b", [rows, rows])):
+        table = os.path.join(scratch, name)
+        for batch in batches:
+            posts.merge_posts(spark, table, _feed(spark, batch))
+        found = {r.tweet_id: r for r in posts.current_posts(spark, table).collect()}
+        assert {k: tuple(r[c] for c in whole[k].__fields__) for k, r in found.items()} == {k: tuple(r) for k, r in whole.items()}
+        assert (found[10].day, found[11].day) == (dt.date(2026, 3, 2), None)
+        days = {tuple(r) for r in posts.daily_engagement(posts.current_posts(spark, table)).collect()}
+        assert days == {(dt.date(2026, 3, 2), 1, 0, 12.0), (None, 1, 0, 2147483648.0)}
+
+
+def test_creation_day(spark):
+    days = {
+        "Sun Mar 01 00:07:22 +0000 2026": dt.date(2026, 3, 1),
+        "Sun Mar 01 00:07:22 +0200 2026": dt.date(2026, 2, 28),
+        "Tue Feb 31 00:07:22 +0000 2026": None,
+        "2026-03-01": None,
+        "": None,
+    }
+    found = spark.createDataFrame([(t,) for t in days], "t string").select("t", X.creation_day(F.col("t")))
+    assert dict(map(tuple, found.collect())) == days
+
+
+def test_author_engagement(spark):
+    # made-up lines: post 1 changes hands, and author 8 has no follower count above 0
+    lines = [
+        (1, 1, '{"id": 1, "retweet_count": 9, "favorite_count": 0, "user": {"id": 7, "followers_count": 50}}'),
+        (2, 2, '{"id": 1, "retweet_count": 4, "favorite_count": 0, "user": {"id": 8, "followers_count": 0}}'),
+        (3, 1, '{"id": 2, "retweet_count": 1, "favorite_count": 1, "user": {"id": 7, "followers_count": 10}}'),
+        (4, 3, '{"id": 3, "retweet_count": 3, "favorite_count": 5, "user": {"id": 7}}'),
+        (5, 3, '{"id": 4, "retweet_count": 3, "favorite_count": 5}'),
+    ]
+    found = {r.user_id: tuple(r)[1:] for r in posts.author_engagement(_feed(spark, lines)).collect()}
+    assert found == {7: (2, 5.0, 10, 0.5), 8: (1, 4.0, 0, None)}
+
+
+def test_popularity_growth(spark):
+    # made-up lines: one fetch twice, one without a count, and a loss
+    lines = [
+        (1, 1, '{"id": 1, "retweet_count": 1, "favorite_count": 1}'),
+        (2, 1, '{"id": 1, "retweet_count": 2, "favorite_count": 1}'),
+        (3, 2, '{"id": 1, "retweet_count": null, "favorite_count": 1}'),
+        (4, 5, '{"id": 1, "retweet_count": 6, "favorite_count": 1}'),
+        (5, 6, '{"id": 1, "retweet_count": 0, "favorite_count": 1}'),
+        (6, 6, '{"id": 2, "retweet_count": 0, "favorite_count": 1}'),
+    ]
+    rows = posts.popularity_growth(_feed(spark, lines)).orderBy("fetched_at").collect()
+    assert [(r.tweet_id, r.fetched_at.hour, r.previous_fetched_at.hour, r.hours, r.gained) for r in rows] == [
+        (1, 5, 1, 4.0, 4),
+        (1, 6, 5, 1.0, -6),
+    ]
 
 
 def test_model_scores_check_reasons(spark):
@@ -197,14 +248,17 @@ def _records(spark, texts, block_size=4):
     return table, R.export_records(table, block_size)
 
 
-def test_stray_quote_drops_only_the_open_record(spark):
+def test_stray_quote_spoils_only_the_open_record(spark):
     # deliberately damaged: the quote in line 3 never closes
     text = "a\nb\n\"c\n" + "\n".join(f"x{i}" for i in range(50))
     _, records = _records(spark, [text, 'd\n"e\nf"\ng'])
-    found = {(r.file, r.record_no): (r.line_no, r.record) for r in records.collect()}
+    rows = records.collect()
+    assert [(r.file, r.record_no) for r in rows if not r.is_closed] == [("part-0.csv", 3)]
+    found = {(r.file, r.record_no): (r.line_no, r.record) for r in rows}
     assert found == {
         ("part-0.csv", 1): (1, "a"),
         ("part-0.csv", 2): (2, "b"),
+        ("part-0.csv", 3): (3, '"c'),
         ("part-1.csv", 1): (1, "d"),
         ("part-1.csv", 2): (2, '"e\nf"'),
         ("part-1.csv", 3): (4, "g"),

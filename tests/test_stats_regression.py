@@ -206,3 +206,28 @@ def test_r2_of_constant_target(spark):
     assert M.regression_metrics(df).first().r2 == 1.0
     df = spark.createDataFrame([("a", 1, 3, 2.0), ("a", 2, 3, 3.0)], "file string, line_no bigint, popularity_score bigint, prediction double")
     assert M.regression_metrics(df).first().r2 == 0.0
+
+
+def test_rank_correlations(spark):
+    import pandas as pd
+
+    rng = np.random.default_rng(5)
+    n = 400
+    y = rng.integers(-3, 40, n) ** 3
+    table = pd.DataFrame({"a": y + rng.normal(0, 9000, n), "b": rng.integers(0, 2, n), "c": 1, "popularity_score": y})
+    table["a"] = table["a"].where(rng.random(n) < 0.9)
+    table["d"] = None
+    rows = [tuple(None if pd.isna(v) else v for v in r) for r in table.astype(object).itertuples(index=False)]
+    data = spark.createDataFrame(rows, "a double, b bigint, c bigint, popularity_score bigint, d double")
+    found = {r.feature: (r.n, r.rho) for r in stats.rank_correlations(data, ("a", "b", "c", "d")).collect()}
+    for c in ("a", "b"):
+        both = table[[c, "popularity_score"]].dropna().astype(float).rank()
+        assert found[c] == (len(both), pytest.approx(both.corr().iloc[0, 1], abs=1e-12))
+    assert (found["c"], found["d"]) == ((n, None), (0, None))
+
+
+def test_value_ranges_keep_the_order(spark):
+    values = sorted({s * m * 2.0**e for s in (-1, 1) for m in (1, 1 - 2**-53, 1.5, 1 + 2**-52) for e in range(-60, 64, 3)} | {0.0})
+    ranges = spark.createDataFrame([(v,) for v in values], "v double").select("v", stats.value_range(F.col("v")).alias("r"))
+    found = [r.r for r in ranges.orderBy("v").collect()]
+    assert found == sorted(found)
