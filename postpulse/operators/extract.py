@@ -235,6 +235,7 @@ def latest_post_lines(lines: DataFrame) -> DataFrame:
         F.when(J.is_number(_t(feed.FOLLOWERS)), lenient_count(feed.FOLLOWERS)).alias("followers"),
         F.coalesce(J.array_size_at(F.col("_v"), feed.HASHTAGS), F.lit(0)).cast("bigint").alias("num_hashtags"),
         creation_day(J.get_string(F.col("_v"), "$.created_at")).alias("day"),
+        J.clean_text(_lenient_text()).alias("full_text"),
     )
 
 

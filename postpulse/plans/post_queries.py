@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import extract as X
-from postpulse.operators import posts
+from postpulse.operators import forecast, posts, token_scores
 from postpulse.session import new_output_dir
 from postpulse.sources.tables import read_table
 
@@ -41,6 +41,25 @@ def popularity_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.popularity_growth(read_table(spark, base_dir, "tweet_lines"))
 
 
+def score_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label only current posts without a complete stored scoring, so that none is scored twice."""
+    tables = [read_table(spark, base_dir, name) for name in ("tweet_lines", "model_scores", "text_model")]
+    return token_scores.backfill_scores(spark, *tables, new_output_dir(spark, "added-scores"), "first")
+
+
+def popularity_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict the newest posts' popularity from older ones; the errors are stored beside the predictions."""
+    out = new_output_dir(spark, "forecast")
+    forecast.latest_post_features(read_table(spark, base_dir, "tweet_lines")).write.parquet(f"{out}/posts")
+    predicted, median = forecast.forecast_popularity(spark.read.parquet(f"{out}/posts"))
+    predicted.write.parquet(f"{out}/predictions")
+    predicted = spark.read.parquet(f"{out}/predictions")
+    errors = forecast.forecast_errors(predicted, median)
+    errors.write.parquet(f"{out}/errors")
+    spark.read.parquet(f"{out}/errors").show()
+    return predicted
+
+
 def top_class(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.top_classes(_scores(spark, base_dir))
 
