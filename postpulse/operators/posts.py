@@ -162,10 +162,11 @@ def score_version_changes(scores: DataFrame) -> DataFrame:
 
 def model_scores_attach(current: DataFrame, scores: DataFrame) -> DataFrame:
     """Each current post with its latest scoring's winning classes and its popularity."""
-    latest = latest_scoring(scores)
+    # only the winning classes are shuffled, not whole score arrays
+    winners = {model: top_class(F.col(model)) for model in ("sentiment", "emotion")}
+    latest = latest_scoring(scores.withColumns(winners))
     joined = current.select("tweet_id", "retweet_count", "favorite_count").join(latest, "tweet_id", "left")
-    s = top_class(F.col("sentiment"))
-    e = top_class(F.col("emotion"))
+    s, e = F.col("sentiment"), F.col("emotion")
     return joined.select(
         "tweet_id",
         (F.col("retweet_count") + F.col("favorite_count")).cast("bigint").alias("popularity_score"),

@@ -2,14 +2,14 @@
 
 Labelled rows are the features export's records (rebuilt from
 ``feature_csv_lines``) scored by the keyword stand-in scorers, which run
-where no model files are available; :func:`augment_with_model` and the
-``*_model`` queries take exported ONNX models instead.
+where no model files are available.  :func:`augment_with_models` and the
+``classify_*_with`` functions take fitted Spark ML pipelines instead.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.functions import scorers as S
 from postpulse.operators import inference as I
@@ -17,8 +17,6 @@ from postpulse.operators import stats
 from postpulse.sources import export_records as R
 from postpulse.sources.tables import read_table
 
-# Folders of the sentiment and emotion models (ONNX exports or Spark ML pipelines), read from the session.
-
 
 def features_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.scan_features_csv(read_table(spark, base_dir, "feature_csv_lines"))
@@ -44,28 +42,26 @@ def augment(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.augment(features_records(spark, base_dir))
 
 
-def _augmented_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The labelled rows, written once to the checkpoint folder so several summaries reuse them."""
-    from postpulse.session import shared_dir
-
-    shared_dir(spark)
-    return I.augment(features_records(spark, base_dir)).checkpoint()
+def _with_popularity(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("popularity_score", I.popularity(F.col("retweet_count"), F.col("favorite_count")))
 
 
 def avg_popularity_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.avg_popularity_by_sentiment(augment(spark, base_dir))
+    labelled = I.classify_sentiment(features_records(spark, base_dir), keys=("retweet_count", "favorite_count"))
+    return stats.avg_popularity_by_sentiment(_with_popularity(labelled))
 
 
 def avg_popularity_by_emotion(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.avg_popularity_by_emotion(augment(spark, base_dir))
+    labelled = I.classify_emotion(features_records(spark, base_dir), keys=("retweet_count", "favorite_count"))
+    return stats.avg_popularity_by_emotion(_with_popularity(labelled))
 
 
 def avg_popularity_by_hashtag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.avg_popularity_by_hashtag(augment(spark, base_dir))
+    return stats.avg_popularity_by_hashtag(_with_popularity(features_records(spark, base_dir)))
 
 
 def corr_length_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats.corr_length_popularity(augment(spark, base_dir))
+    return stats.corr_length_popularity(_with_popularity(features_records(spark, base_dir)))
 
 
 def engagement_report(spark: SparkSession, base_dir: str) -> DataFrame:

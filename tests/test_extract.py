@@ -92,3 +92,62 @@ def test_malformed_flag_marks_only_broken_lines(spark):
     rows = {r.line_id: r.is_malformed for r in X.lenient_malformed_flag(_lines(spark, {**GOOD, **BAD})).collect()}
     assert not any(rows[i] for i in GOOD)
     assert all(rows[i] for i in (10, 11, 12, 13, 15, 18))
+
+
+def _values(rows):
+    return {r.line_id: tuple(r)[1:] for r in rows.collect()}
+
+
+def test_fields_of_strictly_valid_lines(spark):
+    lines = _lines(spark, {**GOOD, **BAD})
+    assert _values(X.field_or_default(lines)) == {
+        1: ("a,b\nc \U0001F600", 3, None),
+        2: ("e\u0301 #tag", 4294967296, -1),
+        3: ("", 0, 0),
+    }
+    assert _values(X.nested_field_or_default(lines)) == {1: (10, 2), 2: (0, 0), 3: (0, 0)}
+    assert _values(X.hashtag_count(lines)) == {1: (2,), 2: (0,), 3: (0,)}
+
+
+def test_texts_of_objects(spark):
+    lines = _lines(spark, {**GOOD, **BAD})
+    assert _values(X.clean_text(lines)) == {1: ("a b c \U0001F600",), 2: ("e\u0301 #tag",), 19: ("x",)}
+    assert _values(X.text_length_codepoints(lines)) == {1: (7,), 2: (7,), 19: (1,)}
+    assert _values(X.text_length_utf16(lines)) == {1: (8,), 2: (7,), 19: (1,)}
+
+
+def test_narrowed_counts_of_objects(spark):
+    assert _values(X.narrow_counts(_lines(spark, {**GOOD, **BAD}))) == {
+        1: (3, 0, 10, 2),
+        2: (2147483647, -1, 0, 0),
+        3: (0, 0, 0, 0),
+        16: (12, 2147483647, -1, 0),
+        17: (0, 0, 0, 0),
+        19: (0, 0, 0, 0),
+    }
+
+
+def test_lenient_scan(spark):
+    found = _values(feed.scan_json_lenient(_lines(spark, {**GOOD, **BAD})))
+    nothing = (None,) * 6
+    assert found == {
+        1: (True, "a,b\nc \U0001F600", 3.0, None, 2, 10.0, 2.0),
+        2: (True, "e\u0301 #tag", 4294967296.0, -1.0, None, None, None),
+        3: (True, *nothing),
+        16: (True, None, 12.9, 3000000000.0, None, -1.0, None),
+        17: (True, *nothing),
+        19: (True, "x", *nothing[1:]),
+        **{i: (False, *nothing) for i in (10, 11, 12, 13, 14, 15, 18)},
+    }
+
+
+def test_preview_popularity_and_hashtag_flag(spark):
+    lines = _lines(spark, {**GOOD, **BAD})
+    assert _values(X.preview_rows(lines)) == {
+        1: ("a b c \U0001F600", 3, 0, 2, 8, 10, 2),
+        2: ("e\u0301 #tag", 2147483647, -1, 0, 7, 0, 0),
+        **{i: ("", 0, 0, 0, 0, 0, 0) for i in (3, 10, 11)},
+    }
+    features = X.extract_features_lenient(_lines(spark, GOOD))
+    assert _values(X.popularity_score(features)) == {1: (3,), 2: (2147483646,), 3: (0,)}
+    assert _values(X.has_hashtag(features)) == {1: (1,), 2: (0,), 3: (0,)}
