@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import json_values as J
 from postpulse.operators import extract as X
 from postpulse.operators.inference import top_class
-from postpulse.session import shared_dir
+from postpulse.session import new_output_dir
 from postpulse.sources import feed
 
 POST_SCHEMA = (
@@ -48,11 +48,12 @@ def merge_posts(spark: SparkSession, table_dir: str, lines: DataFrame) -> None:
     posts are rewritten.  A row holds its post's line ids, so its size grows
     with how often the post was fetched.
     """
-    shared_dir(spark)
     spark.createDataFrame([], POST_SCHEMA).write.mode("ignore").parquet(table_dir)
     table = _post_table(spark, table_dir)
     new_lines = X.latest_post_lines(lines).withColumn("line_ids", F.array("line_id")).select(table.columns)
-    incoming = _one_per_post(new_lines).select(table.columns).checkpoint()
+    stored = new_output_dir(spark, "incoming-posts")
+    _one_per_post(new_lines).write.parquet(stored)
+    incoming = spark.read.parquet(stored).select(table.columns)
     held = table.join(incoming.select("tweet_id"), "tweet_id", "left_semi")
     days = incoming.select("day").union(held.select("day")).distinct().collect()
     if not days:
