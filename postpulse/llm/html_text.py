@@ -8,6 +8,7 @@ on the small labelled table below tells main text from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -23,8 +24,8 @@ from postpulse.llm.tree_splits import best_split, thresholds
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|title|textarea|select|button|iframe|svg|math|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*)(?:>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -143,6 +144,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
     """Text, word count, link density, furniture and article containers of all blocks that have text."""
     blocks, pieces, linked = [], [], []
     containers: list[tuple[str, int, int]] = []
+    opened = Counter()  # containers by tag
     furniture = article = 0
     in_link = False
 
@@ -179,15 +181,17 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
                 continue
             if not ends:
                 containers.append((tag, furniture, article))
+                opened[tag] += 1
                 more = _purpose(tag, mark[4])
                 furniture, article = furniture + more[0], article + more[1]
-            elif any(c[0] == tag for c in containers):
+            elif opened[tag]:
                 while containers:
                     name, furniture, article = containers.pop()
+                    opened[name] -= 1
                     if name == tag:
                         break
     if at < len(html):
-        add(re.sub(r"<[^>]*\Z", "", html[at:]))
+        add(html[at:])
     close()
     return blocks
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,6 +36,7 @@ _PAIR = re.compile(
     re.ASCII,
 )
 _PIECE = re.compile(_STRING)
+_SEPARATOR = re.compile("[:=]")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 # how much a part of a name says that its value is secret
@@ -83,12 +86,22 @@ def randomness(value: str) -> float:
     return min(1.0, entropy / 4) * (0.5 if classes < 2 else 1.0)
 
 
+def _assignment_lines(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every line with an assignment sign; each character is looked at a few times at most."""
+    at = 0
+    while sign := _SEPARATOR.search(text, at):
+        start = text.rfind("\n", at, sign.start()) + 1 or at
+        end = text.find("\n", sign.end())
+        at = end if end >= 0 else len(text)
+        yield start, at
+
+
 def secret_literals(text: str) -> Iterator[Span]:
     """Literals that are assigned to sensitive names, directly or through other names."""
     literals: dict[str, list[tuple[int, int, str]]] = {}  # the constants that a name holds
     targets: dict[tuple[int, int, str], float] = {}
-    for line in re.finditer(r"[^\n]*[:=][^\n]*", text):
-        for pair in _PAIR.finditer(text, line.start(), line.end()):
+    for start, end in _assignment_lines(text):
+        for pair in _PAIR.finditer(text, start, end):
             name, value, at = pair[1], pair[2], pair.start(2)
             if value[0] in "\"'":
                 pieces = [(p.start() + 1, p.end() - 1) for p in _PIECE.finditer(text, at, pair.end())]
@@ -111,7 +124,9 @@ def find_secrets(text: str | None) -> list[Span]:
     found += [Span("hex", *m.span(), m.start()) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
         found += [Span("assign", *m.span(), m.start(2)) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
-        found += [s for s in secret_literals(text) if not any(f.start <= s.start and s.end <= f.end for f in found)]
+        found.sort(key=lambda s: s.start)
+        starts, reach = [s.start for s in found], [0, *accumulate((s.end for s in found), max)]
+        found += [s for s in secret_literals(text) if reach[bisect_right(starts, s.start)] < s.end]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 

@@ -86,6 +86,15 @@ def test_secrets_found_through_assignments():
     assert [(s.kind, text[s.start : s.end]) for s in find_secrets(text)] == [("literal", "q8Zr2Lm9"), ("literal", "Xw4Tn7Vb")]
 
 
+# invented credentials
+def test_secrets_of_a_very_long_text():
+    pair = 'token = "q8Zr2Lm9Xw4T"\ndb_pwd = "Hn5Kd8Vc2Qs7"\n'
+    text = "plain words " * 100_000 + "\n" + pair * 5_000 + "a: b " * 50_000
+    found = find_secrets(text)
+    assert len(found) == 10_000
+    assert {text[s.value_start : s.end] for s in found} == {"q8Zr2Lm9Xw4T", "Hn5Kd8Vc2Qs7"}
+
+
 def test_secret_scan_of_a_table(docs_of):
     found = {r.row.doc_id: r for r in scan_secrets(docs_of(enumerate(ODD_TEXTS)), masked=True).collect()}
     assert [found[i].masked for i in range(len(ODD_TEXTS))] == ODD_TEXTS
@@ -121,6 +130,15 @@ def test_main_text(spark):
     assert {r.row.page_id: r.text for r in extract_text(pages).collect()} == {1: want, 2: "", 3: "", 4: "", 5: ""}
 
 
+def test_main_text_of_broken_pages():
+    long = "words of the story " * 30
+    assert main_text(f"<p class='x' data-a='1 > 0'>{long}</p>") == long.strip()
+    assert main_text(f'<p title="open>{long}</p>') == long.strip()  # the quote never ends
+    assert main_text(f"<p>{long} and 1 < 2") == f"{long} and 1 < 2"
+    assert main_text(f"<p>{long}</p>" + "<a " * 300_000) == long.strip()  # no tag is ever closed
+    assert main_text("<div>" * 100_000 + long + "</section>" * 100_000) == long.strip()
+
+
 def test_archives_give_pages_back(spark, scratch):
     long = "é" * 900 + "WARC/1.1\r\nWARC/1.1\r\n\r\n\r\nend\r\n"  # holds the separators of the format
     pages = [(1, "http://x/a b", long), (2, None, None), (3, "http://x/3", long), (4, "http://x/4", "short"), (5, "http://x/5", "short"), (6, "u", "WARC/1.1\r\n")]
