@@ -134,7 +134,7 @@ def test_main_text_of_broken_pages():
     long = "words of the story " * 30
     assert main_text(f"<p class='x' data-a='1 > 0'>{long}</p>") == long.strip()
     assert main_text(f'<p title="open>{long}</p>') == long.strip()  # the quote never ends
-    assert main_text(f"<p>{long} and 1 < 2") == f"{long} and 1 < 2"
+    assert main_text(f"<p>{long}and 1 < 2") == f"{long}and 1 < 2"
     assert main_text(f"<p>{long}</p>" + "<a " * 300_000) == long.strip()  # no tag is ever closed
     assert main_text("<div>" * 100_000 + long + "</section>" * 100_000) == long.strip()
 
