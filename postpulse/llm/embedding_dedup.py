@@ -3,6 +3,7 @@
 Vectors are turned by random signs and fast Hadamard transforms.  The axis on which a turned vector is
 longest, with its sign, is its hash.  A bucket is named by two such hashes, and each vector also enters
 the buckets that its second-longest axes name.  Vectors that share a bucket are compared by cosine.
+Equal vectors are one class from the start, so a vector with many copies is compared once.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def _first_shared(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _compare(dimension: int, least_cosine: float):
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("i", "ascending"), ("j", "ascending")])
-        ids, key, own, i, j = (table[c].to_numpy() for c in ("id", "key", "own", "i", "j"))
+        ids, key, own, i, j, copies = (table[c].to_numpy() for c in ("id", "key", "own", "i", "j", "copies"))
         vectors = _matrix(table["vector"].to_pylist(), dimension)
         keys = bucket_keys(vectors)
         new = (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])
@@ -105,8 +106,9 @@ def _compare(dimension: int, least_cosine: float):
                 np.minimum.at(least, a, smaller)
                 np.minimum.at(least, b, smaller)
             first = _first_shared(keys, a, b) == key[start]  # each pair counts in one bucket only
-            np.add.at(links, a[first], 1)
-            np.add.at(links, b[first], 1)
+            a, b = a[first], b[first]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
         some = (links > 0) | (least != ids)
         return pa.table({"id": ids[some], "links": links[some], "least": least[some]})
 
@@ -124,8 +126,10 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
     """
     usable = F.exists(vector, lambda x: x != 0) & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.select(F.col(id).cast("long").alias("id"), F.when(usable, F.col(vector)).alias("vector"))
-    known = rows.where("vector is not null").groupBy("id").agg(F.max("vector").alias("vector"))
-    n, dimension = known.agg(F.count("*"), F.max(F.size("vector"))).first()
+    digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
+    known = rows.where("vector is not null").groupBy("id").agg(F.max("vector").alias("vector")).withColumn("digest", digest)
+    classes = known.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    n, dimension = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
     dimension = dimension or 1
 
     @pandas_udf("array<long>")
@@ -134,17 +138,22 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
 
         return pd.Series([*bucket_keys(_matrix(column, dimension))], dtype=object)
 
-    members = known.select("id", F.explode(F.array_distinct(keys_of("vector"))).alias("key"))
+    members = classes.select("id", F.explode(F.array_distinct(keys_of("vector"))).alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     tasks = block_pairs(members.join(sizes, "key"), BLOCK)
     parts = 1 + n * TABLES * PROBES // TASK_MEMBERS
-    dealt = tasks.join(known, "id").withColumn("part", F.pmod(F.xxhash64("key", "i", "j"), F.lit(parts)))
+    dealt = tasks.join(classes.drop("digest"), "id").withColumn("part", F.pmod(F.xxhash64("key", "i", "j"), F.lit(parts)))
     found = saved(dealt.groupBy("part").applyInArrow(_compare(dimension, least_cosine), "id long, links long, least long"))
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     grouped = components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "id")
+    linked = classes.drop("vector").join(counts.join(grouped, "id", "left"), "id", "left").select(
+        "digest",
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component"),
+    )
     return (
         rows.select("id")
-        .join(counts.join(grouped, "id", "left"), "id", "left")
+        .join(known.select("id", "digest").join(linked, "digest").drop("digest"), "id", "left")
         .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
         .withColumn("kept", F.expr("id = component_id"))
     )

@@ -34,20 +34,24 @@ def _parts_of(keys: np.ndarray, n_parts: int) -> np.ndarray:
     return ((keys >> np.uint64(31)) * np.uint64(n_parts)) >> np.uint64(32)
 
 
-def _packed(chunk: int, parts: np.ndarray, rows: np.ndarray, n_parts: int) -> pa.Table:
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
+
+
+def _packed(chunk: int, parts: np.ndarray, rows: np.ndarray) -> pa.Table:
     """One output row per hash range that has entries; ``rows`` holds an entry's bytes per row."""
-    bounds = np.searchsorted(parts, np.arange(n_parts + 1, dtype=np.uint64))
-    offsets = (bounds * rows.shape[1]).astype(np.int32)
-    blobs = pa.Array.from_buffers(pa.binary(), n_parts, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
-    table = pa.table({"part": pa.array(np.arange(n_parts, dtype=np.int32)), "chunk": pa.array(np.full(n_parts, chunk, np.int32)), "packed": blobs})
-    return table.filter(pa.array(np.diff(bounds) > 0))
+    first = _run_starts(parts)
+    offsets = (np.r_[first, len(parts)] * rows.shape[1]).astype(np.int32)
+    blobs = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
+    return pa.table({"part": pa.array(parts[first].astype(np.int32)), "chunk": pa.array(np.full(len(first), chunk, np.int32)), "packed": blobs})
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct 63-bit keys of ``key << 1 | flag``, whether each came twice, and its highest flag."""
     values = np.sort(values)
     keys = values >> _ONE
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    first = _run_starts(keys)
     counts = np.diff(np.r_[first, len(keys)])
     return keys[first], counts > 1, (values[first + counts - 1] & _ONE) == 1
 
@@ -63,7 +67,7 @@ def _probe(block: int, n_parts: int):
     def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         keys, twice, reference = _distinct(_block_keys(hash_words(table["text"]), block)[1])
         entries = ((keys & _LOW_BITS) << _TWO) | (twice.astype(np.uint64) << _ONE) | reference
-        return _packed(key[0].as_py(), _parts_of(keys, n_parts), entries.view(np.uint8).reshape(-1, 8)[:, :5], n_parts)
+        return _packed(key[0].as_py(), _parts_of(keys, n_parts), entries.view(np.uint8).reshape(-1, 8)[:, :5])
 
     return send
 
@@ -82,7 +86,7 @@ def _answer_blocks(table: pa.Table) -> pa.Table:
     chunks, bounds, entries = _joined(table, 5)
     order = np.argsort(entries >> _TWO, kind="stable")
     keys = (entries >> _TWO)[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    first = _run_starts(keys)
     times = np.add.reduceat(1 + ((entries[order] >> _ONE) & _ONE).astype(np.int64), first)
     reference = np.maximum.reduceat((entries[order] & _ONE).astype(np.int64), first)
     hits = np.empty(len(entries), bool)
@@ -97,9 +101,9 @@ def _extend(block: int, width: int, n_parts: int):
         starts, values = _block_keys(words, block)
         keys = _distinct(values)[0]
         hit = np.zeros(len(keys), bool)
-        bounds = np.searchsorted(_parts_of(keys, n_parts), np.arange(n_parts + 1, dtype=np.uint64))
-        for part, bits in zip(answers["part"].to_pylist(), answers["packed"].to_pylist()):
-            a, b = bounds[part], bounds[part + 1]
+        parts, answered = _parts_of(keys, n_parts), answers["part"].to_numpy().astype(np.uint64)
+        bounds = zip(np.searchsorted(parts, answered), np.searchsorted(parts, answered, "right"))
+        for (a, b), bits in zip(bounds, answers["packed"].to_pylist()):
             hit[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
         anchors = np.zeros(len(words.hashes) + 1, np.int64)
         anchors[starts[_among(values >> _ONE, keys[hit])] + 1] = 1
@@ -108,7 +112,7 @@ def _extend(block: int, width: int, n_parts: int):
         near = anchors[around + width - block + 1] > anchors[around]
         found, twice, _ = _distinct(hashes[near] & ~_ONE)
         entries = (found << _ONE) | twice
-        return _packed(key[0].as_py() if key[0].is_valid else 0, _parts_of(found, n_parts), entries.view(np.uint8).reshape(-1, 8), n_parts)
+        return _packed(key[0].as_py() if key[0].is_valid else 0, _parts_of(found, n_parts), entries.view(np.uint8).reshape(-1, 8))
 
     return send
 

@@ -105,12 +105,14 @@ def test_near_vectors(spark, monkeypatch, block):
     chance = np.random.default_rng(5)
     base = chance.normal(size=(6, 48))
     rows = [base[i % 6] * (1 + i) + chance.normal(size=48) * 0.1 * (1 + i) for i in range(60)]
-    vectors = [r.tolist() for r in rows] + [rows[0].tolist(), None, [0.0] * 48, [float("nan")] * 48, [None] * 48, [float("inf")] + [1.0] * 47, []]
+    usable = [r.tolist() for r in rows] + [rows[0].tolist()] + [rows[1].tolist()] * 12
+    n = len(usable)
+    vectors = usable + [None, [0.0] * 48, [float("nan")] * 48, [None] * 48, [float("inf")] + [1.0] * 47, []]
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
-    unit = np.array([np.array(v) / np.linalg.norm(v) for v in vectors[:61]])
+    unit = np.array([np.array(v) / np.linalg.norm(v) for v in usable])
     near = unit @ unit.T >= 0.9
     np.fill_diagonal(near, False)
-    group = groups_by_brute_force(range(len(vectors)), lambda a, b: b < 61 and near[a, b])
+    group = groups_by_brute_force(range(len(vectors)), lambda a, b: b < n and near[a, b])
     found = {r.id: r for r in near_vectors(table).collect()}
     assert {i: r.component_id for i, r in found.items()} == group
     assert [found[i].n_links for i in range(len(vectors))] == [*near.sum(axis=1), *[0] * 6]
