@@ -1,18 +1,12 @@
 """Column expressions over one raw feed line.
 
 A feed line is expected to hold one JSON object.  Spark's ``try_parse_json``
-gives a VARIANT but accepts text after the first complete value, so a line
-counts as *one JSON value* only when three JVM-side parses agree:
-
-* ``try_parse_json(line)`` succeeds (strict JSON: no single quotes, no raw
-  control characters, no duplicate keys);
-* ``'[' || line || ']'`` is an array of exactly one element;
-* ``'{"k":' || line || '}'`` is an object.
-
-Text that follows the first value can only satisfy the array wrapper by
-starting with ``]`` or ``,`` and the object wrapper by starting with ``}`` or
-``,"key":``; no suffix satisfies both, so the pair rejects every line with
-trailing text.  All three checks stream through Jackson inside the JVM.
+gives a VARIANT but accepts text after the first complete value.  Each line is
+therefore parsed as the first element of an array that ends with the line's own
+hash.  Only when the line is *one JSON value* does the hash come second: a
+second value in the line would stand there instead, and a line that closes the
+array itself leaves the hash out.  One strict parse inside the JVM (no single
+quotes, no raw control characters, no duplicate keys) settles both questions.
 
 Field types are read with ``schema_of_variant`` on the located value:
 ``BIGINT`` is a JSON integer (``12.0`` parses as a decimal and ``1e5`` as a
@@ -31,16 +25,20 @@ INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
 
-def variant_of(line: Column) -> Column:
-    """The parsed line as a VARIANT, NULL when it is not strict JSON."""
-    return F.try_parse_json(line)
+def parse_marked(line: Column) -> Column:
+    """A VARIANT array of the line's value and the line's hash, NULL when that is not strict JSON."""
+    mark = F.xxhash64(line).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark, F.lit("]")))
+
+
+def value_of(marked: Column) -> Column:
+    """The line's value as a VARIANT."""
+    return F.try_variant_get(marked, "$[0]", "variant")
 
 
-def is_one_json_value(line: Column, parsed: Column) -> Column:
+def is_one_json_value(line: Column, marked: Column) -> Column:
     """True when the line is exactly one JSON value with only white space around it."""
-    wrapped_array = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
-    wrapped_object = F.json_object_keys(F.concat(F.lit('{"k":'), line, F.lit("}")))
-    return F.coalesce(parsed.isNotNull() & (wrapped_array == 1) & wrapped_object.isNotNull(), F.lit(False))
+    return F.coalesce(F.try_variant_get(marked, "$[1]", "bigint") == F.xxhash64(line), F.lit(False))
 
 
 def starts_as_object(line: Column) -> Column:

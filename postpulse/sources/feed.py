@@ -63,10 +63,11 @@ def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     of walking the VARIANT again.
     """
     line = F.col(line_col)
-    with_variant = lines.withColumn("_v", J.variant_of(line))
-    one = J.is_one_json_value(line, F.col("_v"))
+    marked = lines.withColumn("_marked", J.parse_marked(line))
+    one = J.is_one_json_value(line, F.col("_marked"))
+    with_variant = marked.select(*lines.columns, J.value_of(F.col("_marked")).alias("_v"), one.alias("_one"))
     types = [J.json_type(F.col("_v"), p).alias(type_column(p)) for p in TYPED_PATHS]
-    parsed = with_variant.select("*", one.alias("_one"), *types)
+    parsed = with_variant.select("*", *types)
     parsed = parsed.withColumn("_obj", F.col("_one") & J.starts_as_object(line))
     # Catalyst pushes a filter below projections by inlining their expressions,
     # which would parse each line again for every reference in the filter.  A

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from postpulse.operators import extract as X
+from postpulse.plans import jobs
 from postpulse.sources import feed
 
 GOOD = {
@@ -43,6 +44,14 @@ def test_strict_violation_reasons(spark):
     assert got == REASONS
 
 
+def test_a_line_must_be_one_json_value(spark):
+    one = ['{"a":1}', ' {"a":[1,2]}\t', '{"a":"]"}', "{}"]
+    # deliberately broken: more than one value, brackets that close too early, repeated keys
+    broken = ['{"a":1},{"b":2}', '{"a":1}]', '{"a":1}] [', '{"a":1}}', '{"a":1},2]', '{"a":1},', ",{}", '{"a":1,"a":2}', "{} //"]
+    found = feed.strict_line_violations(_lines(spark, dict(enumerate(one + broken)))).collect()
+    assert {r.line_id: r.reason for r in found} == {i: "not_json" for i in range(len(one), len(one + broken))}
+
+
 def test_strict_features(spark):
     rows = {r.line_id: r for r in X.extract_features_strict(_lines(spark, {**GOOD, **BAD})).collect()}
     assert set(rows) == set(GOOD)
@@ -83,6 +92,18 @@ def test_lenient_features(spark):
         assert None not in tuple(r)
 
 
+def test_written_features_read_back(spark, scratch):
+    lines = _lines(spark, {**GOOD, 10: BAD[10], 16: BAD[16]})
+    written = jobs.lenient_extract(spark, lines, f"{scratch}/features")
+    assert sorted(map(tuple, written.collect())) == [
+        ("", 0, 0, 0, 0, 0, 0),
+        ("", 0, 0, 0, 0, 0, 0),
+        ("", 12, 2147483647, 0, 0, -1, 0),
+        ("a b c \U0001F600", 3, 0, 2, 8, 10, 2),
+        ("e\u0301 #tag", 2147483647, -1, 0, 7, 0, 0),
+    ]
+
+
 def test_lenient_extraction_stays_in_the_jvm(spark):
     plan = X.extract_features_lenient(_lines(spark, GOOD))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan

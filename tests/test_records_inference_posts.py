@@ -209,6 +209,16 @@ def test_popularity_growth(spark):
     ]
 
 
+def test_report_by_stored_classes(spark):
+    rows = [(1, "POSITIVE", "joy", 10), (2, "POSITIVE", None, 20), (3, "NEGATIVE", "joy", 1), (4, None, None, 500)]
+    attached = spark.createDataFrame(rows, "tweet_id long, sentiment_label string, emotion_label string, popularity_score long")
+    assert sorted(map(tuple, posts.engagement_report_model_scores(attached).collect())) == [
+        ("emotion", "joy", 5.5, 2),
+        ("sentiment", "NEGATIVE", 1.0, 1),
+        ("sentiment", "POSITIVE", 15.0, 2),
+    ]
+
+
 def test_model_scores_check_reasons(spark):
     labels = spark.createDataFrame(
         [("sentiment", 0, "NEGATIVE"), ("sentiment", 1, "POSITIVE")] + [("emotion", i, l) for i, l in enumerate(S.EMOTION_LABELS)],

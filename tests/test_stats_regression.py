@@ -77,6 +77,18 @@ def test_quartiles_match_linear_interpolation(augmented):
         assert r.n == len(values) and r.max_value == max(values)
 
 
+def test_approximate_quartiles_are_values_of_the_right_rank(augmented):
+    got = {r.emotion_label: r for r in stats.emotion_quartiles_approx(augmented).collect()}
+    groups = _groups()
+    assert set(got) == set(groups)
+    for label, values in groups.items():
+        r, n = got[label], len(values)
+        assert (r.n, r.max_value) == (n, max(values))
+        for share, value in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            below, up_to = sum(v < value for v in values), sum(v <= value for v in values)
+            assert value in values and below <= share * n + 1 and up_to >= share * n - 1
+
+
 def test_whiskers_and_outliers_brute_force(augmented):
     whiskers = {r.emotion_label: r for r in stats.emotion_box_whiskers(augmented).collect()}
     outliers = {(r.emotion_label, r.popularity_score): r.n for r in stats.emotion_box_outliers(augmented).collect()}
