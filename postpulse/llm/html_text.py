@@ -37,8 +37,9 @@ _BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead "
     "tr ul".split()
 )
-_CONTAINERS = _BLOCKS - frozenset("p hr h1 h2 h3 h4 h5 h6 li dt dd".split())
-_FURNITURE = frozenset("nav header footer aside form menu dialog head".split())
+# text after <head> belongs to the body, whether or not the head is closed, so a head contains nothing
+_CONTAINERS = _BLOCKS - frozenset("p hr h1 h2 h3 h4 h5 h6 li dt dd head".split())
+_FURNITURE = frozenset("nav header footer aside menu dialog".split())
 _ARTICLE = frozenset("article main".split())
 # parts of class, id and role names that tell what a container is for
 _FURNITURE_NAMES = frozenset(
@@ -47,7 +48,13 @@ _FURNITURE_NAMES = frozenset(
     "promo promoted promotion related reply replies search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+_REPLY_NAMES = frozenset("comment comments disqus replies reply".split())
 _ARTICLE_NAMES = frozenset("article articlebody content entry main post story text".split())
+_STATE = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")  # tells what else the page has, such as has-sidebar
+
+# How surely a container is furniture.  Forms and names may also stand around a whole page.
+_LIKELY, _REPLIES, _SURE = 1, 2, 3
+_TEXT_WORDS = 50  # words outside links that make a text rather than a teaser or a notice
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article")
 # Labelled blocks: the features above, then 1 for main text.  Links are the share of words inside links;
@@ -131,21 +138,62 @@ def is_main_text(block: tuple, tree: tuple | int) -> bool:
     return bool(tree)
 
 
-def _purpose(tag: str, attributes: str) -> tuple[int, int]:
-    """Whether a container is page furniture, and whether it holds an article."""
-    names = {p.lower() for m in _NAMES.findall(attributes) for p in _NAME_PART.findall("".join(m))} if attributes else set()
+def _purpose(tag: str, attributes: str) -> tuple[int, bool]:
+    """How surely a container is page furniture, and whether it is marked as an article."""
+    values = (_STATE.sub("", "".join(m)) for m in _NAMES.findall(attributes)) if attributes else ()
+    names = {p.lower() for v in values for p in _NAME_PART.findall(v)}
     article = tag in _ARTICLE or bool(names & _ARTICLE_NAMES)
-    own_header = tag == "header" and bool(names & _ARTICLE_NAMES)  # an article's own heading
-    furniture = (tag in _FURNITURE or bool(names & _FURNITURE_NAMES)) and tag not in ("html", "body") and not own_header
-    return int(furniture), int(article and not furniture)
+    if tag in ("html", "body", "main") or tag == "header" and names & _ARTICLE_NAMES:  # an article's own heading
+        return 0, article
+    if tag in _FURNITURE:
+        return _SURE, article
+    if names & _REPLY_NAMES:
+        return _REPLIES, article
+    return _LIKELY if tag == "form" or names & _FURNITURE_NAMES else 0, article
+
+
+class _Part:
+    """A container that is marked as furniture or as an article."""
+
+    __slots__ = ("holder", "tag", "furniture", "article", "words", "has_main", "has_article")
+
+    def __init__(self, holder: int, tag: str, furniture: int, article: bool):
+        self.holder, self.tag, self.furniture, self.article = holder, tag, furniture, article
+        self.words = 0  # outside links, replies and sure furniture
+        self.has_main = tag == "main"
+        self.has_article = False  # one long enough to be a text
+
+
+def _containers_of_parts(parts: list[_Part]) -> list[tuple[int, int]]:
+    """Furniture and article containers around the text of each part, its own included.
+
+    What is only likely to be furniture is none if it holds the page's <main>, a whole <article>, or
+    nearly all of the page's text.  Holders come before the parts they hold.
+    """
+    for part in reversed(parts[1:]):
+        holder = parts[part.holder]
+        part.has_article |= part.tag == "article" and not part.furniture and part.words >= _TEXT_WORDS
+        holder.has_main |= part.has_main
+        if part.furniture <= _LIKELY or part.has_main:
+            holder.words += part.words
+            holder.has_article |= part.has_article
+    found = [(0, 0)]
+    for part in parts[1:]:
+        most = part.words >= _TEXT_WORDS and 10 * part.words >= 9 * parts[0].words
+        wraps = part.furniture < _SURE and part.has_main or part.furniture == _LIKELY and (part.has_article or most)
+        is_furniture = part.furniture > 0 and not wraps
+        furniture, article = found[part.holder]
+        found.append((furniture + is_furniture, article + (part.article and not is_furniture)))
+    return found
 
 
 def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
     """Text, word count, link density, furniture and article containers of all blocks that have text."""
     blocks, pieces, linked = [], [], []
-    containers: list[tuple[str, int, int]] = []
+    parts = [_Part(0, "", 0, False)]  # the page itself, then its marked containers
+    part = 0
+    containers: list[tuple[str, int]] = []  # with the part around each
     opened = Counter()  # containers by tag
-    furniture = article = 0
     in_link = False
 
     def close() -> None:
@@ -153,7 +201,8 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
         if text:
             words = text.count(" ") + 1
             links = len(unescape(" ".join(linked)).split())
-            blocks.append((text, words, min(1.0, links / words), furniture, article))
+            blocks.append((text, words, min(1.0, links / words), part))
+            parts[part].words += max(0, words - links)
         pieces.clear()
         linked.clear()
 
@@ -180,20 +229,23 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
             if tag not in _CONTAINERS:
                 continue
             if not ends:
-                containers.append((tag, furniture, article))
+                containers.append((tag, part))
                 opened[tag] += 1
-                more = _purpose(tag, mark[4])
-                furniture, article = furniture + more[0], article + more[1]
+                purpose = _purpose(tag, mark[4])
+                if any(purpose):
+                    parts.append(_Part(part, tag, *purpose))
+                    part = len(parts) - 1
             elif opened[tag]:
                 while containers:
-                    name, furniture, article = containers.pop()
+                    name, part = containers.pop()
                     opened[name] -= 1
                     if name == tag:
                         break
     if at < len(html):
         add(html[at:])
     close()
-    return blocks
+    around = _containers_of_parts(parts)
+    return [(*block, *around[part]) for *block, part in blocks]
 
 
 def main_text(html: str | None) -> str:

@@ -139,6 +139,29 @@ def test_main_text_of_broken_pages():
     assert main_text("<div>" * 100_000 + long + "</section>" * 100_000) == long.strip()
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body>{}</body></html>",
+        "<head><title>T</title>{}",
+        "<body><form id='aspnetForm'><nav>Home</nav><main>{}</main><div class='footer'>Imprint</div></form></body>",
+        "<body><form id='aspnetForm'><div id='header'>Site</div><div>{}</div><div id='footer'>Imprint</div></form></body>",
+        "<div class='content-sidebar-wrap'><main>{}</main><div class='sidebar'>Latest news</div></div>",
+        "<div class='content-sidebar-wrap'><article>{}</article><aside>Latest news</aside></div>",
+        "<div class='layout has-sidebar'><div>{}</div><div class='sidebar'>Latest news</div></div>",
+        "<main class='sidebar-right'>{}</main><div class='related'><article>Another story</article></div>",
+    ],
+)
+def test_main_text_inside_wrappers(page):
+    text = "words of the story " * 30
+    assert main_text(page.format(f"<h1>Title</h1><p>{text}</p><p>Hi.</p>")) == f"Title\n{text.strip()}\nHi."
+
+
+def test_lone_notices_and_forms_are_no_main_text():
+    assert main_text("<div id='root'></div><div class='cookie-banner'>We use cookies to serve you better.</div>") == ""
+    assert main_text("<form><label>Name</label><input name='n'></form>") == ""
+
+
 def test_archives_give_pages_back(spark, scratch):
     long = "é" * 900 + "WARC/1.1\r\nWARC/1.1\r\n\r\n\r\nend\r\n"  # holds the separators of the format
     pages = [(1, "http://x/a b", long), (2, None, None), (3, "http://x/3", long), (4, "http://x/4", "short"), (5, "http://x/5", "short"), (6, "u", "WARC/1.1\r\n")]
