@@ -136,6 +136,7 @@ def test_main_text_of_broken_pages():
     assert main_text(f'<p title="open>{long}</p>') == long.strip()  # the quote never ends
     assert main_text(f"<p>{long}and 1 < 2") == f"{long}and 1 < 2"
     assert main_text(f"<p>{long}</p>" + "<a " * 300_000) == long.strip()  # no tag is ever closed
+    assert main_text(f"<p>{long}</p>" + "<svg " * 300_000) == long.strip()
     assert main_text("<div>" * 100_000 + long + "</section>" * 100_000) == long.strip()
 
 
@@ -157,6 +158,25 @@ def test_main_text_inside_wrappers(page):
     assert main_text(page.format(f"<h1>Title</h1><p>{text}</p><p>Hi.</p>")) == f"Title\n{text.strip()}\nHi."
 
 
+@pytest.mark.parametrize(
+    "mark, shown",
+    [
+        ("<svg class='icon' data-a='1 > 0'/>", ""),
+        ("<svg/>", ""),
+        ("<svg><path d='M0'/><text>drawn</text></svg>", ""),
+        ("<math/>", ""),
+        ("<math><mi>x</mi><mo>=</mo><mn>2</mn></math>", "x=2"),
+        ("<button-group>one</button-group>", "one"),
+        ("<select-menu>one</select-menu>", "one"),
+        ("<title-bar>one</title-bar>", "one"),
+        ("<button\n>Send</button>", ""),
+    ],
+)
+def test_text_after_elements_without_text(mark, shown):
+    text = "words of the story " * 30
+    assert main_text(f"<p>{text}{mark}</p><p>{text}</p>") == f"{text}{shown}".strip() + f"\n{text.strip()}"
+
+
 def test_lone_notices_and_forms_are_no_main_text():
     assert main_text("<div id='root'></div><div class='cookie-banner'>We use cookies to serve you better.</div>") == ""
     assert main_text("<form><label>Name</label><input name='n'></form>") == ""
