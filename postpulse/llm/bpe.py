@@ -28,7 +28,7 @@ from postpulse.llm.word_hashes import hash_ranges, slices, text_bytes
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 _NEVER = np.iinfo(np.int64).max
-_MOST_KNOWN = 1_500_000  # words kept per worker
+_MOST_KNOWN = 1_500_000  # a worker that knows more words forgets them before the next texts
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # code points with the Unicode property White_Space
@@ -200,8 +200,6 @@ class ByteBpe:
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
         """Encode new words, given in the order of their hashes, and keep their ids."""
-        if len(self._known) > _MOST_KNOWN:
-            self._known, self._at, self._size, self._pool = self._fixed
         sizes = ends - starts
         data = data[_gather(starts, sizes)]
         bounds = np.cumsum(sizes)
@@ -231,11 +229,10 @@ class ByteBpe:
             starts = starts[(starts <= a) | (starts >= b)]
         ends = np.r_[starts[1:], len(data)][: len(starts)]
         hashes, example, word = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
-        new = np.flatnonzero(~self._find(hashes)[1])
-        if len(new):
-            self._learn(data, starts[example[new]], ends[example[new]], hashes[new])
+        if len(self._known) > _MOST_KNOWN:
+            self._known, self._at, self._size, self._pool = self._fixed
         at, known = self._find(hashes)
-        if not known.all():  # the store of words was emptied meanwhile
+        if not known.all():
             new = np.flatnonzero(~known)
             self._learn(data, starts[example[new]], ends[example[new]], hashes[new])
             at = self._find(hashes)[0]

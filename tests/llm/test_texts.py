@@ -6,11 +6,13 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from made_up import ODD_TEXTS, made_up_words
-from postpulse.llm.bpe import VOCABULARY_FILE, encode_texts
+from postpulse.llm import bpe
+from postpulse.llm.bpe import VOCABULARY_FILE, ByteBpe, encode_texts, read_vocabulary
 from postpulse.llm.html_text import extract_text, main_text
 from postpulse.llm.packing import OpenSequences, pack_documents
 from postpulse.llm.quality import fit_quality, text_statistics
@@ -34,6 +36,14 @@ def test_tokens_equal_those_of_the_library(docs_of, library):
     assert encode_texts(docs_of([])).count() == 0
 
 
+def test_tokens_of_texts_with_more_words_than_are_kept(library, monkeypatch):
+    monkeypatch.setattr(bpe, "_MOST_KNOWN", 10)
+    codec, words = ByteBpe(read_vocabulary()), made_up_words(5, 200)
+    for text in (" ".join(words[:100]), " ".join(words[50:]), " ".join(words)):
+        ids, _ = codec.encode(pa.array([text]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing(docs_of, library):
     rows = pack_documents(docs_of(enumerate(TEXTS * 3)), capacity=64).collect()
     pieces, places = {}, {}
