@@ -140,7 +140,7 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
 
     members = classes.select("id", F.explode(F.array_distinct(keys_of("vector"))).alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    tasks = block_pairs(members.join(sizes, "key"), BLOCK)
+    tasks = block_pairs(members.join(sizes.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key"))
     parts = 1 + n * TABLES * PROBES // TASK_MEMBERS
     dealt = tasks.join(classes.drop("digest"), "id").withColumn("part", F.pmod(F.xxhash64("key", "i", "j"), F.lit(parts)))
     found = saved(dealt.groupBy("part").applyInArrow(_compare(dimension, least_cosine), "id long, links long, least long"))

@@ -22,11 +22,12 @@ from postpulse.llm.frames import saved
 from postpulse.llm.minhash import shingle_sets, signatures
 from postpulse.llm.word_hashes import slices
 
-BLOCK = 1000  # classes of a bucket compared with each other at a time
+# classes of a bucket compared with each other at a time, and the bytes of their texts
+BLOCK, BLOCK_BYTES = 1000, 16 << 20
 
 
 def _signed(docs: DataFrame, width: int) -> DataFrame:
-    """Set size, set digest and band keys of every document."""
+    """Set size, text size, set digest and band keys of every document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,19 +39,23 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
                 flat = pa.array(keys.ravel().view(np.int64))
                 lists = pa.ListArray.from_arrays(pa.array((filled * keys.shape[1]).astype(np.int32)), flat)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array(sizes, pa.int64()), binary_array(digest, filled * 16), lists],
-                    names=["id", "n_shingles", "digest", "keys"],
+                    [part["id"], pa.array(sizes, pa.int64()), part["n_bytes"], binary_array(digest, filled * 16), lists],
+                    names=["id", "n_shingles", "n_bytes", "digest", "keys"],
                 )
 
-    return docs.mapInArrow(sign, "id long, n_shingles long, digest binary, keys array<long>")
+    sized = docs.withColumn("n_bytes", F.octet_length("text").cast("long"))
+    return sized.mapInArrow(sign, "id long, n_shingles long, n_bytes long, digest binary, keys array<long>")
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
     """Members of every bucket with two classes or more; buckets of equal members are kept once."""
-    members = classes.select("id", F.explode("keys").alias("key"))
-    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id").alias("least"))
-    chosen = sizes.where("n > 1").groupBy("n", "who", "least").agg(F.min("key").alias("key"))
-    return members.join(chosen.select("key", "n"), "key")
+    members = classes.select("id", "n_bytes", F.explode("keys").alias("key"))
+    sizes = members.groupBy("key").agg(
+        F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"), F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id").alias("least")
+    )
+    chosen = sizes.where("n > 1").groupBy("n", "n_bytes", "who", "least").agg(F.min("key").alias("key"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.least("n", F.ceil(F.col("n_bytes") / BLOCK_BYTES)))
+    return members.select("id", "key").join(chosen.select("key", blocks.alias("blocks")), "key")
 
 
 def linking_forest(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -106,8 +111,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     """
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     signed = saved(_signed(texts, width))
-    classes = saved(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("keys").alias("keys")))
-    tasks = block_pairs(_buckets(classes), BLOCK).select("id", F.xxhash64("key", "i", "j").alias("task"))
+    alike = signed.where("n_shingles > 0").groupBy("digest")
+    classes = saved(alike.agg(F.min("id").alias("id"), F.max("n_bytes").alias("n_bytes"), F.first("keys").alias("keys")))
+    tasks = block_pairs(_buckets(classes)).select("id", F.xxhash64("key", "i", "j").alias("task"))
     links = tasks.join(texts, "id").groupBy("task").applyInArrow(_compare(width, percent), "a long, b long")
     same_id = signed.where("n_shingles > 0").join(classes.select("digest", F.col("id").alias("class")), "digest")
     grouped = components(links.union(same_id.where("id <> class").select("id", "class")))

@@ -12,6 +12,7 @@ import pytest
 from made_up import ODD_TEXTS, made_up_words
 from postpulse.llm import embedding_dedup, near_dedup
 from postpulse.llm.components import components
+from postpulse.llm.blocks import block_pairs
 from postpulse.llm.embedding_dedup import near_vectors
 from postpulse.llm.near_dedup import near_duplicates
 from postpulse.llm.substring_dedup import remove_repeated_passages
@@ -95,6 +96,20 @@ def test_near_copies(docs_of, monkeypatch, block):
     assert all(r.kept == (r.id == r.component_id) for r in found)
 
 
+def test_tasks_are_bounded_by_text_size(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 20_000)
+    classes = spark.createDataFrame([(i, 5_000, [1, 2]) for i in range(40)], "id long, n_bytes long, keys array<long>")
+    tasks = block_pairs(near_dedup._buckets(classes)).groupBy("key", "i", "j").count().collect()
+    assert max(r["count"] for r in tasks) * 5_000 < 100_000
+
+
+def test_near_copies_in_blocks_of_few_bytes(docs_of, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 2_000)
+    words = made_up_words(8, 200)
+    texts = [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in range(0, 200, 10)]
+    assert {r.component_id for r in near_duplicates(docs_of(enumerate(texts))).collect()} == {0}
+
+
 def test_near_copies_of_empty_table(docs_of):
     assert near_duplicates(docs_of([])).count() == 0
 
