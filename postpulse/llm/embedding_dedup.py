@@ -20,7 +20,7 @@ from postpulse.llm.frames import saved
 
 TABLES, PROBES = 4, 4
 BLOCK = 1000  # vectors of a bucket compared with each other at a time
-TASK_MEMBERS = 20_000  # bucket members that one task handles, on average
+TASK_MEMBERS = 20_000  # rows that one task handles, on average; a member has one for each of its block pairs
 
 
 def _turn(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -115,6 +115,15 @@ def _compare(dimension: int, least_cosine: float):
     return compare
 
 
+def _parts(members: DataFrame) -> DataFrame:
+    """Block pairs of all buckets with two members or more, dealt into parts of about ``TASK_MEMBERS`` rows."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = saved(sizes.withColumn("blocks", F.ceil(F.col("n") / BLOCK)))
+    rows = sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    part = F.pmod(F.xxhash64("key", "i", "j"), F.lit(1 + rows // TASK_MEMBERS))
+    return block_pairs(members.join(sizes.drop("n"), "key")).withColumn("part", part)
+
+
 def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", least_cosine: float = 0.9) -> DataFrame:
     """Link vectors whose cosine is at least ``least_cosine``, and group what links connect.
 
@@ -129,8 +138,7 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
     digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     known = rows.where("vector is not null").groupBy("id").agg(F.max("vector").alias("vector")).withColumn("digest", digest)
     classes = known.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    n, dimension = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    dimension = dimension or 1
+    dimension = classes.agg(F.max(F.size("vector"))).first()[0] or 1
 
     @pandas_udf("array<long>")
     def keys_of(column):
@@ -139,10 +147,7 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
         return pd.Series([*bucket_keys(_matrix(column, dimension))], dtype=object)
 
     members = classes.select("id", F.explode(F.array_distinct(keys_of("vector"))).alias("key"))
-    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    tasks = block_pairs(members.join(sizes.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key"))
-    parts = 1 + n * TABLES * PROBES // TASK_MEMBERS
-    dealt = tasks.join(classes.drop("digest"), "id").withColumn("part", F.pmod(F.xxhash64("key", "i", "j"), F.lit(parts)))
+    dealt = _parts(members).join(classes.drop("digest"), "id")
     found = saved(dealt.groupBy("part").applyInArrow(_compare(dimension, least_cosine), "id long, links long, least long"))
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     grouped = components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "id")

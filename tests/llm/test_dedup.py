@@ -134,6 +134,14 @@ def test_near_vectors(spark, monkeypatch, block):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_parts_count_every_row_of_a_large_bucket(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 2)
+    monkeypatch.setattr(embedding_dedup, "TASK_MEMBERS", 100)
+    members = spark.range(200).selectExpr("id", "5L as key")
+    sizes = [r["count"] for r in embedding_dedup._parts(members).groupBy("part").count().collect()]
+    assert sum(sizes) == 200 * 100 and sum(sizes) / len(sizes) < 150
+
+
 def test_components(spark):
     path = [(i, i + 1) for i in range(20)]
     links = spark.createDataFrame([*path, (30, 31), (31, 30), (31, 32), (40, 40), (99, 5)], "a long, b long")
