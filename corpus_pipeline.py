@@ -30,9 +30,22 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows of one id are one document."""
-    kept = near_duplicates(docs).where("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows equal in id and text are one document.  Rows without an id, and further texts of an id that has
+    several, are documents of their own; in a group they come after those with an id to themselves.
+    """
+    text_hash = F.xxhash64("text")
+    other = F.expr("xxhash64(doc_id, text) & 4611686018427387903 | 4611686018427387904")  # above usual ids
+    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text_hash).alias("first"), F.max(text_hash).alias("last"))
+    several = texts.where("first < last").select("doc_id", "first")
+    if several.isEmpty():
+        keyed = docs.withColumn("_key", F.coalesce("doc_id", other))
+    else:
+        own = F.col("doc_id").isNotNull() & F.coalesce(text_hash == F.col("first"), F.lit(True))
+        keyed = docs.join(several, "doc_id", "left").withColumn("_key", F.when(own, F.col("doc_id")).otherwise(other))
+    kept = near_duplicates(keyed, id="_key").where("kept").select(F.col("id").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

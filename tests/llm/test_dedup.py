@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_near_copies
 from made_up import ODD_TEXTS, made_up_words
 from postpulse.llm import embedding_dedup, near_dedup
 from postpulse.llm.components import components
@@ -110,6 +111,14 @@ def test_near_copies_in_blocks_of_few_bytes(docs_of, monkeypatch):
     assert {r.component_id for r in near_duplicates(docs_of(enumerate(texts))).collect()} == {0}
 
 
+def test_documents_without_an_id_of_their_own_stay(spark, docs_of):
+    a, b, c, d = (" ".join(made_up_words(seed, 60)) for seed in range(20, 24))
+    rows = [(1, a), (1, a), (1, b), (2, c), (None, d), (None, d), (None, c)]
+    for some in (rows, [r for r in rows if r != (1, b)]):
+        kept = keep_one_of_near_copies(spark, docs_of(some), "").select("doc_id", "text").collect()
+        assert Counter(map(tuple, kept)) == Counter(set(some) - {(None, c)})
+
+
 def test_near_copies_of_empty_table(docs_of):
     assert near_duplicates(docs_of([])).count() == 0
 
