@@ -12,6 +12,7 @@ from postpulse.llm.near_dedup import near_duplicates
 from postpulse.llm.packing import pack_documents
 from postpulse.llm.quality import fit_quality, text_statistics
 from postpulse.llm.secret_scan import KINDS, scan_secrets
+from postpulse.llm.sharding import interleave
 from postpulse.llm.substring_dedup import remove_repeated_passages
 from postpulse.llm.warc import read_chunks, write_archives
 from postpulse.llm.winnowing import compare_with_edits
@@ -114,3 +115,21 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
         "record_type",
         F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to"),
     )
+
+
+def mixed_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 16 shards of equal length that each hold the sources in the table's proportions."""
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 1).cast("long")
+    docs = read_table(spark, base_dir, "documents").select(
+        "doc_id", "source", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    return interleave(docs).select(
+        "row.doc_id",
+        "row.size",
+        "row.text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
