@@ -48,7 +48,7 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
         permuted = (hashes ^ salt) * multiplier
         values[:, 2 * i] = np.minimum.reduceat(permuted, first)
         values[:, 2 * i + 1] = np.maximum.reduceat(permuted, first)
-    bands = values.reshape(len(first), -1, BAND_VALUES)
+    bands = values.reshape(len(first), 2 * N_PERMUTATIONS // BAND_VALUES, BAND_VALUES)
     keys = np.zeros(bands.shape[:2], np.uint64) + np.arange(bands.shape[1], dtype=np.uint64)
     for i in range(BAND_VALUES):
         keys = mix(keys ^ bands[:, :, i]) + np.uint64(i)

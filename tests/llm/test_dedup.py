@@ -119,6 +119,15 @@ def test_documents_without_an_id_of_their_own_stay(spark, docs_of):
         assert Counter(map(tuple, kept)) == Counter(set(some) - {(None, c)})
 
 
+def test_near_copies_beside_blank_texts(docs_of):
+    long = " ".join(made_up_words(30, 400_000))  # over the size that is hashed at a time
+    for texts in ([None] * 5, [" ", long, None, long, ""]):
+        found = {r.id: r for r in near_duplicates(docs_of(enumerate(texts)).coalesce(1)).collect()}
+        copies = [i for i, t in enumerate(texts) if t == long]
+        assert {i: r.component_id for i, r in found.items()} == {i: copies[0] if i in copies else i for i in range(5)}
+        assert all((r.n_shingles > 0) == (i in copies) for i, r in found.items())
+
+
 def test_near_copies_of_empty_table(docs_of):
     assert near_duplicates(docs_of([])).count() == 0
 
