@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.blocks import block_pairs
@@ -100,13 +100,22 @@ def _compare(width: int, percent: int):
     return compare
 
 
+def _same_id(filled: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links between the classes of different texts that share an id."""
+    first = F.min("digest").over(Window.partitionBy("id"))
+    pairs = filled.select("digest", first.alias("first")).where("digest <> first").distinct()
+    a = classes.select("digest", F.col("id").alias("a"))
+    b = classes.select(F.col("digest").alias("first"), F.col("id").alias("b"))
+    return pairs.join(a, "digest").join(b, "first").select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     Shingles are runs of ``width`` words in lower case (A-Z).  Returns one row per input row: ``id``,
     ``n_shingles``, ``component_id`` (the smallest id reachable over links) and ``kept`` (whether that
     is the document's own).  A text of fewer words is one shingle; a null, empty or blank text has
-    none and is linked with nothing.  Rows that share an id count as one document.  ``id`` must be an
+    none and is linked with nothing.  Texts that share an id count as one document.  ``id`` must be an
     integer column without nulls.
     """
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
@@ -115,11 +124,10 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     classes = saved(alike.agg(F.min("id").alias("id"), F.max("n_bytes").alias("n_bytes"), F.first("keys").alias("keys")))
     tasks = block_pairs(_buckets(classes)).select("id", F.xxhash64("key", "i", "j").alias("task"))
     links = tasks.join(texts, "id").groupBy("task").applyInArrow(_compare(width, percent), "a long, b long")
-    same_id = signed.where("n_shingles > 0").join(classes.select("digest", F.col("id").alias("class")), "digest")
-    grouped = components(links.union(same_id.where("id <> class").select("id", "class")))
-    return (
-        signed.select("id", "n_shingles")
-        .join(grouped.withColumnRenamed("node", "id"), "id", "left")
-        .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
-        .withColumn("kept", F.expr("id = component_id"))
-    )
+    filled = signed.where("n_shingles > 0").select("id", "n_shingles", "digest")
+    # groups are sought among classes, so that copies add no links
+    grouped = components(links.union(_same_id(filled, classes))).withColumnRenamed("node", "id")
+    of_class = classes.select("id", "digest").join(grouped, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    blank = signed.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
+    found = filled.join(of_class, "digest").select(blank.columns).union(blank)
+    return found.withColumn("kept", F.expr("id = component_id"))

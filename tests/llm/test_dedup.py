@@ -128,6 +128,15 @@ def test_near_copies_beside_blank_texts(docs_of):
         assert all((r.n_shingles > 0) == (i in copies) for i, r in found.items())
 
 
+def test_texts_that_share_an_id_are_one_document(docs_of):
+    a, b, c = (" ".join(made_up_words(seed, 60)) for seed in range(40, 43))
+    rows = [(1, a), (5, a), (5, b), (7, b), (7, None), (8, c), (5, b)]
+    found = near_duplicates(docs_of(rows)).collect()
+    assert sorted((r.id, r.component_id, r.n_shingles > 0) for r in found) == [
+        (1, 1, True), (5, 1, True), (5, 1, True), (5, 1, True), (7, 1, True), (7, 7, False), (8, 8, True)
+    ]
+
+
 def test_near_copies_of_empty_table(docs_of):
     assert near_duplicates(docs_of([])).count() == 0
 
