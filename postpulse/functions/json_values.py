@@ -6,7 +6,7 @@ therefore parsed as the first element of an array that ends with the line's own
 hash.  Only when the line is *one JSON value* does the hash come second: a
 second value in the line would stand there instead, and a line that closes the
 array itself leaves the hash out.  One strict parse inside the JVM (no single
-quotes, no raw control characters, no duplicate keys) settles both questions.
+quotes, no raw control characters) settles both questions.
 
 Field types are read with ``schema_of_variant`` on the located value:
 ``BIGINT`` is a JSON integer (``12.0`` parses as a decimal and ``1e5`` as a

@@ -27,6 +27,10 @@ FEATURES = (
 )
 
 
+# paths whose JSON type the lenient features depend on
+FEATURE_PATHS = (feed.TEXT, *feed.COUNT_PATHS)
+
+
 def _t(path: str) -> Column:
     return F.col(feed.type_column(path))
 
@@ -108,7 +112,7 @@ def _lenient_text() -> Column:
 
 
 def lenient_feature_columns() -> list[Column]:
-    """The seven lenient feature columns over :func:`feed.parse_feed` output."""
+    """The seven lenient feature columns over parsed lines with the types of :data:`FEATURE_PATHS`."""
     obj = F.col("_obj")
     text = J.clean_text(_lenient_text())
     zero = F.lit(0).cast("bigint")
@@ -132,7 +136,7 @@ def extract_features_lenient(lines: DataFrame, keep: tuple[str, ...] = ("line_id
     null or wrongly typed values give 0.  No value is NULL and the row count
     equals the input's.
     """
-    parsed = feed.parse_feed(lines.select(*{*keep, "line"}))
+    parsed = feed.parse_feed(lines.select(*{*keep, "line"}), FEATURE_PATHS)
     return parsed.select(*keep, *lenient_feature_columns())
 
 
@@ -144,7 +148,7 @@ def lenient_malformed_flag(lines: DataFrame) -> DataFrame:
 
 def _object_texts(lines: DataFrame) -> DataFrame:
     """Lines that are one JSON object whose full_text is a string, with that text."""
-    parsed = feed.parse_feed(lines.select("line_id", "line"))
+    parsed = feed.parse_feed(lines.select("line_id", "line"), (feed.TEXT,))
     return parsed.where(F.col("_obj") & J.is_string(_t(feed.TEXT))).select(
         "line_id", J.get_string(F.col("_v"), feed.TEXT).alias("full_text")
     )
@@ -167,7 +171,7 @@ def text_length_utf16(lines: DataFrame) -> DataFrame:
 
 def narrow_counts(lines: DataFrame) -> DataFrame:
     """The four counts of each JSON-object line narrowed to 32 bits as the lenient reader does."""
-    parsed = feed.parse_feed(lines.select("line_id", "line")).where(F.col("_obj"))
+    parsed = feed.parse_feed(lines.select("line_id", "line"), feed.COUNT_PATHS).where(F.col("_obj"))
     return parsed.select(
         "line_id",
         lenient_count(feed.RETWEETS).alias("retweet_count"),
@@ -202,51 +206,80 @@ def preview_rows(lines: DataFrame, n: int = 5) -> DataFrame:
     keeps its best ``n`` rows and only those reach the final merge.
     """
     first = lines.select("line_id", "src_file", "line_no", "line").orderBy("src_file", "line_no").limit(n)
-    parsed = feed.parse_feed(first)
+    parsed = feed.parse_feed(first, FEATURE_PATHS)
     return parsed.select("line_id", *lenient_feature_columns())
 
 
-def creation_day(created_at: Column) -> Column:
-    """UTC date of a time such as 'Sun Mar 01 00:07:22 +0000 2026'; NULL for any other form."""
+def creation_time(created_at: Column) -> Column:
+    """The time in a text such as 'Sun Mar 01 00:07:22 +0000 2026'; NULL for any other form."""
     form = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}\z"
     # Spark doesn't parse names of weekdays
-    time = F.try_to_timestamp(F.when(created_at.rlike(form), F.substring(created_at, 5, 26)), F.lit("MMM dd HH:mm:ss Z yyyy"))
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(time) / 86400).cast("int"))
+    return F.try_to_timestamp(F.when(created_at.rlike(form), F.substring(created_at, 5, 26)), F.lit("MMM dd HH:mm:ss Z yyyy"))
+
+
+def creation_day(created_at: Column) -> Column:
+    """UTC date of a time that :func:`creation_time` reads."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(creation_time(created_at)) / 86400).cast("int"))
+
+
+def hashtags(parsed: Column) -> Column:
+    """The texts of a parsed line's hashtags in lower case, each once; entries without a text are left out."""
+    entries = F.try_variant_get(parsed, feed.HASHTAGS, "array<variant>")
+    named = F.filter(entries, lambda t: J.is_string(J.json_type(t, "$.text")))
+    tags = F.array_distinct(F.transform(named, lambda t: F.lower(J.get_string(t, "$.text"))))
+    return F.filter(F.coalesce(tags, F.array().cast("array<string>")), lambda t: t != "")
 
 
-def latest_post_lines(lines: DataFrame) -> DataFrame:
-    """One row per feed line that is a JSON object with an integer ``id``.
+def post_columns() -> dict[str, tuple[Column, tuple[str, ...]]]:
+    """What can be read of a post's line: each column, and the paths whose JSON types it depends on.
 
     Counts follow the lenient reading.  ``has_counts`` tells whether the line
     really holds both engagement counts; ``followers`` is NULL where the line
     has no number.
     """
-    parsed = feed.parse_feed(lines.select("line_id", "fetched_at", "line"))
-    id_type = J.json_type(F.col("_v"), feed.POST_ID)
-    user_id_type = J.json_type(F.col("_v"), feed.USER_ID)
-    return parsed.where(F.col("_obj") & J.is_integer(id_type)).select(
-        J.get_long(F.col("_v"), feed.POST_ID).alias("tweet_id"),
-        F.when(J.is_integer(user_id_type), J.get_long(F.col("_v"), feed.USER_ID)).alias("user_id"),
-        lenient_count(feed.RETWEETS).alias("retweet_count"),
-        lenient_count(feed.FAVORITES).alias("favorite_count"),
-        "fetched_at",
-        "line_id",
-        (J.is_number(_t(feed.RETWEETS)) & J.is_number(_t(feed.FAVORITES))).alias("has_counts"),
-        F.when(J.is_number(_t(feed.FOLLOWERS)), lenient_count(feed.FOLLOWERS)).alias("followers"),
-        F.coalesce(J.array_size_at(F.col("_v"), feed.HASHTAGS), F.lit(0)).cast("bigint").alias("num_hashtags"),
-        creation_day(J.get_string(F.col("_v"), "$.created_at")).alias("day"),
-        J.clean_text(_lenient_text()).alias("full_text"),
-    )
-
-
-def latest_posts(lines: DataFrame) -> DataFrame:
-    """One current row per post id: greatest fetched_at, then greatest line_id; ``n_lines`` counts its lines.
-
-    ``max_by`` over a struct is a declarative aggregate, so Spark combines it
-    map-side before the shuffle and a re-fetched post never sends more than one
-    row per partition to the reducer.
+    v = F.col("_v")
+    user_id = F.when(J.is_integer(J.json_type(v, feed.USER_ID)), J.get_long(v, feed.USER_ID))
+    created_at = J.get_string(v, "$.created_at")
+    text = J.clean_text(_lenient_text())
+    return {
+        "tweet_id": (J.get_long(v, feed.POST_ID), ()),
+        "user_id": (user_id, ()),
+        "retweet_count": (lenient_count(feed.RETWEETS), (feed.RETWEETS,)),
+        "favorite_count": (lenient_count(feed.FAVORITES), (feed.FAVORITES,)),
+        "fetched_at": (F.col("fetched_at"), ()),
+        "line_id": (F.col("line_id"), ()),
+        "has_counts": (J.is_number(_t(feed.RETWEETS)) & J.is_number(_t(feed.FAVORITES)), (feed.RETWEETS, feed.FAVORITES)),
+        "followers": (F.when(J.is_number(_t(feed.FOLLOWERS)), lenient_count(feed.FOLLOWERS)), (feed.FOLLOWERS,)),
+        "num_hashtags": (F.coalesce(J.array_size_at(v, feed.HASHTAGS), F.lit(0)).cast("bigint"), ()),
+        "created_at": (creation_time(created_at), ()),
+        "day": (creation_day(created_at), ()),
+        "full_text": (text, (feed.TEXT,)),
+        "text_length": (J.length_utf16(text), (feed.TEXT,)),
+        "user_followers": (lenient_count(feed.FOLLOWERS), (feed.FOLLOWERS,)),
+        "user_friends": (lenient_count(feed.FRIENDS), (feed.FRIENDS,)),
+        "tags": (hashtags(v), ()),
+    }
+
+
+def post_lines(lines: DataFrame, *names: str) -> DataFrame:
+    """The columns ``names`` of :func:`post_columns` for each feed line that is a JSON object with an integer ``id``."""
+    columns = {name: post_columns()[name] for name in names}
+    typed = dict.fromkeys(path for _, paths in columns.values() for path in paths)
+    parsed = feed.parse_feed(lines.select("line_id", "fetched_at", "line"), typed)
+    posts = parsed.where(F.col("_obj") & J.is_integer(J.json_type(F.col("_v"), feed.POST_ID)))
+    return posts.select(*[column.alias(name) for name, (column, _) in columns.items()])
+
+
+def latest_posts(lines: DataFrame, *names: str) -> DataFrame:
+    """One current row per post id: ``tweet_id``, the columns ``names`` and ``n_lines``, its number of lines.
+
+    The greatest fetched_at counts, then the greatest line_id.  ``max_by``
+    over a struct is a declarative aggregate, so Spark combines it map-side
+    before the shuffle and a re-fetched post never sends more than one row per
+    partition to the reducer.
     """
-    names = ("user_id", "retweet_count", "favorite_count", "fetched_at", "line_id")
+    names = names or ("user_id", "retweet_count", "favorite_count", "fetched_at", "line_id")
     winner = F.max_by(F.struct(*names), F.struct("fetched_at", "line_id")).alias("w")
-    posts = latest_post_lines(lines).groupBy("tweet_id").agg(winner, F.count(F.lit(1)).cast("bigint").alias("n_lines"))
+    rows = post_lines(lines, *dict.fromkeys(("tweet_id", "fetched_at", "line_id", *names)))
+    posts = rows.groupBy("tweet_id").agg(winner, F.count(F.lit(1)).cast("bigint").alias("n_lines"))
     return posts.select("tweet_id", *[f"w.{c}" for c in names], "n_lines")

@@ -23,10 +23,8 @@ AUTHOR_PRIOR = 3.0  # posts of average popularity that every author starts with
 
 def latest_post_features(lines: DataFrame) -> DataFrame:
     """Per current post: popularity and what is known of it when it appears."""
-    names = ("user_id", "retweet_count", "favorite_count", "num_hashtags", "followers", "text_length")
-    rows = X.latest_post_lines(lines).withColumn("text_length", F.length("full_text"))
-    latest = F.max_by(F.struct(*names), F.struct("fetched_at", "line_id")).alias("w")
-    posts = rows.groupBy("tweet_id").agg(latest).select("tweet_id", "w.*")
+    names = ("user_id", "retweet_count", "favorite_count", "num_hashtags", "followers", "full_text")
+    posts = X.latest_posts(lines, *names).withColumn("text_length", F.length("full_text"))
     return posts.select(
         "tweet_id",
         "user_id",

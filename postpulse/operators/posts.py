@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from postpulse.functions import json_values as J
 from postpulse.operators import extract as X
 from postpulse.operators.inference import top_class
 from postpulse.session import new_output_dir
-from postpulse.sources import feed
 
 POST_SCHEMA = (
     "tweet_id bigint, user_id bigint, retweet_count bigint, favorite_count bigint, num_hashtags bigint, "
@@ -50,7 +48,7 @@ def merge_posts(spark: SparkSession, table_dir: str, lines: DataFrame) -> None:
     """
     spark.createDataFrame([], POST_SCHEMA).write.mode("ignore").parquet(table_dir)
     table = _post_table(spark, table_dir)
-    new_lines = X.latest_post_lines(lines).withColumn("line_ids", F.array("line_id")).select(table.columns)
+    new_lines = X.post_lines(lines, *[c for c in table.columns if c != "line_ids"]).withColumn("line_ids", F.array("line_id")).select(table.columns)
     stored = new_output_dir(spark, "incoming-posts")
     _one_per_post(new_lines).write.parquet(stored)
     incoming = spark.read.parquet(stored).select(table.columns)
@@ -91,7 +89,8 @@ def author_engagement(lines: DataFrame) -> DataFrame:
     place = ("fetched_at", "line_id")
     popularity = (F.col("retweet_count") + F.col("favorite_count")).alias("popularity")
     known = F.when(F.col("followers").isNotNull(), F.struct(*place, "followers"))
-    per_post = X.latest_post_lines(lines).groupBy("tweet_id", "user_id").agg(
+    names = ("tweet_id", "user_id", "retweet_count", "favorite_count", "followers", *place)
+    per_post = X.post_lines(lines, *names).groupBy("tweet_id", "user_id").agg(
         F.max(F.struct(*place, popularity)).alias("line"), F.max(known).alias("known")
     )
     is_current = F.col("line") == F.max("line").over(Window.partitionBy("tweet_id"))
@@ -104,15 +103,21 @@ def author_engagement(lines: DataFrame) -> DataFrame:
     return authors.where("n_posts > 0").withColumn("popularity_per_follower", per_follower)
 
 
+def fetches(lines: DataFrame) -> DataFrame:
+    """Each fetch of a post with its popularity: ``tweet_id``, ``fetched_at``, ``popularity``.
+
+    Lines without both counts are skipped.  Of a post's lines fetched at the same time the last one counts.
+    """
+    popularity = F.col("retweet_count") + F.col("favorite_count")
+    rows = X.post_lines(lines, "tweet_id", "retweet_count", "favorite_count", "has_counts", "fetched_at", "line_id")
+    return rows.where("has_counts").groupBy("tweet_id", "fetched_at").agg(F.max_by(popularity, "line_id").alias("popularity"))
+
+
 def popularity_growth(lines: DataFrame) -> DataFrame:
     """What each post gained between one fetch and the next; lines without both counts are skipped."""
-    popularity = F.col("retweet_count") + F.col("favorite_count")
-    fetches = X.latest_post_lines(lines).where("has_counts").groupBy("tweet_id", "fetched_at").agg(
-        F.max_by(popularity, "line_id").alias("popularity")
-    )
     before = F.lag(F.struct("fetched_at", "popularity")).over(Window.partitionBy("tweet_id").orderBy("fetched_at"))
     micros = F.unix_micros("fetched_at") - F.unix_micros("before.fetched_at")
-    return fetches.withColumn("before", before).where("before IS NOT NULL").select(
+    return fetches(lines).withColumn("before", before).where("before IS NOT NULL").select(
         "tweet_id",
         "fetched_at",
         F.col("before.fetched_at").alias("previous_fetched_at"),
@@ -238,22 +243,8 @@ def hashtag_popularity(lines: DataFrame) -> DataFrame:
     combined map-side too, so a tag on a large share of all posts sends one
     partial row per partition to the shuffle.
     """
-    parsed = feed.parse_feed(lines.select("line_id", "fetched_at", "line"))
-    v = F.col("_v")
-    tags = F.transform(
-        F.try_variant_get(v, feed.HASHTAGS, "array<variant>"),
-        lambda t: F.lower(F.try_variant_get(t, "$.text", "string")),
-    )
-    post_lines = parsed.where(F.col("_obj") & J.is_integer(J.json_type(v, feed.POST_ID))).select(
-        J.get_long(v, feed.POST_ID).alias("tweet_id"),
-        F.struct("fetched_at", "line_id").alias("_order"),
-        F.struct(
-            F.array_distinct(F.filter(F.coalesce(tags, F.array()), lambda t: t.isNotNull())).alias("tags"),
-            (X.lenient_count(feed.RETWEETS) + X.lenient_count(feed.FAVORITES)).alias("popularity_score"),
-        ).alias("_post"),
-    )
-    current = post_lines.groupBy("tweet_id").agg(F.max_by("_post", "_order").alias("p"))
-    per_tag = current.select(F.explode("p.tags").alias("tag"), F.col("p.popularity_score").alias("popularity_score"))
+    current = X.latest_posts(lines, "tags", "retweet_count", "favorite_count")
+    per_tag = current.select(F.explode("tags").alias("tag"), (F.col("retweet_count") + F.col("favorite_count")).alias("popularity_score"))
     return per_tag.groupBy("tag").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_posts"),
         F.avg(F.col("popularity_score").cast("double")).alias("avg_popularity"),

@@ -69,7 +69,7 @@ def backfill_scores(
     spark.createDataFrame([], schema).write.mode("ignore").parquet(added_dir)
     added = spark.read.schema(schema).parquet(added_dir)
     complete = scores.where((F.size("sentiment") > 0) & (F.size("emotion") > 0)).select("tweet_id")
-    open_lines = X.latest_post_lines(lines).join(complete.union(added.select("tweet_id")), "tweet_id", "left_anti")
+    open_lines = X.post_lines(lines, "tweet_id", "full_text", "fetched_at", "line_id").join(complete.union(added.select("tweet_id")), "tweet_id", "left_anti")
     latest = F.max_by("full_text", F.struct("fetched_at", "line_id")).alias("full_text")
     found = classify_by_tokens(open_lines.groupBy("tweet_id").agg(latest), "tweet_id", weights)
     found.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(added_dir)

@@ -18,6 +18,8 @@ extractors with different rules:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ USER_ID = "$.user.id"
 COUNT_PATHS = (RETWEETS, FAVORITES, FOLLOWERS, FRIENDS)
 
 
-# Paths whose JSON type the readers test; each type is computed once per line.
+# Paths whose JSON type the strict reader tests; each type is computed once per line.
 TYPED_PATHS = (TEXT, RETWEETS, FAVORITES, ENTITIES, HASHTAGS, USER, FOLLOWERS, FRIENDS)
 
 
@@ -53,20 +55,26 @@ def type_column(path: str) -> str:
     return "_t_" + path.removeprefix("$.").replace(".", "_")
 
 
-def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_feed(lines: DataFrame, typed: Iterable[str] = (), line_col: str = "line") -> DataFrame:
     """Add ``_v`` (VARIANT), ``_one`` (one JSON value), ``_obj`` (one JSON object) and type columns.
 
     Every other column of ``lines`` is kept.  The JSON type of each path in
-    :data:`TYPED_PATHS` is its own column, projected once, so the several
-    tests that read a type (inside conditional expressions, which Spark's
+    ``typed`` is its own column, projected once, so the several tests that
+    read a type (inside conditional expressions, which Spark's
     common-subexpression elimination does not share) read the column instead
-    of walking the VARIANT again.
+    of walking the VARIANT again.  Name only the paths whose type is read:
+    Spark can't drop unused ones.
+
+    An object may repeat a key; the last value counts.  Spark reads this from
+    a setting of the session, which is set here.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    typed = tuple(typed)
     line = F.col(line_col)
     marked = lines.withColumn("_marked", J.parse_marked(line))
     one = J.is_one_json_value(line, F.col("_marked"))
     with_variant = marked.select(*lines.columns, J.value_of(F.col("_marked")).alias("_v"), one.alias("_one"))
-    types = [J.json_type(F.col("_v"), p).alias(type_column(p)) for p in TYPED_PATHS]
+    types = [J.json_type(F.col("_v"), p).alias(type_column(p)) for p in typed]
     parsed = with_variant.select("*", *types)
     parsed = parsed.withColumn("_obj", F.col("_one") & J.starts_as_object(line))
     # Catalyst pushes a filter below projections by inlining their expressions,
@@ -74,7 +82,7 @@ def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # filter cannot pass a generator whose output it reads, so the parsed
     # columns are re-emitted through a one-row generator: each line is parsed
     # once, and later filters on its columns run above that point.
-    derived = ["_v", "_one", *[type_column(p) for p in TYPED_PATHS], "_obj"]
+    derived = ["_v", "_one", *[type_column(p) for p in typed], "_obj"]
     kept = [c for c in lines.columns if c not in derived]
     return parsed.select(*kept, F.inline(F.array(F.struct(*derived))))
 
@@ -111,7 +119,7 @@ def strict_line_violations(lines: DataFrame) -> DataFrame:
     and ``bad_field`` (a known field of the wrong JSON type; counts must be
     integers or null).  Accepted lines are absent.
     """
-    parsed = parse_feed(lines.select("line_id", "src_file", "line_no", "line"))
+    parsed = parse_feed(lines.select("line_id", "src_file", "line_no", "line"), TYPED_PATHS)
     return (
         parsed.withColumn("reason", strict_reason())
         .where(F.col("reason").isNotNull())
@@ -121,7 +129,7 @@ def strict_line_violations(lines: DataFrame) -> DataFrame:
 
 def accepted_strict(lines: DataFrame) -> DataFrame:
     """Parsed lines the strict reader accepts (``_v`` kept for field reads)."""
-    return parse_feed(lines).where(strict_reason().isNull())
+    return parse_feed(lines, TYPED_PATHS).where(strict_reason().isNull())
 
 
 def _fail_on_rejected(parsed: DataFrame) -> DataFrame:
@@ -143,7 +151,7 @@ def scan_json_strict(lines: DataFrame) -> DataFrame:
     Absent keys, keys under an absent parent and explicit nulls are all NULL;
     ``hashtags`` holds each element of ``entities.hashtags`` rendered as JSON.
     """
-    parsed = _fail_on_rejected(parse_feed(lines.select("line_id", "line")))
+    parsed = _fail_on_rejected(parse_feed(lines.select("line_id", "line"), TYPED_PATHS))
     v = F.col("_v")
     hashtags = F.transform(F.try_variant_get(v, HASHTAGS, "array<variant>"), lambda x: F.to_json(x))
     return parsed.select(
@@ -167,7 +175,7 @@ def scan_json_lenient(lines: DataFrame) -> DataFrame:
     ``is_object`` tells whether the line is one JSON object.  For objects a
     field of the wrong JSON type is NULL.  The row count equals the input's.
     """
-    parsed = parse_feed(lines.select("line_id", "line"))
+    parsed = parse_feed(lines.select("line_id", "line"), (TEXT, *COUNT_PATHS))
     obj = F.col("_obj")
     v = F.col("_v")
     text = F.when(J.is_string(_t(TEXT)), J.get_string(v, TEXT))

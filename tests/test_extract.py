@@ -45,9 +45,9 @@ def test_strict_violation_reasons(spark):
 
 
 def test_a_line_must_be_one_json_value(spark):
-    one = ['{"a":1}', ' {"a":[1,2]}\t', '{"a":"]"}', "{}"]
-    # deliberately broken: more than one value, brackets that close too early, repeated keys
-    broken = ['{"a":1},{"b":2}', '{"a":1}]', '{"a":1}] [', '{"a":1}}', '{"a":1},2]', '{"a":1},', ",{}", '{"a":1,"a":2}', "{} //"]
+    one = ['{"a":1}', ' {"a":[1,2]}\t', '{"a":"]"}', "{}", '{"a":1,"a":2}']
+    # deliberately broken: more than one value, brackets that close too early
+    broken = ['{"a":1},{"b":2}', '{"a":1}]', '{"a":1}] [', '{"a":1}}', '{"a":1},2]', '{"a":1},', ",{}", "{} //"]
     found = feed.strict_line_violations(_lines(spark, dict(enumerate(one + broken)))).collect()
     assert {r.line_id: r.reason for r in found} == {i: "not_json" for i in range(len(one), len(one + broken))}
 
@@ -104,6 +104,17 @@ def test_written_features_read_back(spark, scratch):
     ]
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    line = '{"lang":"en","retweet_count":1,"retweet_count":4,"user":{"followers_count":2,"followers_count":3},"lang":"de"}'
+    for found in (X.extract_features_lenient(_lines(spark, {1: line})), X.extract_features_strict(_lines(spark, {1: line}))):
+        assert tuple(found.first()) == (1, "", 4, 0, 0, 0, 3, 0)
+
+
+def test_only_needed_fields_are_read(spark):
+    plan = X.clean_text(_lines(spark, GOOD))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") == 1 and "full_text" in plan and "count" not in plan
+
+
 def test_lenient_extraction_stays_in_the_jvm(spark):
     plan = X.extract_features_lenient(_lines(spark, GOOD))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
