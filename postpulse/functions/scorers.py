@@ -11,17 +11,17 @@ Two kinds are provided:
 * keyword stand-ins (:class:`KeywordScorer`), which need no model files and
   are used where no model is available.  They count whole-word cues and say
   nothing about real sentiment or emotion.
-* fitted Spark ML pipelines (:class:`PipelineTextClassifier`), which aren't
-  called from Python but applied with ``transform``, so that tokenising,
-  truncation and scoring run in the JVM.
+* linear models given as a weight per token and class
+  (:class:`TokenWeightScorer`).
 """
 
 from __future__ import annotations
 
+import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
 
 # Class order of the binary sentiment classifier.
 SENTIMENT_LABELS = ("NEGATIVE", "POSITIVE")
@@ -73,23 +73,26 @@ def stand_in_emotion() -> KeywordScorer:
     return KeywordScorer(EMOTION_LABELS, cues)
 
 
-# Column names a Spark ML text pipeline reads and writes.
-PIPELINE_TEXT = "full_text"
-PIPELINE_PROBABILITY = "probability"
+_TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 @dataclass(frozen=True)
-class PipelineTextClassifier:
-    """A fitted Spark ML ``PipelineModel`` over ``full_text`` with a ``probability`` vector output.
+class TokenWeightScorer:
+    """A linear classifier: a class's logit is its constant term plus the weights of the text's tokens.
 
-    Class ``i`` of the probability vector is ``labels[i]``.  The pipeline owns
-    its tokenising and any cut to a token limit.
+    ``weights`` gives each token's weight per class, in ``labels`` order; the
+    empty token holds the constant terms.  Tokens are what ASCII white space
+    separates, with A-Z in lower case, and count as often as they occur.
     """
 
-    pipeline: object
     labels: tuple[str, ...]
+    weights: dict[str, tuple[float, ...]]
 
-
-def load_text_model(model_dir: str, labels: tuple[str, ...]) -> PipelineTextClassifier:
-    """The fitted Spark ML pipeline stored in ``model_dir``."""
-    return PipelineTextClassifier(PipelineModel.load(model_dir), labels)
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        logits = np.zeros((len(texts), len(self.labels)))
+        for own, text in zip(logits, texts):
+            tokens = ["", *_TOKEN.findall(text.translate(_LOWER))]
+            own += np.sum([self.weights[t] for t in tokens if t in self.weights] or [[0.0] * len(own)], axis=0)
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
+        return odds / odds.sum(axis=1, keepdims=True)

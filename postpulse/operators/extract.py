@@ -140,6 +140,13 @@ def extract_features_lenient(lines: DataFrame, keep: tuple[str, ...] = ("line_id
     return parsed.select(*keep, *lenient_feature_columns())
 
 
+def features_with_media(lines: DataFrame) -> DataFrame:
+    """The seven lenient features of every line, and ``num_media``, the number of its media entries."""
+    parsed = feed.parse_feed(lines.select("line"), FEATURE_PATHS)
+    media = F.when(F.col("_obj"), J.array_size_at(F.col("_v"), "$.extended_entities.media"))
+    return parsed.select(*lenient_feature_columns(), F.coalesce(media, F.lit(0)).cast("bigint").alias("num_media"))
+
+
 def lenient_malformed_flag(lines: DataFrame) -> DataFrame:
     """``is_malformed``: the lenient all-zero row comes from the line itself, not its values."""
     parsed = feed.parse_feed(lines.select("line_id", "line"))

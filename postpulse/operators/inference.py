@@ -4,7 +4,7 @@
 single iterator pandas UDF: Spark streams Arrow record batches to the Python
 worker, the UDF cuts them into chunks of ``batch_size`` texts and calls each
 scorer on every chunk, so each row is scored exactly once per model and
-model state (for example an ONNX session) is loaded once per worker.  The
+model state is loaded once per worker.  The
 UDF returns only class probabilities; labels are attached and the winning
 class picked with JVM expressions afterwards.
 
@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,39 +68,17 @@ def top_class(scores: Column) -> Column:
     return F.when(best > 0, F.element_at(scores, best.cast("int")))
 
 
-def _pipeline_column(df: DataFrame, text_col: str, name: str, model: S.PipelineTextClassifier) -> DataFrame:
-    """Add ``name`` from a fitted Spark ML pipeline; its working columns are dropped again."""
-    columns = df.columns
-    staged = df.withColumn(S.PIPELINE_TEXT, F.col(text_col)) if text_col != S.PIPELINE_TEXT else df
-    scored = model.pipeline.transform(staged)
-    probabilities = vector_to_array(F.col(S.PIPELINE_PROBABILITY))
-    return scored.select(*columns, with_labels(probabilities, tuple(model.labels)).alias(name))
-
-
 def score_columns(
     df: DataFrame,
     text_col: str,
     scorers: dict[str, object],
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Add one ``array<struct<label, score>>`` column per scorer.
-
-    Python scorers all run in one Arrow-batched Python stage.  Spark ML
-    pipelines (:class:`~postpulse.functions.scorers.PipelineTextClassifier`)
-    run inside the JVM through ``transform``.
-    """
-    python_scorers = {n: s for n, s in scorers.items() if not isinstance(s, S.PipelineTextClassifier)}
-    scored = df
-    if python_scorers:
-        udf = _probabilities_udf(python_scorers, batch_size)
-        scored = scored.withColumn("_probs", udf(F.col(text_col)))
-        for name, scorer in python_scorers.items():
-            scored = scored.withColumn(name, with_labels(F.col("_probs").getField(name), tuple(scorer.labels)))
-        scored = scored.drop("_probs")
+    """Add one ``array<struct<label, score>>`` column per scorer; all run in one Arrow-batched Python stage."""
+    scored = df.withColumn("_probs", _probabilities_udf(scorers, batch_size)(F.col(text_col)))
     for name, scorer in scorers.items():
-        if name not in python_scorers:
-            scored = _pipeline_column(scored, text_col, name, scorer)
-    return scored
+        scored = scored.withColumn(name, with_labels(F.col("_probs").getField(name), tuple(scorer.labels)))
+    return scored.drop("_probs")
 
 
 def score_batches(
@@ -175,11 +152,3 @@ def augment(
         emotion.getField("score").alias("emotion_score"),
         popularity(F.col("retweet_count"), F.col("favorite_count")).alias("popularity_score"),
     )
-
-
-def model_scorers(sentiment_model_dir: str, emotion_model_dir: str) -> tuple[object, object]:
-    """Scorers for a sentiment and an emotion model folder (Spark ML pipelines)."""
-    return (
-        S.load_text_model(sentiment_model_dir, S.SENTIMENT_LABELS),
-        S.load_text_model(emotion_model_dir, S.EMOTION_LABELS),
-    )

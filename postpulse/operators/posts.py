@@ -17,6 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postpulse.operators import extract as X
+from postpulse.operators.asof import attach_valid
 from postpulse.operators.inference import top_class
 from postpulse.session import new_output_dir
 
@@ -126,6 +127,33 @@ def popularity_growth(lines: DataFrame) -> DataFrame:
     )
 
 
+def growth_curves(lines: DataFrame) -> DataFrame:
+    """Each post's popularity at every whole hour of its age: ``tweet_id``, ``age_hours``, ``popularity``.
+
+    Between two fetches popularity follows a straight line in time; before the
+    first and after the last there is no row.  The age counts from the creation
+    time in the post's latest line; posts without one are left out.
+    """
+    names = ("tweet_id", "fetched_at", "line_id", "created_at", "retweet_count", "favorite_count", "has_counts")
+    counted = F.when(F.col("has_counts"), F.col("retweet_count") + F.col("favorite_count"))
+    found = X.post_lines(lines, *names).groupBy("tweet_id", "fetched_at").agg(
+        F.max_by(counted, F.when(F.col("has_counts"), F.col("line_id"))).alias("popularity"),
+        F.max_by("created_at", "line_id").alias("created_at"),
+    )
+    created = F.max_by("created_at", "fetched_at").over(Window.partitionBy("tweet_id"))
+    age = (F.unix_micros("fetched_at") - F.unix_micros("created_at")) / 3.6e9
+    aged = found.withColumn("created_at", created).where("created_at IS NOT NULL AND popularity IS NOT NULL")
+    aged = aged.select("tweet_id", age.alias("age"), F.col("popularity").cast("double").alias("popularity"))
+    following = F.lead(F.struct("age", "popularity")).over(Window.partitionBy("tweet_id").orderBy("age")).alias("next")
+    first = F.ceil("age")
+    # up to the next fetch, which gives the value at its own time; the last fetch only gives that
+    last = F.coalesce(F.ceil("next.age") - 1, F.floor("age"))
+    hours = aged.select("*", following).withColumn("age_hours", F.explode(F.when(first <= last, F.sequence(first, last))))
+    part = (F.col("age_hours") - F.col("age")) / (F.col("next.age") - F.col("age"))
+    grown = F.when(F.col("age_hours") > F.col("age"), part * (F.col("next.popularity") - F.col("popularity"))).otherwise(0.0)
+    return hours.select("tweet_id", "age_hours", (F.col("popularity") + grown).alias("popularity"))
+
+
 def latest_scoring(scores: DataFrame) -> DataFrame:
     """The scoring per post with the greatest (scored_at, score_id)."""
     pick = F.max_by(F.struct("score_id", "sentiment", "emotion"), F.struct("scored_at", "score_id"))
@@ -166,6 +194,18 @@ def score_version_changes(scores: DataFrame) -> DataFrame:
     return complete.groupBy("model", "from_version", "to_version", "from_label", "to_label").agg(F.count("*").alias("n"))
 
 
+def score_at_fetch(fetched: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each line of a post with the scoring that was valid when it was fetched, so past reports can be reproduced.
+
+    ``fetched`` has ``line_id``, ``tweet_id`` and ``fetched_at``, and is read twice.
+    """
+    # only the winning labels are shuffled, not whole score arrays
+    labels = [top_class(F.col(m)).getField("label").alias(f"{m}_label") for m in ("sentiment", "emotion")]
+    begun = scores.select("tweet_id", "score_id", "model_version", "scored_at", *labels)
+    found = attach_valid(fetched, begun, "tweet_id", "fetched_at", "scored_at", "score_id")
+    return found.select(*fetched.columns, *[f"valid.{c}" for c in begun.columns if c != "tweet_id"])
+
+
 def model_scores_attach(current: DataFrame, scores: DataFrame) -> DataFrame:
     """Each current post with its latest scoring's winning classes and its popularity."""
     # only the winning classes are shuffled, not whole score arrays

@@ -9,10 +9,12 @@ text are combined before they are shuffled.
 from __future__ import annotations
 
 import string
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.scorers import TokenWeightScorer
 from postpulse.operators import extract as X
 
 
@@ -54,6 +56,26 @@ def classify_by_tokens(texts: DataFrame, key: str, weights: DataFrame) -> DataFr
     return sums.select(*found)
 
 
+def token_scorers(weights: DataFrame, most_rows: int = 1_000_000) -> dict[str, TokenWeightScorer]:
+    """A scorer per model in ``weights``, for batched scoring; its classes are in alphabetical order.
+
+    Scorers travel to every Python worker, so a table of more than
+    ``most_rows`` weights is refused; :func:`classify_by_tokens` has no limit.
+    """
+    rows = weights.groupBy("model", "label", "token").agg(F.max("weight").alias("weight")).limit(most_rows + 1).collect()
+    if len(rows) > most_rows:
+        raise ValueError(f"more than {most_rows} token weights")
+    found = {}
+    for model in {r["model"] for r in rows}:
+        own = [r for r in rows if r["model"] == model]
+        labels = sorted({r["label"] for r in own})
+        table = defaultdict(lambda n=len(labels): [0.0] * n)
+        for r in own:
+            table[r["token"]][labels.index(r["label"])] = r["weight"]
+        found[model] = TokenWeightScorer(tuple(labels), {token: tuple(w) for token, w in table.items()})
+    return found
+
+
 def backfill_scores(
     spark: SparkSession, lines: DataFrame, scores: DataFrame, weights: DataFrame, added_dir: str, run: str
 ) -> DataFrame:

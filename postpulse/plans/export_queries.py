@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text_lines as TL
 from postpulse.operators import audit, regression, stats
+from postpulse.operators.median_regression import median_fit
 from postpulse.sources import export_records as R
 from postpulse.session import shared_dir
 from postpulse.sources.tables import read_table
@@ -169,6 +170,13 @@ def ols_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return regression.model_row(spark, regression.ols_fit(_split(spark, base_dir)[0]))
 
 
+def median_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What drives the popularity of a typical post: the fit with the least absolute errors, and its loss."""
+    model = median_fit(_split(spark, base_dir)[0])
+    losses = [F.lit(model[c]).alias(c) for c in ("loss", "constant_loss")]
+    return regression.model_row(spark, model).select("*", *losses)
+
+
 def ols_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = _split(spark, base_dir)
     return regression.ols_predict(test, regression.ols_fit(train))

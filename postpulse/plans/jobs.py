@@ -18,6 +18,7 @@ from postpulse.operators import extract as X
 from postpulse.operators import inference as I
 from postpulse.operators import regression as M
 from postpulse.operators import stats
+from postpulse.operators.token_scores import token_scorers
 from postpulse.session import new_output_dir, shared_dir
 from postpulse.sources import csv_export as C
 from postpulse.sources import export_records as R
@@ -184,6 +185,16 @@ def sink_augmented_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.read_augmented_csv(spark, out)
 
 
+def media_label_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole feed as a labelled export with media counts, written under dir/tweets_augmented and read back."""
+    out = new_output_dir(spark, "media-export")
+    scorers = token_scorers(read_table(spark, base_dir, "text_model"))
+    features = X.features_with_media(read_table(spark, base_dir, "tweet_lines"))
+    labelled = I.augment(features, scorers["sentiment"], scorers["emotion"])
+    C.sink_augmented_csv(labelled, out, columns=C.AUGMENTED_WITH_MEDIA)
+    return C.read_augmented_csv(spark, out, C.AUGMENTED_WITH_MEDIA)
+
+
 def augment_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     records = R.scan_features_csv(read_table(spark, base_dir, "feature_csv_lines"))
     return augment_summary(spark, records.drop("file", "line_no"), new_output_dir(spark, "augment-summary"))

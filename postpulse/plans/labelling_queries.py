@@ -1,9 +1,8 @@
 """Queries that label post texts and summarise the labelled rows, each taking (spark, base_dir).
 
 Labelled rows are the features export's records (rebuilt from
-``feature_csv_lines``) scored by the keyword stand-in scorers, which run
-where no model files are available.  :func:`augment_with_models` and the
-``classify_*_with`` functions take fitted Spark ML pipelines instead.
+``feature_csv_lines``) scored by the keyword stand-in scorers, or, in the
+queries named ``model``, by the linear models in the table ``text_model``.
 """
 
 from __future__ import annotations
@@ -11,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions import scorers as S
 from postpulse.operators import inference as I
 from postpulse.operators import stats
+from postpulse.operators.token_scores import token_scorers
 from postpulse.sources import export_records as R
 from postpulse.sources.tables import read_table
 
@@ -68,22 +67,21 @@ def engagement_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.engagement_report(augment(spark, base_dir))
 
 
-def augment_with_models(spark: SparkSession, base_dir: str, sentiment_dir: str, emotion_dir: str) -> DataFrame:
-    """Label every features row with the models stored in the two folders.
+def _supplied(spark: SparkSession, base_dir: str) -> dict:
+    return token_scorers(read_table(spark, base_dir, "text_model"))
 
-    The models are fitted Spark ML pipelines, which own their truncation.
-    """
-    sentiment, emotion = I.model_scorers(sentiment_dir, emotion_dir)
-    return I.augment(features_records(spark, base_dir), sentiment, emotion)
 
+def classify_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Winning sentiment class of each features row and its probability, from the supplied token weights."""
+    return I.classify_sentiment(features_records(spark, base_dir), _supplied(spark, base_dir)["sentiment"])
 
-def classify_sentiment_with(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
-    """Winning sentiment class and probability of each features row under the model in ``model_dir``."""
-    model = S.load_text_model(model_dir, S.SENTIMENT_LABELS)
-    return I.classify_sentiment(features_records(spark, base_dir), model)
 
+def classify_emotion_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top emotion of each features row and its probability, from the supplied token weights."""
+    return I.classify_emotion(features_records(spark, base_dir), _supplied(spark, base_dir)["emotion"])
 
-def classify_emotion_with(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
-    """Top emotion and probability of each features row under the model in ``model_dir``."""
-    model = S.load_text_model(model_dir, S.EMOTION_LABELS)
-    return I.classify_emotion(features_records(spark, base_dir), model)
+
+def augment_with_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every features row with popularity and the classes of the supplied models, scored in batches of 256 texts."""
+    scorers = _supplied(spark, base_dir)
+    return I.augment(features_records(spark, base_dir), scorers["sentiment"], scorers["emotion"])

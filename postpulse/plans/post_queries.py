@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.operators import extract as X
-from postpulse.operators import forecast, posts, token_scores
-from postpulse.session import new_output_dir
+from postpulse.operators import forecast, hashtags, posts, resampling, token_scores
+from postpulse.operators.matching import ALIKE, hashtag_effect
+from postpulse.session import new_output_dir, shared_dir
 from postpulse.sources.tables import read_table
 
 
@@ -41,6 +43,11 @@ def popularity_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.popularity_growth(read_table(spark, base_dir, "tweet_lines"))
 
 
+def growth_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Popularity of every post at each whole hour of its age, so that posts fetched at different times compare."""
+    return posts.growth_curves(read_table(spark, base_dir, "tweet_lines"))
+
+
 def score_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label only current posts without a complete stored scoring, so that none is scored twice."""
     tables = [read_table(spark, base_dir, name) for name in ("tweet_lines", "model_scores", "text_model")]
@@ -78,6 +85,46 @@ def score_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.score_version_changes(_scores(spark, base_dir))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written once, so that several steps can read it without parsing the feed again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def score_at_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The classes that were valid at each fetch of a post, so that past reports can be reproduced."""
+    fetched = X.post_lines(read_table(spark, base_dir, "tweet_lines"), "line_id", "tweet_id", "fetched_at")
+    return posts.score_at_fetch(_stored(fetched), _scores(spark, base_dir))
+
+
+def popularity_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean popularity per stored class with a 95% interval, to tell real differences from chance."""
+    attached = model_scores_attach(spark, base_dir)
+    labels = [F.struct(F.lit(d).alias("dimension"), F.col(f"{d}_label").alias("key")) for d in ("sentiment", "emotion")]
+    rows = attached.select("popularity_score", F.inline(F.array(*labels))).where("key IS NOT NULL")
+    found = resampling.mean_intervals(rows, ["dimension", "key"], "popularity_score")
+    return found.withColumnsRenamed({"mean": "avg_popularity", "n": "n_posts"})
+
+
+def hashtag_effect_matched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Popularity with and without hashtags among posts of similar length and reach."""
+    names = ("retweet_count", "favorite_count", "num_hashtags", *ALIKE)
+    return hashtag_effect(X.latest_posts(read_table(spark, base_dir, "tweet_lines"), *names))
+
+
+def hashtag_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When hashtags suddenly took off, compared with their usual share of posts."""
+    return hashtags.hashtag_bursts(_stored(X.latest_posts(read_table(spark, base_dir, "tweet_lines"), "created_at", "tags")))
+
+
+def author_reach_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authors behind each hashtag over seven days, answered from summaries that are stored per tag and day."""
+    current = X.latest_posts(read_table(spark, base_dir, "tweet_lines"), "user_id", "day", "tags")
+    out = new_output_dir(spark, "tag-authors")
+    hashtags.summarize_authors(current).write.parquet(out)
+    return hashtags.author_reach(spark.read.parquet(out))
+
+
 def engagement_report_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.engagement_report_model_scores(model_scores_attach(spark, base_dir))
 
