@@ -62,6 +62,11 @@ def json_type(parsed: Column, path: str) -> Column:
     )
 
 
+def scalar_type(parsed: Column, path: str) -> Column:
+    """The same as :func:`json_type`, cheaper where the value is usually neither an object nor an array."""
+    return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+
+
 def is_string(t: Column) -> Column:
     return F.coalesce(t == "STRING", F.lit(False))
 

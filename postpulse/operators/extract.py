@@ -232,7 +232,7 @@ def creation_day(created_at: Column) -> Column:
 def hashtags(parsed: Column) -> Column:
     """The texts of a parsed line's hashtags in lower case, each once; entries without a text are left out."""
     entries = F.try_variant_get(parsed, feed.HASHTAGS, "array<variant>")
-    named = F.filter(entries, lambda t: J.is_string(J.json_type(t, "$.text")))
+    named = F.filter(entries, lambda t: J.is_string(J.scalar_type(t, "$.text")))
     tags = F.array_distinct(F.transform(named, lambda t: F.lower(J.get_string(t, "$.text"))))
     return F.filter(F.coalesce(tags, F.array().cast("array<string>")), lambda t: t != "")
 
@@ -245,7 +245,7 @@ def post_columns() -> dict[str, tuple[Column, tuple[str, ...]]]:
     has no number.
     """
     v = F.col("_v")
-    user_id = F.when(J.is_integer(J.json_type(v, feed.USER_ID)), J.get_long(v, feed.USER_ID))
+    user_id = F.when(J.is_integer(J.scalar_type(v, feed.USER_ID)), J.get_long(v, feed.USER_ID))
     created_at = J.get_string(v, "$.created_at")
     text = J.clean_text(_lenient_text())
     return {
@@ -273,7 +273,7 @@ def post_lines(lines: DataFrame, *names: str) -> DataFrame:
     columns = {name: post_columns()[name] for name in names}
     typed = dict.fromkeys(path for _, paths in columns.values() for path in paths)
     parsed = feed.parse_feed(lines.select("line_id", "fetched_at", "line"), typed)
-    posts = parsed.where(F.col("_obj") & J.is_integer(J.json_type(F.col("_v"), feed.POST_ID)))
+    posts = parsed.where(F.col("_obj") & J.is_integer(J.scalar_type(F.col("_v"), feed.POST_ID)))
     return posts.select(*[column.alias(name) for name, (column, _) in columns.items()])
 
 

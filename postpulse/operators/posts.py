@@ -2,9 +2,9 @@
 
 The feed repeats posts: exact copies of a line and later re-fetches with
 grown counts.  The current row of a post is its latest fetch.
-:func:`merge_posts` keeps these rows in a table divided by creation day.  Each
-row remembers the ids of its post's lines, so merging the same lines again
-changes nothing, and batches may arrive in any order.
+:func:`merge_posts` keeps these rows in a table divided by creation day, beside
+a table of the lines seen, so merging the same lines again changes nothing,
+and batches may arrive in any order.
 
 Stored scorings attach to posts the same way: the latest scoring per post
 is a map-side combined ``max_by``, joined to the current rows on the post id.
@@ -12,6 +12,8 @@ is a map-side combined ``max_by``, joined to the current rows on the post id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -19,40 +21,40 @@ from pyspark.sql import functions as F
 from postpulse.operators import extract as X
 from postpulse.operators.asof import attach_valid
 from postpulse.operators.inference import top_class
-from postpulse.session import new_output_dir
 
 POST_SCHEMA = (
     "tweet_id bigint, user_id bigint, retweet_count bigint, favorite_count bigint, num_hashtags bigint, "
-    "fetched_at timestamp, line_id bigint, line_ids array<bigint>, day date"
+    "fetched_at timestamp, line_id bigint, day date"
 )
 
 
-def _post_table(spark: SparkSession, table_dir: str) -> DataFrame:
+def merged_posts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current posts of the tables at ``table_dir``."""
     # a day that lost all its posts holds one row without an id
-    return spark.read.schema(POST_SCHEMA).parquet(table_dir).where("tweet_id IS NOT NULL")
+    return spark.read.schema(POST_SCHEMA).parquet(f"{table_dir}/posts").where("tweet_id IS NOT NULL")
 
 
 def _one_per_post(rows: DataFrame) -> DataFrame:
-    names = [c for c in rows.columns if c not in ("tweet_id", "line_ids")]
+    names = [c for c in rows.columns if c != "tweet_id"]
     latest = F.max_by(F.struct(*names), F.struct("fetched_at", "line_id")).alias("w")
-    line_ids = F.array_distinct(F.flatten(F.collect_list("line_ids"))).alias("line_ids")
-    return rows.groupBy("tweet_id").agg(latest, line_ids).select("tweet_id", "w.*", "line_ids")
+    return rows.groupBy("tweet_id").agg(latest).select("tweet_id", "w.*")
 
 
 def merge_posts(spark: SparkSession, table_dir: str, lines: DataFrame) -> None:
-    """Merge feed lines into the table of current posts at ``table_dir``, which is created if missing.
+    """Merge feed lines into the tables below ``table_dir``, which are created if missing.
 
-    The table has one row per post.  A later fetch replaces the row, also when
+    ``posts`` has one row per post.  A later fetch replaces the row, also when
     it moves the post to another day.  Only days that gain, lose or change
-    posts are rewritten.  A row holds its post's line ids, so its size grows
-    with how often the post was fetched.
+    posts are rewritten.  ``lines`` keeps what was read of every line, one folder
+    for each merge, so a post's row doesn't grow with its fetches.  Lines that
+    are merged again are stored again but count once.
     """
-    spark.createDataFrame([], POST_SCHEMA).write.mode("ignore").parquet(table_dir)
-    table = _post_table(spark, table_dir)
-    new_lines = X.post_lines(lines, *[c for c in table.columns if c != "line_ids"]).withColumn("line_ids", F.array("line_id")).select(table.columns)
-    stored = new_output_dir(spark, "incoming-posts")
-    _one_per_post(new_lines).write.parquet(stored)
-    incoming = spark.read.parquet(stored).select(table.columns)
+    spark.createDataFrame([], POST_SCHEMA).write.mode("ignore").parquet(f"{table_dir}/posts")
+    table = merged_posts(spark, table_dir)
+    stored = f"{table_dir}/lines/merge={uuid.uuid4().hex}"
+    X.post_lines(lines, *table.columns).write.parquet(stored)
+    incoming = spark.read.schema(POST_SCHEMA).parquet(stored)
+
     held = table.join(incoming.select("tweet_id"), "tweet_id", "left_semi")
     days = incoming.select("day").union(held.select("day")).distinct().collect()
     if not days:
@@ -63,13 +65,14 @@ def merge_posts(spark: SparkSession, table_dir: str, lines: DataFrame) -> None:
     merged = _one_per_post(table.where(touched).unionByName(incoming))
     emptied = spark.createDataFrame(days, "day date")
     rows = merged.unionByName(emptied, allowMissingColumns=True).hint("rebalance", "day")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_dir)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{table_dir}/posts")
 
 
 def current_posts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The posts of the table at ``table_dir``; ``n_lines`` counts the lines merged into each."""
-    n_lines = F.size("line_ids").cast("bigint").alias("n_lines")
-    return _post_table(spark, table_dir).select("*", n_lines).drop("line_ids")
+    """The posts of the tables at ``table_dir``; ``n_lines`` counts the lines merged into each."""
+    lines = spark.read.schema("tweet_id bigint, line_id bigint").parquet(f"{table_dir}/lines")
+    n_lines = lines.groupBy("tweet_id").agg(F.count_distinct("line_id").alias("n_lines"))
+    return merged_posts(spark, table_dir).join(n_lines, "tweet_id")
 
 
 def daily_engagement(posts: DataFrame) -> DataFrame:

@@ -16,21 +16,21 @@ def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "model_scores")
 
 
-def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
+def _merged(spark: SparkSession, base_dir: str) -> str:
     table_dir = new_output_dir(spark, "posts")
     posts.merge_posts(spark, table_dir, read_table(spark, base_dir, "tweet_lines"))
-    return posts.current_posts(spark, table_dir)
+    return table_dir
 
 
 def latest_tweet_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feed merged into a table of current posts, the latest fetch winning."""
     names = ("tweet_id", "user_id", "retweet_count", "favorite_count", "fetched_at", "line_id", "n_lines")
-    return _merged(spark, base_dir).select(*names)
+    return posts.current_posts(spark, _merged(spark, base_dir)).select(*names)
 
 
 def daily_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feed merged into a table of posts by creation day, and the engagement of each day."""
-    return posts.daily_engagement(_merged(spark, base_dir))
+    return posts.daily_engagement(posts.merged_posts(spark, _merged(spark, base_dir)))
 
 
 def author_engagement(spark: SparkSession, base_dir: str) -> DataFrame:

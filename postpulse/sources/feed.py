@@ -41,6 +41,9 @@ USER_ID = "$.user.id"
 COUNT_PATHS = (RETWEETS, FAVORITES, FOLLOWERS, FRIENDS)
 
 
+# Paths of objects and arrays; the others hold text or numbers.
+CONTAINERS = (ENTITIES, HASHTAGS, USER)
+
 # Paths whose JSON type the strict reader tests; each type is computed once per line.
 TYPED_PATHS = (TEXT, RETWEETS, FAVORITES, ENTITIES, HASHTAGS, USER, FOLLOWERS, FRIENDS)
 
@@ -74,7 +77,7 @@ def parse_feed(lines: DataFrame, typed: Iterable[str] = (), line_col: str = "lin
     marked = lines.withColumn("_marked", J.parse_marked(line))
     one = J.is_one_json_value(line, F.col("_marked"))
     with_variant = marked.select(*lines.columns, J.value_of(F.col("_marked")).alias("_v"), one.alias("_one"))
-    types = [J.json_type(F.col("_v"), p).alias(type_column(p)) for p in typed]
+    types = [(J.json_type if p in CONTAINERS else J.scalar_type)(F.col("_v"), p).alias(type_column(p)) for p in typed]
     parsed = with_variant.select("*", *types)
     parsed = parsed.withColumn("_obj", F.col("_one") & J.starts_as_object(line))
     # Catalyst pushes a filter below projections by inlining their expressions,

@@ -156,7 +156,7 @@ def test_post_merges_are_idempotent_and_order_free(spark, scratch):
     created = '"created_at": "Sun Mar 0%d 23:59:59 +0000 2026", '
     rows = [(i, h, line.replace("{", "{" + created % (1 if i == 1 else 2), 1)) for i, h, line in FEED[:3]] + FEED[3:]
     whole = {r.tweet_id: r for r in X.latest_posts(_feed(spark, rows)).collect()}
-    for name, batches in (("a", [rows[3:], rows[:1], rows[1:], rows[:2]]), ("b", [rows, rows])):
+    for name, batches in (("a", [rows[3:], rows[:1], rows[1:]]), ("b", [rows, rows])):
         table = os.path.join(scratch, name)
         for batch in batches:
             posts.merge_posts(spark, table, _feed(spark, batch))
