@@ -169,7 +169,8 @@ def _containers_of_parts(parts: list[_Part]) -> list[tuple[int, int]]:
     """Furniture and article containers around the text of each part, its own included.
 
     What is only likely to be furniture is none if it holds the page's <main>, a whole <article>, or
-    nearly all of the page's text.  Holders come before the parts they hold.
+    nearly all of the page's text, or if it is a long text inside an article, such as a section on
+    "social-impact".  Holders come before the parts they hold.
     """
     for part in reversed(parts[1:]):
         holder = parts[part.holder]
@@ -182,8 +183,9 @@ def _containers_of_parts(parts: list[_Part]) -> list[tuple[int, int]]:
     for part in parts[1:]:
         most = part.words >= _TEXT_WORDS and 10 * part.words >= 9 * parts[0].words
         wraps = part.furniture < _SURE and part.has_main or part.furniture == _LIKELY and (part.has_article or most)
-        is_furniture = part.furniture > 0 and not wraps
         furniture, article = found[part.holder]
+        section = part.furniture == _LIKELY and part.tag != "form" and article and part.words >= _TEXT_WORDS
+        is_furniture = part.furniture > 0 and not wraps and not section
         found.append((furniture + is_furniture, article + (part.article and not is_furniture)))
     return found
 

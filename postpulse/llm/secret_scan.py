@@ -2,6 +2,7 @@
 
 The lexer reads ``name = literal`` pairs as source code, JSON, YAML, INI and shell files write them.
 A name given as a value passes its constant on, so a literal also answers for the names it reaches.
+Without quotes only the whole value of a configuration line is a literal, unless it is a word or a dotted name.
 A literal is reported when the most sensitive of these names and its own randomness speak for a
 secret.
 """
@@ -36,6 +37,9 @@ _PAIR = re.compile(
     re.ASCII,
 )
 _PIECE = re.compile(_STRING)
+# what may follow a value without quotes in a configuration line, and what names something instead of holding it
+_LINE_END = re.compile(r"[\x20\t]*(?:\Z|[#;\r]|//)")
+_REFERENCE = re.compile(r"[A-Za-z_-]+|[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+", re.ASCII)
 _SEPARATOR = re.compile("[:=]")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -107,8 +111,12 @@ def secret_literals(text: str) -> Iterator[Span]:
                 pieces = [(p.start() + 1, p.end() - 1) for p in _PIECE.finditer(text, at, pair.end())]
                 whole = "".join(text[a:b] for a, b in pieces)
                 held = [(a, b, whole) for a, b in pieces]
-            else:
-                held = literals.get(value) or [(at, at + len(value), value)]
+            elif value in literals:
+                held = literals[value]
+            elif _LINE_END.match(text, pair.end(), end) and not _REFERENCE.fullmatch(value):
+                held = [(at, at + len(value), value)]
+            else:  # a call, another name or a plain word
+                held = []
             literals[name] = held
             for literal in held:
                 targets[literal] = max(targets.get(literal, 0.0), sensitivity(name))

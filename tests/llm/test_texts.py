@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +98,33 @@ def test_secrets_found_through_assignments():
     assert [(s.kind, text[s.start : s.end]) for s in find_secrets(text)] == [("literal", "q8Zr2Lm9"), ("literal", "Xw4Tn7Vb")]
 
 
+# invented credentials
+def test_only_literals_are_secrets():
+    code = """auth_key = settings.AUTH_KEY
+private_key = load_private_key(path9)
+db_pwd = os.environ["DB_PWD_2"]
+auth_secret_name: production
+auth_key = client2.auth_key9, 5
+salt_key = oauth2_key9 if x else y
+"""
+    assert find_secrets(code) == []
+    text = "DB_PWD=q8Zr2Lm9Xw4T\nauth_key: Hn5Kd8Vc2Qs7  # made up\r\n"
+    assert [text[s.start : s.end] for s in find_secrets(text)] == ["q8Zr2Lm9Xw4T", "Hn5Kd8Vc2Qs7"]
+
+
+# invented credentials
+def test_fixed_patterns_equal_a_plain_scan():
+    chance = random.Random(9)
+    parts = ["password", "API_KEY", "token", "'", '"', " ", "=", ":", "\n", "AKIA", "A1B2C3D4E5F6", "0123456789abcdef" * 2, "Zz9", "é", "x.y-z/", "secret"]
+    assign = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+    for _ in range(400):
+        text = "".join(chance.choices(parts, k=30))
+        plain = [("assign", *m.span()) for m in assign.finditer(text) if len(m[1]) >= 8]
+        plain += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        plain += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        assert sorted(plain) == sorted(s[:3] for s in find_secrets(text) if s.kind != "literal")
+
+
 # invented credentials
 def test_secrets_of_a_very_long_text():
     pair = 'token = "q8Zr2Lm9Xw4T"\ndb_pwd = "Hn5Kd8Vc2Qs7"\n'
@@ -187,6 +216,13 @@ def test_text_after_elements_without_text(mark, shown):
     assert main_text(f"<p>{text}{mark}</p><p>{text}</p>") == f"{text}{shown}".strip() + f"\n{text.strip()}"
 
 
+@pytest.mark.parametrize("name", ["social-impact", "share-price", "related-work"])
+def test_long_sections_of_an_article_stay(name):
+    text = ("words of the story " * 30).strip()
+    page = f"<article><h1>Title</h1><p>{text}</p><section class='{name}'><h2>More</h2><p>{text}</p></section><div class='social-share'>Share this</div></article>"
+    assert main_text(page) == f"Title\n{text}\nMore\n{text}"
+
+
 def test_lone_notices_and_forms_are_no_main_text():
     assert main_text("<div id='root'></div><div class='cookie-banner'>We use cookies to serve you better.</div>") == ""
     assert main_text("<form><label>Name</label><input name='n'></form>") == ""
