@@ -6,7 +6,7 @@ of byte codes, so a window of any width costs two look-ups, and nothing loops ov
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,8 @@ import pyarrow as pa
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _WHITE_SPACE = np.zeros(256, bool)
 _WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# codes hashed at a time
+BLOCK = 1 << 20
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -31,30 +33,43 @@ _LOWER_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 
 
 def _power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and base**-i modulo 2**64 for i below n."""
-    if base not in _powers or len(_powers[base][0]) < n:
-        size = 1 << max(16, int(n).bit_length())
-        made = []
-        for factor in (base, pow(base, -1, 1 << 64)):
-            table = np.full(size, factor, np.uint64)
-            table[0] = 1
-            made.append(np.multiply.accumulate(table))
+    """base**i and base**-i modulo 2**64 for i below n; only tables for a usual block are kept."""
+    if base in _powers and len(_powers[base][0]) >= n:
+        forward, back = _powers[base]
+        return forward[:n], back[:n]
+    made = []
+    for factor in (base, pow(base, -1, 1 << 64)):
+        table = np.full(max(n, BLOCK + 1), factor, np.uint64)
+        table[0] = 1
+        made.append(np.multiply.accumulate(table, out=table))
+    if n <= BLOCK + 1:
         _powers[base] = tuple(made)
-    forward, back = _powers[base]
-    return forward[:n], back[:n]
+    return made[0][:n], made[1][:n]
 
 
-def _hash_codes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Position-independent hashes of codes[start:end]."""
-    forward, back = _power_tables(base, len(codes) + 1)
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * forward[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * back[starts])
+def _hash_codes(codes: Callable[[int, int], np.ndarray], starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+    """Position-independent hashes of the ranges of codes from ``starts`` to ``ends``, both ascending.
+
+    ``codes`` gives the codes between two places.  They are taken block by block, to bound the arrays made of them.
+    """
+    found = np.empty(len(starts), np.uint64)
+    a = 0
+    while a < len(starts):
+        first = int(starts[a])
+        b = max(a + 1, int(np.searchsorted(ends, first + BLOCK, "right")))
+        part = codes(first, int(ends[b - 1]))
+        forward, back = _power_tables(base, len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * forward[:-1], out=sums[1:])
+        begin = starts[a:b] - first
+        found[a:b] = mix((sums[ends[a:b] - first] - sums[begin]) * back[begin])
+        a = b
+    return found
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the byte ranges data[start:end]; equal ranges have equal hashes wherever they stand."""
-    return _hash_codes(_BYTE_CODES[data], starts, ends, _BASES[0])
+    """Hashes of the byte ranges data[start:end], in ascending order; equal ranges have equal hashes wherever they stand."""
+    return _hash_codes(lambda a, b: _BYTE_CODES[data[a:b]], starts, ends, _BASES[0])
 
 
 @dataclass
@@ -71,7 +86,7 @@ class Words:
         """First words and hashes of all runs of ``width`` words that lie within one text."""
         lasts = np.repeat(self.first[1:], self.counts())
         starts = np.flatnonzero(np.arange(len(self.hashes)) + width <= lasts)
-        return starts, _hash_codes(self.hashes, starts, starts + width, _BASES[1])
+        return starts, _hash_codes(lambda a, b: self.hashes[a:b], starts, starts + width, _BASES[1])
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +111,8 @@ def hash_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
-    codes = (_LOWER_CODES if lower else _BYTE_CODES)[data]
-    return Words(_hash_codes(codes, starts, ends, _BASES[0]), np.searchsorted(starts, offsets))
+    codes = _LOWER_CODES if lower else _BYTE_CODES
+    return Words(_hash_codes(lambda a, b: codes[data[a:b]], starts, ends, _BASES[0]), np.searchsorted(starts, offsets))
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:

@@ -115,8 +115,10 @@ def test_documents_without_an_id_of_their_own_stay(spark, docs_of):
     a, b, c, d = (" ".join(made_up_words(seed, 60)) for seed in range(20, 24))
     rows = [(1, a), (1, a), (1, b), (2, c), (None, d), (None, d), (None, c)]
     for some in (rows, [r for r in rows if r != (1, b)]):
-        kept = keep_one_of_near_copies(spark, docs_of(some), "").select("doc_id", "text").collect()
-        assert Counter(map(tuple, kept)) == Counter(set(some) - {(None, c)})
+        docs = docs_of(some).selectExpr("*", "5 as first", "'k' as _key", "6 as key")  # names that the stage uses too
+        kept = keep_one_of_near_copies(spark, docs, "")
+        assert kept.columns == docs.columns and {tuple(r) for r in kept.select("first", "_key", "key").collect()} == {(5, "k", 6)}
+        assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(set(some) - {(None, c)})
 
 
 def test_near_copies_beside_blank_texts(docs_of):
