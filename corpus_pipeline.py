@@ -35,17 +35,19 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Rows equal in id and text are one document.  Rows without an id, and further texts of an id that has
     several, are documents of their own; in a group they come after those with an id to themselves.
     """
+    # the struct keeps the documents' columns apart from those made here
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
     text_hash = F.xxhash64("text")
     other = F.expr("xxhash64(doc_id, text) & 4611686018427387903 | 4611686018427387904")  # above usual ids
-    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text_hash).alias("first"), F.max(text_hash).alias("last"))
+    texts = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min(text_hash).alias("first"), F.max(text_hash).alias("last"))
     several = texts.where("first < last").select("doc_id", "first")
     if several.isEmpty():
-        keyed = docs.withColumn("_key", F.coalesce("doc_id", other))
+        keyed = rows.withColumn("key", F.coalesce("doc_id", other))
     else:
         own = F.col("doc_id").isNotNull() & F.coalesce(text_hash == F.col("first"), F.lit(True))
-        keyed = docs.join(several, "doc_id", "left").withColumn("_key", F.when(own, F.col("doc_id")).otherwise(other))
-    kept = near_duplicates(keyed, id="_key").where("kept").select(F.col("id").alias("_key"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+        keyed = rows.join(several, "doc_id", "left").withColumn("key", F.when(own, F.col("doc_id")).otherwise(other))
+    kept = near_duplicates(keyed, id="key").where("kept").select(F.col("id").alias("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
