@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import extract as X
 from postpulse.operators import forecast, hashtags, posts, resampling, token_scores
+from postpulse.operators.communities import communities, tag_links
 from postpulse.operators.matching import ALIKE, hashtag_effect
 from postpulse.session import new_output_dir, shared_dir
 from postpulse.sources.tables import read_table
@@ -117,6 +118,12 @@ def hashtag_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     return hashtags.hashtag_bursts(_stored(X.latest_posts(read_table(spark, base_dir, "tweet_lines"), "created_at", "tags")))
 
 
+def hashtag_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of hashtags that are used together, to see the topics of the feed."""
+    links = tag_links(X.latest_posts(read_table(spark, base_dir, "tweet_lines"), "tags"))
+    return communities(links, new_output_dir(spark, "tag-groups"))
+
+
 def author_reach_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Authors behind each hashtag over seven days, answered from summaries that are stored per tag and day."""
     current = X.latest_posts(read_table(spark, base_dir, "tweet_lines"), "user_id", "day", "tags")
