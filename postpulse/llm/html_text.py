@@ -1,8 +1,8 @@
 """Main text of web pages, by classifying flat text blocks.
 
 A page is read as a sequence of text blocks.  Each block has its word count and link density, those of
-its neighbours, and whether its containers name page furniture or an article.  A decision tree trained
-on the small labelled table below tells main text from the rest.
+its neighbours, the phrases of notices in it, and whether its containers name page furniture or an article.
+A decision tree trained on the small labelled table below tells main text from the rest.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from postpulse.llm.tree_splits import best_split, thresholds
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"  # closes itself
-    r"|<(script|style|noscript|template|title|textarea|select|button|iframe|svg|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|title|textarea|iframe|svg|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(select|button)(?=[\s/>])(?:(?!</?\2[\s/>]).)*+</\2\s*>"  # one that stays open hides nothing
     r"|<(/?)([a-z][^\s/>]*)((?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
@@ -53,70 +55,61 @@ _REPLY_NAMES = frozenset("comment comments disqus replies reply".split())
 _ARTICLE_NAMES = frozenset("article articlebody content entry main post story text".split())
 _STATE = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")  # tells what else the page has, such as has-sidebar
 
+# what copyright lines and cookie notices say
+NOTICE = re.compile(r"©|\(c\) ?\d{4}|all rights reserved|\buses? cookies|\baccept (?:all )?cookies", re.IGNORECASE)
+
 # How surely a container is furniture.  Forms and names may also stand around a whole page.
 _LIKELY, _REPLIES, _SURE = 1, 2, 3
 _TEXT_WORDS = 50  # words outside links that make a text rather than a teaser or a notice
 
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article")
-# Labelled blocks: the features above, then 1 for main text.  Links are the share of words inside links;
-# furniture and article count the containers of that kind.
+FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article", "notices")
+# Labelled blocks: words, share of words inside links, containers that are furniture, containers that are an
+# article, phrases of notices, where the block stands, and 1 for main text.
 LABELLED_BLOCKS = (
-    # paragraphs, headings and short lines of articles
-    (120, 0.00, 80, 0.00, 95, 0.00, 0, 1, 1),
-    (64, 0.03, 9, 0.00, 120, 0.00, 0, 1, 1),
-    (9, 0.00, 5, 0.00, 64, 0.03, 0, 1, 1),
-    (1, 0.00, 70, 0.00, 85, 0.00, 0, 1, 1),
-    (2, 0.00, 1, 1.00, 1, 0.00, 0, 1, 1),
-    (3, 0.00, 6, 0.00, 4, 0.00, 0, 2, 1),
-    (35, 0.20, 44, 0.00, 12, 0.00, 0, 2, 1),
-    (6, 1.00, 90, 0.00, 75, 0.02, 0, 1, 1),
-    (14, 0.00, 12, 0.00, 8, 1.00, 0, 1, 1),
-    (400, 0.01, 0, 0.00, 6, 0.00, 0, 1, 1),
-    (28, 0.00, 4, 1.00, 5, 0.00, 0, 1, 1),
-    (1, 0.00, 0, 0.00, 0, 0.00, 0, 1, 1),
-    (3, 1.00, 40, 0.00, 20, 0.00, 0, 1, 1),
-    (8, 0.90, 12, 0.00, 2, 1.00, 0, 1, 1),
-    (1, 1.00, 5, 1.00, 6, 0.00, 0, 2, 1),
+    # paragraphs, headings, short lines and link lists of articles
+    *((words, links, 0, 1, 0, "anywhere", 1) for words in (1, 4, 15, 60, 400) for links in (0.0, 0.2, 1.0)),
+    (9, 0.00, 0, 2, 0, "anywhere", 1),
+    (4, 0.00, 0, 1, 1, "anywhere", 1),
+    (30, 0.05, 0, 1, 2, "anywhere", 1),
     # the same on pages whose containers say nothing
-    (90, 0.00, 60, 0.00, 75, 0.01, 0, 0, 1),
-    (45, 0.05, 8, 0.00, 90, 0.00, 0, 0, 1),
-    (22, 0.00, 45, 0.05, 30, 0.00, 0, 0, 1),
-    (8, 0.00, 3, 1.00, 45, 0.05, 0, 0, 1),
-    (5, 0.00, 60, 0.00, 80, 0.00, 0, 0, 1),
-    (150, 0.02, 2, 1.00, 4, 0.50, 0, 0, 1),
-    (30, 0.00, 0, 0.00, 0, 0.00, 0, 0, 1),
-    (17, 0.10, 33, 0.00, 25, 0.00, 0, 0, 1),
-    # menus, link lists and bylines on such pages
-    (1, 1.00, 1, 1.00, 1, 1.00, 0, 0, 0),
-    (3, 1.00, 2, 1.00, 8, 0.00, 0, 0, 0),
-    (12, 0.90, 1, 1.00, 60, 0.00, 0, 0, 0),
-    (6, 0.80, 75, 0.00, 5, 1.00, 0, 0, 0),
-    (25, 0.95, 4, 1.00, 3, 1.00, 0, 0, 0),
-    (40, 0.85, 90, 0.00, 2, 1.00, 0, 0, 0),
-    (2, 0.50, 1, 1.00, 1, 1.00, 0, 0, 0),
-    (9, 0.70, 30, 0.00, 0, 0.00, 0, 0, 0),
+    *((words, links, 0, 0, 0, "anywhere", 1) for words in (8, 15, 30, 60, 150, 400) for links in (0.0, 0.1, 0.3)),
+    (1, 0.00, 0, 0, 0, "beside text", 1),
+    (2, 0.00, 0, 0, 0, "beside text", 1),
+    (4, 0.00, 0, 0, 0, "beside text", 1),
+    (70, 0.00, 0, 0, 1, "anywhere", 1),
+    (150, 0.02, 0, 0, 2, "anywhere", 1),
+    # captions, link lists, notices and copyright lines on such pages
+    (1, 0.00, 0, 0, 0, "between links", 0),
+    (2, 0.00, 0, 0, 0, "between links", 0),
+    (4, 0.00, 0, 0, 0, "between links", 0),
+    *((words, links, 0, 0, 0, "anywhere", 0) for words in (1, 3, 12, 40) for links in (0.5, 0.8, 1.0)),
+    (3, 0.00, 0, 0, 1, "anywhere", 0),
+    (9, 0.00, 0, 0, 1, "anywhere", 0),
+    (14, 0.10, 0, 0, 2, "anywhere", 0),
+    (30, 0.05, 0, 0, 1, "anywhere", 0),
     # menus, headers, footers, side columns, notices, adverts, forms and reader comments
-    (1, 1.00, 1, 1.00, 1, 1.00, 1, 0, 0),
-    (2, 1.00, 0, 0.00, 2, 1.00, 2, 0, 0),
-    (7, 0.00, 2, 1.00, 9, 0.00, 1, 0, 0),
-    (18, 0.00, 1, 1.00, 10, 0.00, 1, 0, 0),
-    (12, 0.10, 95, 0.00, 0, 0.00, 1, 0, 0),
-    (35, 0.00, 12, 0.00, 40, 0.00, 1, 0, 0),
-    (60, 0.00, 35, 0.00, 20, 0.00, 2, 0, 0),
-    (110, 0.02, 60, 0.00, 70, 0.00, 1, 0, 0),
-    (5, 0.00, 80, 0.00, 64, 0.00, 1, 1, 0),
-    (30, 0.00, 100, 0.00, 45, 0.00, 1, 1, 0),
-    (75, 0.00, 30, 0.00, 28, 0.00, 1, 2, 0),
-    (48, 0.01, 2, 0.50, 3, 0.00, 2, 2, 0),
-    (3, 0.33, 48, 0.01, 52, 0.00, 1, 1, 0),
-    (150, 0.00, 3, 0.00, 3, 0.00, 2, 1, 0),
+    *((words, links, 1, 0, 0, "anywhere", 0) for words in (1, 7, 35, 110) for links in (0.0, 0.1, 1.0)),
+    *((words, 0.0, furniture, 1, 0, "anywhere", 0) for words in (5, 30, 150) for furniture in (1, 2)),
 )
+# words and links of a neighbour; the first stands for the page's border
+_TEXTS, _LINKS = ((0, 0.00), (3, 0.00), (20, 0.10), (90, 0.02)), ((1, 1.00), (3, 0.80), (9, 1.00))
+
+
+def labelled_features() -> list[tuple]:
+    """``FEATURES`` and the label of every labelled block, once for each pair of neighbours it may have."""
+    found = []
+    for words, links, furniture, article, notices, place, label in LABELLED_BLOCKS:
+        for before, after in product(_TEXTS + _LINKS, repeat=2):
+            between = before in _LINKS and after in _LINKS
+            if place == "anywhere" or between == (place == "between links"):
+                found.append((words, links, *before, *after, furniture, article, notices, label))
+    return found
 
 
 @lru_cache(maxsize=1)
-def block_tree(depth: int = 4) -> tuple | int:
+def block_tree(depth: int = 8) -> tuple | int:
     """The tree fitted to ``LABELLED_BLOCKS``: a label, or (feature, threshold, below, above)."""
-    table = np.array(LABELLED_BLOCKS, float)
+    table = np.array(labelled_features(), float)
     inputs, labels = table[:, :-1], table[:, -1]
     edges, bins = thresholds(inputs)
     n_bins = 1 + max(map(len, edges))
@@ -219,9 +212,9 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
         if mark.start() > at:
             add(html[at : mark.start()])
         at = mark.end()
-        if not (tag := mark[3]):
+        if not (tag := mark[4]):
             continue
-        tag, ends = tag.lower(), bool(mark[2])
+        tag, ends = tag.lower(), bool(mark[3])
         if tag == "a":
             in_link = not ends
         elif tag in ("br", "td", "th", "img", "input", "option"):
@@ -234,7 +227,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
             if not ends:
                 containers.append((tag, part))
                 opened[tag] += 1
-                purpose = _purpose(tag, mark[4])
+                purpose = _purpose(tag, mark[5])
                 if any(purpose):
                     parts.append(_Part(part, tag, *purpose))
                     part = len(parts) - 1
@@ -259,7 +252,7 @@ def main_text(html: str | None) -> str:
     kept = [
         b[0]
         for b, before, after in zip(blocks, sizes, sizes[2:])
-        if is_main_text((b[1], b[2], *before, *after, b[3], b[4]), tree)
+        if is_main_text((b[1], b[2], *before, *after, b[3], b[4], len(NOTICE.findall(b[0]))), tree)
     ]
     return "\n".join(kept)
 

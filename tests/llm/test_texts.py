@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from made_up import ODD_TEXTS, made_up_words
-from postpulse.llm import bpe
+from postpulse.llm import bpe, html_text
 from postpulse.llm.bpe import VOCABULARY_FILE, ByteBpe, encode_texts, read_vocabulary
 from postpulse.llm.html_text import extract_text, main_text
 from postpulse.llm.packing import OpenSequences, pack_documents
@@ -209,6 +209,8 @@ def test_main_text_inside_wrappers(page):
         ("<select-menu>one</select-menu>", "one"),
         ("<title-bar>one</title-bar>", "one"),
         ("<button\n>Send</button>", ""),
+        ("<button>Send", "Send"),
+        ("<button>Send<button>Stop</button>", "Send"),
     ],
 )
 def test_text_after_elements_without_text(mark, shown):
@@ -223,6 +225,26 @@ def test_long_sections_of_an_article_stay(name):
     assert main_text(page) == f"Title\n{text}\nMore\n{text}"
 
 
+def test_pages_whose_containers_say_nothing():
+    """Notices go by what they say, and captions of link lists by their neighbours; short paragraphs stay."""
+    text = ("words of the story " * 20).strip()
+    links = "<p><a href='/1'>First story</a></p><p><a href='/2'>Second story</a></p>"
+    notice = "<div>We use cookies to serve you better.</div>"
+    body = f"<h2>Title</h2><p>{text}</p><p>No.</p><p>Why not?</p><p>{text} All rights reserved, it said.</p><p>The end.</p>"
+    page = f"<div>{notice}<div>{links}<p>Topics</p>{links}</div><div>{body}</div><div>{links}<p>© 2020 Made-up Press</p></div></div>"
+    assert main_text(page) == f"Title\n{text}\nNo.\nWhy not?\n{text} All rights reserved, it said.\nThe end."
+    assert main_text(f"<article><p>{text}</p><p>Photo: © A. Name</p></article>") == f"{text}\nPhoto: © A. Name"
+
+
+def test_tree_uses_sizes_and_neighbours():
+    def used(tree):
+        return {html_text.FEATURES[tree[0]], *used(tree[2]), *used(tree[3])} if isinstance(tree, tuple) else set()
+
+    tree = html_text.block_tree()
+    assert {"words", "links", "links_before", "links_after"} <= used(tree)
+    assert all(html_text.is_main_text(block, tree) == label for *block, label in html_text.labelled_features())
+
+
 def test_lone_notices_and_forms_are_no_main_text():
     assert main_text("<div id='root'></div><div class='cookie-banner'>We use cookies to serve you better.</div>") == ""
     assert main_text("<form><label>Name</label><input name='n'></form>") == ""
