@@ -1,13 +1,16 @@
 """Groups of near-duplicate vectors by cross-polytope hashing.
 
 Vectors are turned by random signs and fast Hadamard transforms.  The axis on which a turned vector is
-longest, with its sign, is its hash.  A bucket is named by two such hashes, and each vector also enters
-the buckets that its second-longest axes name.  Vectors that share a bucket are compared by cosine.
+longest, with its sign, is its hash.  A bucket is named by two such hashes, or by three where two would
+give too few buckets for the rows, and each vector also enters the buckets that its next-longest axes name.
+Vectors that share a bucket are compared by cosine.
 Equal vectors are one class from the start, so a vector with many copies is compared once.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +21,9 @@ from postpulse.llm.blocks import block_pairs
 from postpulse.llm.components import components
 from postpulse.llm.frames import saved
 
-TABLES, PROBES = 4, 4
+# Hashes that name a bucket, with the tables and the buckets in each that find over 95% of the pairs of cosine 0.9
+# (64 dimensions: 99.8% and 99.9%; 768: 95.8% and 96.2%)
+TABLES_AND_PROBES = {2: (4, 4), 3: (8, 6)}
 BLOCK = 1000  # vectors of a bucket compared with each other at a time
 TASK_MEMBERS = 20_000  # rows that one task handles, on average; a member has one for each of its block pairs
 
@@ -36,28 +41,34 @@ def _turn(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def bucket_keys(vectors: np.ndarray) -> np.ndarray:
-    """The ``TABLES * PROBES`` buckets of each vector, its own one first in every table."""
-    size = 1 << max(1, int(vectors.shape[1] - 1).bit_length())
+def _padded_size(dimension: int) -> int:
+    return 1 << max(1, int(dimension - 1).bit_length())
+
+
+def hashes_for(rows: int, dimension: int) -> int:
+    """Hashes that name a bucket, so that ``rows`` vectors without near copies put about ``BLOCK`` or fewer in each."""
+    return 2 if rows * TABLES_AND_PROBES[2][1] <= BLOCK * (2 * _padded_size(dimension)) ** 2 else 3
+
+
+def bucket_keys(vectors: np.ndarray, hashes: int = 2) -> np.ndarray:
+    """The buckets of each vector in all tables, its own one first in every table."""
+    size = _padded_size(vectors.shape[1])
     padded = np.pad(vectors, ((0, 0), (0, size - vectors.shape[1])))
     chance = np.random.default_rng(7)
+    tables, probes = TABLES_AND_PROBES[hashes]
+    ranks = np.array(sorted(product(range(min(3, size)), repeat=hashes), key=sum))  # of the axes that name a bucket
     keys = []
-    for table in range(TABLES):
-        hashes, lengths = [], []
-        for _ in range(2):
+    for table in range(tables):
+        key = np.full((len(vectors), len(ranks)), table, np.int64)
+        cost = np.zeros(key.shape)
+        for rank in ranks.T:
             turned = _turn(padded, chance.choice([-1.0, 1.0], size=(3, size)))
             axes = np.argsort(-np.abs(turned), axis=1)[:, :3]
             along = np.take_along_axis(turned, axes, axis=1)
-            hashes.append(2 * axes + (along > 0))
-            lengths.append(np.abs(along))
-        (a, b), (p, q) = hashes, lengths
-        bucket = lambda i, j: (table * 2 * size + a[:, min(i, a.shape[1] - 1)]) * 2 * size + b[:, min(j, b.shape[1] - 1)]
-        last = a.shape[1] - 1
-        lost = lambda x, i: x[:, 0] - x[:, min(i, last)]
-        other = np.stack([bucket(1, 0), bucket(0, 1), bucket(2, 0), bucket(0, 2), bucket(1, 1)], axis=1)
-        cost = np.stack([lost(p, 1), lost(q, 1), lost(p, 2), lost(q, 2), lost(p, 1) + lost(q, 1)], axis=1)
-        best = np.argsort(cost, axis=1, kind="stable")[:, : PROBES - 1]
-        keys.append(np.c_[bucket(0, 0), np.take_along_axis(other, best, axis=1)])
+            key = key * 2 * size + (2 * axes + (along > 0))[:, rank]
+            cost += (np.abs(along[:, :1]) - np.abs(along))[:, rank]
+        best = np.argsort(cost, axis=1, kind="stable")[:, :probes]
+        keys.append(np.take_along_axis(key, best, axis=1))
     return np.concatenate(keys, axis=1)
 
 
@@ -81,12 +92,12 @@ def _first_shared(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return found
 
 
-def _compare(dimension: int, least_cosine: float):
+def _compare(dimension: int, hashes: int, least_cosine: float):
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("i", "ascending"), ("j", "ascending")])
         ids, key, own, i, j, copies = (table[c].to_numpy() for c in ("id", "key", "own", "i", "j", "copies"))
         vectors = _matrix(table["vector"].to_pylist(), dimension)
-        keys = bucket_keys(vectors)
+        keys = bucket_keys(vectors, hashes)
         new = (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])
         bounds = np.r_[0, np.flatnonzero(new) + 1, len(ids)]
         links, least = np.zeros(len(ids), np.int64), ids.copy()
@@ -138,17 +149,19 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
     digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     known = rows.where("vector is not null").groupBy("id").agg(F.max("vector").alias("vector")).withColumn("digest", digest)
     classes = known.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    dimension = classes.agg(F.max(F.size("vector"))).first()[0] or 1
+    dimension, n_classes = classes.agg(F.max(F.size("vector")), F.count("*")).first()
+    dimension = dimension or 1
+    hashes = hashes_for(n_classes, dimension)
 
     @pandas_udf("array<long>")
     def keys_of(column):
         import pandas as pd
 
-        return pd.Series([*bucket_keys(_matrix(column, dimension))], dtype=object)
+        return pd.Series([*bucket_keys(_matrix(column, dimension), hashes)], dtype=object)
 
     members = classes.select("id", F.explode(F.array_distinct(keys_of("vector"))).alias("key"))
     dealt = _parts(members).join(classes.drop("digest"), "id")
-    found = saved(dealt.groupBy("part").applyInArrow(_compare(dimension, least_cosine), "id long, links long, least long"))
+    found = saved(dealt.groupBy("part").applyInArrow(_compare(dimension, hashes, least_cosine), "id long, links long, least long"))
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     grouped = components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "id")
     linked = classes.drop("vector").join(counts.join(grouped, "id", "left"), "id", "left").select(

@@ -143,9 +143,25 @@ def test_near_copies_of_empty_table(docs_of):
     assert near_duplicates(docs_of([])).count() == 0
 
 
-@pytest.mark.parametrize("block", [1000, 5])
-def test_near_vectors(spark, monkeypatch, block):
+@pytest.mark.parametrize("hashes", [2, 3])
+def test_buckets_shared_by_near_vectors(hashes):
+    chance = np.random.default_rng(1)
+    one, other = chance.normal(size=(2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    near = 0.9 * one + np.sqrt(1 - 0.81) * other / np.linalg.norm(other, axis=1, keepdims=True)  # cosine 0.9
+    keys, near_keys = (embedding_dedup.bucket_keys(v, hashes) for v in (one, near))
+    assert (keys[:, :, None] == near_keys[:, None]).any(axis=(1, 2)).mean() >= 0.95
+
+
+def test_more_rows_get_more_buckets():
+    assert [embedding_dedup.hashes_for(n, 64) for n in (0, 10**6, 10**8)] == [2, 2, 3]
+
+
+@pytest.mark.parametrize("block, hashes", [(1000, 2), (5, 3)])
+def test_near_vectors(spark, monkeypatch, block, hashes):
     monkeypatch.setattr(embedding_dedup, "BLOCK", block)
+    monkeypatch.setattr(embedding_dedup, "hashes_for", lambda rows, dimension: hashes)
     chance = np.random.default_rng(5)
     base = chance.normal(size=(6, 48))
     rows = [base[i % 6] * (1 + i) + chance.normal(size=48) * 0.1 * (1 + i) for i in range(60)]
