@@ -49,14 +49,16 @@ EXPORT_LINE_SCHEMA = T.StructType(
 
 
 def read_line_stream(
-    spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """New Parquet files of ``landing_dir`` as a stream, at most ``max_files_per_trigger`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    """New Parquet files of ``landing_dir`` as a stream, at most ``max_files_per_trigger`` per micro-batch.
+
+    With None, a micro-batch takes all files that have arrived, so it can keep the whole cluster busy.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
