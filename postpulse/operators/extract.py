@@ -101,9 +101,8 @@ def hashtag_count(lines: DataFrame) -> DataFrame:
 
 def lenient_count(path: str) -> Column:
     """The JSON number at ``path`` of a parsed line, truncated and saturated to 32 bits; 0 when not a number."""
-    t = _t(path)
-    value = F.when(J.is_number(t), J.get_double(F.col("_v"), path))
-    return F.coalesce(J.narrow_count(value), F.lit(0).cast("bigint"))
+    number = J.narrow_count(J.get_double(F.col("_v"), path))
+    return F.when(J.is_number(_t(path)), number).otherwise(F.lit(0).cast("bigint"))
 
 
 def _lenient_text() -> Column:
@@ -114,11 +113,11 @@ def _lenient_text() -> Column:
 def lenient_feature_columns() -> list[Column]:
     """The seven lenient feature columns over parsed lines with the types of :data:`FEATURE_PATHS`."""
     obj = F.col("_obj")
-    text = J.clean_text(_lenient_text())
+    text = _lenient_text()
     zero = F.lit(0).cast("bigint")
     hashtags = F.coalesce(J.array_size_at(F.col("_v"), feed.HASHTAGS), zero)
     return [
-        F.when(obj, text).otherwise(F.lit("")).alias("full_text"),
+        F.when(obj, J.clean_text(text)).otherwise(F.lit("")).alias("full_text"),
         F.when(obj, lenient_count(feed.RETWEETS)).otherwise(zero).alias("retweet_count"),
         F.when(obj, lenient_count(feed.FAVORITES)).otherwise(zero).alias("favorite_count"),
         F.when(obj, hashtags).otherwise(zero).alias("num_hashtags"),
@@ -247,7 +246,7 @@ def post_columns() -> dict[str, tuple[Column, tuple[str, ...]]]:
     v = F.col("_v")
     user_id = F.when(J.is_integer(J.scalar_type(v, feed.USER_ID)), J.get_long(v, feed.USER_ID))
     created_at = J.get_string(v, "$.created_at")
-    text = J.clean_text(_lenient_text())
+    text = _lenient_text()
     return {
         "tweet_id": (J.get_long(v, feed.POST_ID), ()),
         "user_id": (user_id, ()),
@@ -260,7 +259,7 @@ def post_columns() -> dict[str, tuple[Column, tuple[str, ...]]]:
         "num_hashtags": (F.coalesce(J.array_size_at(v, feed.HASHTAGS), F.lit(0)).cast("bigint"), ()),
         "created_at": (creation_time(created_at), ()),
         "day": (creation_day(created_at), ()),
-        "full_text": (text, (feed.TEXT,)),
+        "full_text": (J.clean_text(text), (feed.TEXT,)),
         "text_length": (J.length_utf16(text), (feed.TEXT,)),
         "user_followers": (lenient_count(feed.FOLLOWERS), (feed.FOLLOWERS,)),
         "user_friends": (lenient_count(feed.FRIENDS), (feed.FRIENDS,)),

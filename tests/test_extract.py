@@ -120,6 +120,20 @@ def test_lenient_extraction_stays_in_the_jvm(spark):
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_lenient_counts_are_read_once(spark):
+    plan = X.extract_features_lenient(_lines(spark, GOOD))._jdf.queryExecution().optimizedPlan().toString()
+    for path in feed.COUNT_PATHS:
+        assert plan.count(f"{path}, DoubleType") == 1
+
+
+def test_texts_are_cleaned_without_a_string_per_character(spark):
+    plan = X.clean_text(_lines(spark, GOOD))._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" not in plan
+    odd = '{"full_text":",,\\r\\n\\u0000\\uff0c\\t\\ud83d\\ude00,"}'
+    row = X.extract_features_lenient(_lines(spark, {1: odd})).first()
+    assert (row.full_text, row.text_length) == ("    \x00\uff0c\t\U0001F600 ", 10)
+
+
 def test_malformed_flag_marks_only_broken_lines(spark):
     rows = {r.line_id: r.is_malformed for r in X.lenient_malformed_flag(_lines(spark, {**GOOD, **BAD})).collect()}
     assert not any(rows[i] for i in GOOD)
