Rank correlations: read and parse the export's records once

Symptom: popularity_rank_correlations shuffled 88 MB and read 167 MB back for an export of 84,000 lines.
Evidence: five stages each read the same 16 MB of records and parsed them again. The ranking uses its points several times, and a null check that Spark inferred for only some of these uses kept it from sharing their shuffle.
Fix: the value range in running_counts is never null, so no such check arises, and the ranks of the inputs are counted from the points themselves instead of from a second copy of the join.
Effect: at 1 GB of input CPU 513 -> 353 s, shuffle 0.84 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 160 -> 80 MB; at 6 GB of input CPU 1158 -> 677 s, shuffle 4.86 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 437 -> 236 MB; with hot keys, at 1 GB of input CPU 600 -> 466 s, shuffle 0.85 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 76 -> 80 MB.

@@ -161,7 +161,9 @@ def running_counts(counts: DataFrame, key: str, value: str) -> DataFrame:
     ``cnt``.  Windows count inside narrow value ranges.  A table of one row per
     range, whose size doesn't grow with the rows, carries the counts across.
     """
-    ranged = counts.withColumn("_range", value_range(F.col(value)))
+    # no value is null, so no range is; a range that may be null would give the two sides of the
+    # join below different filters, and Spark would compute ``counts`` for each of them
+    ranged = counts.withColumn("_range", F.coalesce(value_range(F.col(value)), F.lit(0)))
     ranges = ranged.groupBy(key, "_range").agg(F.sum("cnt").alias("_rows"))
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.select(
@@ -340,15 +342,19 @@ def rank_correlations(rows: DataFrame, inputs: tuple[str, ...], target: str = PO
     ]
     both = rows.select(F.inline(F.array(*pairs))).where("x IS NOT NULL AND y IS NOT NULL")
     points = both.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("cnt"))
-    # a mean rank's distance from the middle rank (n + 1) / 2
-    centred = F.col("before") + (F.col("cnt") - F.col("n")) / 2
-    targets = running_counts(points.groupBy("feature", "y").agg(F.sum("cnt").alias("cnt")), "feature", "y")
-    by_input = points.join(targets.select("feature", "y", centred.alias("ry")), ["feature", "y"]).groupBy("feature", "x").agg(
+
+    def ranks(value: str) -> DataFrame:
+        """The mean rank of each value of a feature, as its distance from the middle rank (n + 1) / 2."""
+        counts = points.groupBy("feature", value).agg(F.sum("cnt").alias("cnt"))
+        centred = F.col("before") + (F.col("cnt") - F.col("n")) / 2
+        return running_counts(counts, "feature", value).select("feature", value, centred.alias(f"r{value}"))
+
+    by_input = points.join(ranks("y"), ["feature", "y"]).groupBy("feature", "x").agg(
         F.sum("cnt").alias("cnt"),
         F.sum(F.col("cnt") * F.col("ry")).alias("sum_ry"),
         F.sum(F.col("cnt") * F.col("ry") * F.col("ry")).alias("sum_ry2"),
     )
-    sums = running_counts(by_input, "feature", "x").withColumn("rx", centred).groupBy("feature").agg(
+    sums = by_input.join(ranks("x"), ["feature", "x"]).groupBy("feature").agg(
         F.sum("cnt").alias("n"),
         F.sum(F.col("rx") * F.col("sum_ry")).alias("sxy"),
         F.sum(F.col("cnt") * F.col("rx") * F.col("rx")).alias("sxx"),

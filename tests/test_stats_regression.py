@@ -238,6 +238,14 @@ def test_rank_correlations(spark):
     assert (found["c"], found["d"]) == ((n, None), (0, None))
 
 
+def test_rank_correlations_compute_their_input_once(spark):
+    rows = [(1.0, 5, 10), (2.0, None, 20), (2.0, 7, 20), (4.0, 7, None), (None, 9, 30), (3.0, 1, 40)] * 2
+    found = stats.rank_correlations(spark.createDataFrame(rows, "a double, b bigint, popularity_score bigint"), ("a", "b"))
+    assert {r.feature: (r.n, r.rho) for r in found.collect()} == {"a": (8, pytest.approx(1.0)), "b": (8, pytest.approx(-0.2))}
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Generate inline") == 1
+
+
 def test_value_ranges_keep_the_order(spark):
     values = sorted({s * m * 2.0**e for s in (-1, 1) for m in (1, 1 - 2**-53, 1.5, 1 + 2**-52) for e in range(-60, 64, 3)} | {0.0})
     ranges = spark.createDataFrame([(v,) for v in values], "v double").select("v", stats.value_range(F.col("v")).alias("r"))
