@@ -24,7 +24,11 @@ def test_feed_files_by_file_folder_and_glob(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")  # many splits in a file
     try:
         for path, expected in ((folder, a + b), (f"{folder}/a.jsonl", a), (f"{folder}/b*", b)):
-            assert sorted(map(tuple, feed.scan_feed_files(spark, path).collect())) == expected
+            lines = feed.scan_feed_files(spark, path)
+            for found in (lines, lines.where("endswith(src_file, '.jsonl')")):
+                assert sorted(map(tuple, found.collect())) == expected
+                final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+                assert final.count("FileScan text") == 1  # the files are read once
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
